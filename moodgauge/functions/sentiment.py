@@ -16,10 +16,15 @@ left-to-right fold over its tokens, so there is no shuffle, no Python and no per
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
+import pandas as pd
+import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 TOKEN_PATTERN = r"[\p{L}']+"
 CURLY_APOSTROPHE = "\u2019"
@@ -116,8 +121,6 @@ def sentiment_category(sentiment: Column) -> Column:
 
 def python_lexicon_scorer(lexicon: Lexicon):
     """The same rule as a plain Python function of one text, for use as a custom scorer."""
-    import regex
-
     token_re = regex.compile(TOKEN_PATTERN)
 
     def score(text: str | None) -> float:
@@ -143,11 +146,10 @@ def python_lexicon_scorer(lexicon: Lexicon):
 def batch_scorer_udf(scorer):
     """Wrap a per-text scorer as an Arrow-batched pandas UDF returning 32-bit floats.
 
-    NULL or empty text, and any text the scorer fails on, score 0.0.
+    NULL or empty text, and any text the scorer fails on, score 0.0. The helpers of this
+    module travel with the function, so executors need not have the package installed.
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     @pandas_udf("float")
     def score_batch(texts: pd.Series) -> pd.Series:
         out = []

@@ -12,9 +12,10 @@ from moodgauge.schemas import COMMENT_COLUMNS, POST_COLUMNS
 MISSING_AUTHOR = "None"
 
 
-def post_normalize(raw_posts: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+def post_normalize(raw_posts: DataFrame, origin: str = DEFAULT_ORIGIN, keep: tuple[str, ...] = ()) -> DataFrame:
     """The twelve clean post columns; every landed row is kept, repeats and snapshots included.
 
+    ``keep`` names landed columns to carry along after the twelve.
     ``selftext`` is '' for link posts and NULL reads as ''; a missing author becomes 'None';
     the permalink gets the site's origin; ``created_utc`` becomes the UTC wall time.
     """
@@ -26,6 +27,7 @@ def post_normalize(raw_posts: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFr
         absolute_permalink(F.col("permalink"), origin).alias("permalink"),
         "is_self",
         F.when(F.col("is_self"), F.coalesce(F.col("selftext"), F.lit(""))).otherwise(F.lit("")).alias("selftext"),
+        *keep,
     )
 
 
@@ -57,7 +59,7 @@ def validate_comments(raw_comments: DataFrame) -> DataFrame:
     })
 
 
-def comment_normalize(raw_comments: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+def comment_normalize(raw_comments: DataFrame, origin: str = DEFAULT_ORIGIN, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ten clean comment columns for real comments with a time and a score.
 
     Placeholders and records without time or score are skipped; repeats and snapshots kept.
@@ -65,10 +67,11 @@ def comment_normalize(raw_comments: DataFrame, origin: str = DEFAULT_ORIGIN) ->
     kept = raw_comments.filter(
         ~F.coalesce(F.col("is_placeholder"), F.lit(False))
         & F.col("created_utc").isNotNull() & F.col("score").isNotNull())
-    return normalize_comment_columns(kept, origin)
+    return normalize_comment_columns(kept, origin, keep)
 
 
-def normalize_comment_columns(comments: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+def normalize_comment_columns(comments: DataFrame, origin: str = DEFAULT_ORIGIN,
+                              keep: tuple[str, ...] = ()) -> DataFrame:
     return comments.select(
         "post_id", "comment_id",
         F.coalesce(F.col("author"), F.lit(MISSING_AUTHOR)).alias("author"),
@@ -78,6 +81,7 @@ def normalize_comment_columns(comments: DataFrame, origin: str = DEFAULT_ORIGIN)
         "parent_id",
         F.coalesce(is_root(F.col("parent_id")), F.lit(False)).alias("is_root"),
         F.coalesce(F.col("depth"), F.lit(0)).cast("int").alias("depth"),
+        *keep,
     )
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodgauge.operators import polls as ops
 from moodgauge.operators import summaries
-from moodgauge.sources import tables
+from moodgauge.sources import html, tables
 from moodgauge.sources.catalog import table_overwrite
 
 APPROVAL_TABLE = "approval"
@@ -68,3 +69,30 @@ def approval_by_year_since(spark: SparkSession, data_dir: str, since=summaries.D
 
 def approval_by_party_year_since(spark: SparkSession, data_dir: str, since=summaries.DEFAULT_SINCE) -> DataFrame:
     return summaries.approval_by_party_year_since(approval_rows(spark, data_dir), since)
+
+
+def poll_rows_from_pages(pages: DataFrame) -> DataFrame:
+    """Results-table rows of fetched pages as poll rows of the page's term, ratings as numbers.
+
+    An empty cell or text that is not a number gives NULL.
+    """
+    cells = html.html_table_extract(pages, keep=("term",))
+
+    def number(c: str) -> F.Column:
+        return F.expr(f"try_cast(nullif({c}, '') AS DOUBLE)")
+
+    return cells.select(
+        "term", "start_date", "end_date",
+        number("approving").alias("approving"), number("disapproving").alias("disapproving"),
+        number("unsure").alias("unsure"))
+
+
+def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of named text cells from the first results table of every fetched poll page."""
+    return html.html_table_extract(tables.poll_pages(spark, data_dir))
+
+
+def approval_daily_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily approval built straight from fetched poll pages; written as the approval table."""
+    polls = poll_rows_from_pages(tables.poll_pages(spark, data_dir))
+    return table_overwrite(ops.approval_daily(polls, tables.terms(spark, data_dir)), APPROVAL_TABLE)

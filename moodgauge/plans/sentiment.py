@@ -21,6 +21,16 @@ COMBINED_TABLE = "sentiment_approval_combined"
 MONDAY_TABLE = "sentiment_approval_monday"
 
 
+def post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve clean post columns of every landed post row."""
+    return post_normalize(tables.raw_posts(spark, data_dir))
+
+
+def comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten clean comment columns of every real, timed and scored landed comment row."""
+    return comment_normalize(tables.raw_comments(spark, data_dir))
+
+
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon.from_table(tables.lexicon(spark, data_dir))
 
