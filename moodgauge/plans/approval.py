@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodgauge.operators import polls as ops
 from moodgauge.operators import summaries
+from moodgauge.plans import sql_parts as sql
 from moodgauge.sources import html, tables
 from moodgauge.sources.catalog import table_overwrite
 
@@ -96,3 +97,73 @@ def approval_daily_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily approval built straight from fetched poll pages; written as the approval table."""
     polls = poll_rows_from_pages(tables.poll_pages(spark, data_dir))
     return table_overwrite(ops.approval_daily(polls, tables.terms(spark, data_dir)), APPROVAL_TABLE)
+
+
+# Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
+APPROVAL_DAILY_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, "SELECT date, approving, disapproving, unsure, party FROM approval")
+
+POLL_VALIDATION_SQL = sql.with_ctes(sql.polls_parsed(), """SELECT term, start_date, end_date, start_parsed, end_parsed,
+  CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status, reason
+FROM (SELECT *, CASE
+    WHEN start_date IS NULL OR trim(start_date) = '' THEN 'missing_start'
+    WHEN start_parsed IS NULL THEN 'bad_start'
+    WHEN end_date IS NULL OR trim(end_date) = '' THEN 'missing_end'
+    WHEN end_parsed IS NULL THEN 'bad_end'
+    WHEN end_parsed < start_parsed THEN 'reversed' END AS reason FROM polls_p)""")
+
+APPROVAL_DAILY_MEAN_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, """SELECT date, count(*) AS poll_days,
+  avg(approving) AS avg_approving, avg(disapproving) AS avg_disapproving, count(DISTINCT party) AS parties
+FROM approval GROUP BY date""")
+
+APPROVAL_WEEKLY_BY_PARTY_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, """SELECT CAST(date_trunc('week', date) AS DATE) AS week,
+  party, avg(approving) AS approving, count(*) AS poll_days
+FROM approval GROUP BY ALL""")
+
+_MEANS = "avg(approving) AS avg_approval, avg(disapproving) AS avg_disapproval"
+_EXTREMES = ("min(approving) AS min_approval, max(approving) AS max_approval, "
+             "min(disapproving) AS min_disapproval, max(disapproving) AS max_disapproval")
+_SINCE = "WHERE date > DATE '2009-01-01'"
+
+APPROVAL_SUMMARY_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, f"SELECT {_MEANS}, {_EXTREMES} FROM approval")
+APPROVAL_BY_PARTY_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, f"SELECT party, {_MEANS} FROM approval GROUP BY party")
+APPROVAL_BY_YEAR_SQL = sql.with_ctes(*sql.APPROVAL_PARTS,
+                                     f"SELECT CAST(year(date) AS INTEGER) AS year, {_MEANS} FROM approval GROUP BY 1 ORDER BY 1")
+APPROVAL_BY_PARTY_YEAR_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, f"""SELECT party, CAST(year(date) AS INTEGER) AS year, {_MEANS}
+FROM approval GROUP BY 1, 2 ORDER BY 1, 2""")
+APPROVAL_SUMMARY_SINCE_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, f"SELECT {_MEANS}, {_EXTREMES} FROM approval {_SINCE}")
+APPROVAL_BY_PARTY_SINCE_SQL = sql.with_ctes(*sql.APPROVAL_PARTS,
+                                            f"SELECT party, {_MEANS} FROM approval {_SINCE} GROUP BY party")
+APPROVAL_BY_YEAR_SINCE_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, f"""SELECT CAST(year(date) AS INTEGER) AS year, {_MEANS}
+FROM approval {_SINCE} GROUP BY 1 ORDER BY 1""")
+APPROVAL_BY_PARTY_YEAR_SINCE_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, f"""SELECT party, CAST(year(date) AS INTEGER) AS year,
+  {_MEANS} FROM approval {_SINCE} GROUP BY 1, 2 ORDER BY 1, 2""")
+
+_PAGE_CELLS = """page_rows AS (
+  SELECT page_id, term, rows[1] AS header_row, list_filter(rows[2:], lambda r: regexp_matches(r, '(?is)<td\\b')) AS data
+  FROM (SELECT page_id, term,
+          regexp_extract_all(regexp_extract(html, '(?is)<table\\b[^>]*>.*?</table\\s*>', 0),
+                             '(?is)<tr\\b[^>]*>(.*?)</tr\\s*>', 1) AS rows
+        FROM poll_pages WHERE html IS NOT NULL)
+  WHERE len(rows) > 0)""", """page_cells AS (
+  SELECT page_id, term, CAST(i - 1 AS INTEGER) AS row_index,
+    list_transform(regexp_extract_all(header_row, '(?is)<t[hd]\\b[^>]*>(.*?)</t[hd]\\s*>', 1),
+      lambda c: regexp_replace(replace(replace(replace(replace(regexp_replace(c, '<[^>]*>', '', 'g'),
+             '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&amp;', '&'), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS header,
+    list_transform(regexp_extract_all(data[i], '(?is)<t[hd]\\b[^>]*>(.*?)</t[hd]\\s*>', 1),
+      lambda c: regexp_replace(replace(replace(replace(replace(regexp_replace(c, '<[^>]*>', '', 'g'),
+             '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&amp;', '&'), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS cells
+  FROM page_rows, LATERAL (SELECT unnest(range(1, len(data) + 1)) AS i))""", """page_table AS (
+  SELECT page_id, term, row_index,
+    cells[list_position(header, 'Start Date')] AS start_date, cells[list_position(header, 'End Date')] AS end_date,
+    cells[list_position(header, 'Approving')] AS approving, cells[list_position(header, 'Disapproving')] AS disapproving,
+    cells[list_position(header, 'Unsure/No Data')] AS unsure
+  FROM page_cells)"""
+
+HTML_TABLE_EXTRACT_SQL = sql.with_ctes(
+    *_PAGE_CELLS, "SELECT page_id, row_index, start_date, end_date, approving, disapproving, unsure FROM page_table")
+
+APPROVAL_DAILY_FROM_PAGES_SQL = sql.with_ctes(*_PAGE_CELLS, """page_polls AS (
+  SELECT term, start_date, end_date, TRY_CAST(nullif(approving, '') AS DOUBLE) AS approving,
+         TRY_CAST(nullif(disapproving, '') AS DOUBLE) AS disapproving, TRY_CAST(nullif(unsure, '') AS DOUBLE) AS unsure
+  FROM page_table)""", sql.polls_parsed("page_polls"), sql.APPROVAL,
+    "SELECT date, approving, disapproving, unsure, party FROM approval")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from moodgauge.config import ensure_checkpoint_dir, new_scratch_dir
 from moodgauge.operators import filters, limits, threads
 from moodgauge.operators.normalize import comment_normalize, post_normalize
+from moodgauge.plans import sql_parts as sql
+from moodgauge.plans.threads import TREE_PARTS
 from moodgauge.sources import csv_io, tables
 
 # Parameters of the collection jobs when none are given: a search over every community
@@ -156,3 +158,33 @@ def post_limit(spark: SparkSession, data_dir: str, communities: list[str] | None
                n: int = DEFAULT_POST_LIMIT) -> DataFrame:
     raw_posts = tables.raw_posts(spark, data_dir)
     return limits.post_limit(post_normalize(raw_posts), communities or all_communities(raw_posts), n)
+
+
+# Reference SQL (DuckDB over the landed tables) for the jobs above with their default parameters.
+_MATCH = f"""subreddit IN (SELECT subreddit FROM raw_posts WHERE subreddit IS NOT NULL)
+  AND (contains(lower(coalesce(title, '')), '{DEFAULT_QUERY}') OR contains(lower(selftext), '{DEFAULT_QUERY}'))"""
+_WINDOW = f"created_utc >= TIMESTAMP '{DEFAULT_START} 00:00:00' AND created_utc <= TIMESTAMP '{DEFAULT_END} 00:00:00'"
+_SELECTED = f"selected AS (SELECT * FROM posts_n WHERE {_MATCH} AND {_WINDOW})"
+
+POST_SEARCH_SQL = sql.with_ctes(sql.POSTS, f"SELECT {sql.POST_COLUMNS} FROM posts_n WHERE {_MATCH}")
+DATE_RANGE_FILTER_SQL = sql.with_ctes(sql.POSTS, f"SELECT {sql.POST_COLUMNS} FROM posts_n WHERE {_WINDOW}")
+RECENCY_FILTER_SQL = sql.with_ctes(sql.POSTS, f"""SELECT {sql.POST_COLUMNS} FROM posts_n
+WHERE created_utc BETWEEN TIMESTAMP '2024-11-30 12:00:00' - INTERVAL 1 MONTH AND TIMESTAMP '2024-11-30 12:00:00'""")
+POST_LIMIT_SQL = sql.with_ctes(sql.POSTS, """positions AS (
+  SELECT subreddit, row_number() OVER (ORDER BY count(*) DESC, subreddit) AS position
+  FROM raw_posts WHERE subreddit IS NOT NULL GROUP BY subreddit)""", f"""SELECT {sql.POST_COLUMNS}
+FROM posts_n JOIN positions USING (subreddit)
+ORDER BY position, created_utc DESC, post_id, score DESC NULLS LAST, num_comments DESC NULLS LAST,
+         upvote_ratio DESC NULLS LAST
+LIMIT {DEFAULT_POST_LIMIT}""")
+POST_COLLECTION_SQL = sql.with_ctes(sql.POSTS, _SELECTED, f"SELECT {sql.POST_COLUMNS} FROM selected")
+COMMENTS_FOR_POSTS_SQL = sql.with_ctes(sql.POSTS, sql.COMMENTS, _SELECTED, f"""SELECT {sql.COMMENT_COLUMNS} FROM comments_n
+WHERE post_id IN (SELECT post_id FROM selected WHERE num_comments IS NULL OR num_comments <> 0)""")
+COMMENT_COLLECTION_SQL = sql.with_ctes(*TREE_PARTS, sql.POSTS, sql.COMMENTS, _SELECTED, f"""
+SELECT {sql.COMMENT_COLUMNS} FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.post_id ORDER BY c.depth, c.created_utc, c.comment_id, c.score DESC,
+                                 c.body ASC NULLS FIRST) AS rn
+  FROM comments_n c
+  WHERE c.post_id IN (SELECT post_id FROM selected WHERE num_comments IS NULL OR num_comments <> 0)
+    AND EXISTS (SELECT 1 FROM tree t WHERE t.post_id = c.post_id AND t.comment_id = c.comment_id))
+WHERE rn <= {DEFAULT_COMMENTS_PER_POST}""", recursive=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodgauge.operators import community
 from moodgauge.operators.normalize import comment_normalize, post_normalize
+from moodgauge.plans import sql_parts as sql
 from moodgauge.plans.sentiment import load_lexicon
 from moodgauge.sources import tables
 
@@ -36,3 +37,28 @@ def weekly_distinct_authors_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 def community_score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.community_score_quantiles_approx(post_normalize(tables.raw_posts(spark, data_dir)))
+
+
+# Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
+_JOINED = """joined AS (SELECT c.*, p.subreddit FROM comments_n c LEFT JOIN (SELECT post_id, subreddit FROM raw_posts) p
+  ON p.post_id = c.post_id)"""
+_ENGAGEMENT = (sql.COMMENTS, _JOINED, *sql.scored("j", "joined", "body")[:4], """engagement AS (
+  SELECT src.post_id, src.comment_id, src.subreddit, src.created_utc, CAST(year(src.created_utc) AS INTEGER) AS year,
+         coalesce(sc.s, 0.0) AS polarity,
+         CASE WHEN src.subreddit IS NOT NULL AND stddev_samp(src.score) OVER g > 0
+              THEN (src.score - avg(src.score) OVER g) / stddev_samp(src.score) OVER g END AS score_z
+  FROM j_src src LEFT JOIN (SELECT rid, avg(v) AS s FROM j_hit GROUP BY rid) sc ON sc.rid = src.rid
+  WINDOW g AS (PARTITION BY year(src.created_utc), src.subreddit))""")
+COMMENT_COMMUNITY_JOIN_SQL = sql.with_ctes(sql.COMMENTS, _JOINED, f"SELECT {sql.COMMENT_COLUMNS}, subreddit FROM joined")
+COMMENT_ENGAGEMENT_SENTIMENT_SQL = sql.with_ctes(*_ENGAGEMENT, """SELECT post_id, comment_id, subreddit, created_utc, year,
+  polarity, score_z, polarity * score_z AS sentiment_score FROM engagement""")
+COMMUNITY_WEEKLY_SENTIMENT_SQL = sql.with_ctes(*_ENGAGEMENT, """SELECT CAST(date_trunc('week', created_utc) AS DATE) + 7 AS week,
+  subreddit, avg(polarity * score_z) AS sentiment, count(*) AS comments
+FROM engagement WHERE subreddit IS NOT NULL GROUP BY ALL""")
+COMMUNITY_ACTIVITY_WEEKLY_SQL = sql.with_ctes(sql.POSTS, sql.COMMENTS, _JOINED, """ids AS (
+  SELECT DISTINCT subreddit, CAST(date_trunc('week', created_utc) AS DATE) AS week, 'post' AS kind, post_id AS id FROM posts_n
+  UNION ALL
+  SELECT DISTINCT subreddit, CAST(date_trunc('week', created_utc) AS DATE), 'comment', comment_id FROM joined
+  WHERE subreddit IS NOT NULL)""", """SELECT subreddit, week, count(DISTINCT CASE WHEN kind = 'post' THEN id END) AS posts,
+  count(DISTINCT CASE WHEN kind = 'comment' THEN id END) AS comments
+FROM ids WHERE id IS NOT NULL GROUP BY subreddit, week""")

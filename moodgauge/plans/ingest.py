@@ -62,3 +62,20 @@ def raw_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validate_comments(tables.raw_comments(spark, data_dir))
     table_overwrite(checked.filter(F.col("status") == "quarantined").drop("status"), COMMENT_QUARANTINE_TABLE)
     return checked.select("comment_id", "collected_at", "source_file", "status", "reason")
+
+
+# Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
+RAW_INGEST_SQL = """SELECT 'posts_bronze' AS table_name, count(*) AS row_count FROM raw_posts
+UNION ALL SELECT 'comments_bronze', count(*) FROM raw_comments
+UNION ALL SELECT 'polls_bronze', count(*) FROM polls"""
+RAW_INGEST_RESTART_SQL = """SELECT 'posts_bronze' AS table_name, count(DISTINCT source_file) AS files_loaded,
+  count(*) AS row_count FROM raw_posts
+UNION ALL SELECT 'comments_bronze', count(DISTINCT source_file), count(*) FROM raw_comments"""
+RAW_VALIDATION_QUARANTINE_SQL = """SELECT comment_id, collected_at, source_file,
+  CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status, reason
+FROM (SELECT *, CASE
+    WHEN coalesce(is_placeholder, false) THEN 'placeholder'
+    WHEN created_utc IS NULL THEN 'missing_time'
+    WHEN score IS NULL THEN 'missing_score'
+    WHEN NOT coalesce(starts_with(parent_id, 't3_') OR starts_with(parent_id, 't1_'), false) THEN 'bad_parent'
+  END AS reason FROM raw_comments)"""

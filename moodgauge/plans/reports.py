@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodgauge.operators import reports
 from moodgauge.plans import sentiment
+from moodgauge.plans import sql_parts as sql
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_overwrite, view_publish
 
@@ -69,3 +70,53 @@ def sentiment_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_of_week_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, comments = sentiment.write_scored_tables(spark, data_dir)
     return reports.day_of_week_sentiment(posts, comments)
+
+
+# Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
+_VIEW = ("week_start_date, approving, avg_post_sentiment, avg_comment_sentiment, sentiment_index, weighted_sentiment, "
+         "pct_positive_posts, pct_negative_posts, pct_positive_comments, pct_negative_comments, approval_diff")
+_DASH = ("a.week_start_date, a.approving, a.sentiment_index * 100 AS sentiment_score, "
+         "a.pct_positive_posts * 100 AS positive_posts_pct, a.pct_negative_posts * 100 AS negative_posts_pct, "
+         "a.pct_positive_comments * 100 AS positive_comments_pct, a.pct_negative_comments * 100 AS negative_comments_pct")
+
+SENTIMENT_APPROVAL_VIEW_SQL = sql.with_ctes(*sql.COMBINED_PARTS, f"SELECT {_VIEW} FROM combined ORDER BY week_start_date")
+METHOD_COMPARISON_VIEW_SQL = sql.with_ctes(*sql.COMBINED_PARTS, """SELECT week_start_date, approving, sentiment_index,
+  weighted_sentiment, approval_diff FROM combined ORDER BY week_start_date""")
+DASHBOARD_TABLE_SQL = sql.with_ctes(*sql.COMBINED_PARTS, f"""SELECT {_DASH}
+FROM combined a JOIN combined b ON a.week_start_date = b.week_start_date""")
+DASHBOARD_SERIES_SQL = sql.with_ctes(*sql.COMBINED_PARTS, """SELECT week_start_date, s.series, s.value FROM combined,
+  LATERAL (SELECT unnest(['approval_rating', 'sentiment_index_x100', 'positive_posts_pct', 'negative_posts_pct',
+                          'positive_comments_pct', 'negative_comments_pct']) AS series,
+                  unnest([approving, sentiment_index * 100, pct_positive_posts * 100, pct_negative_posts * 100,
+                          pct_positive_comments * 100, pct_negative_comments * 100]) AS value) s""")
+APPROVAL_CHANGE_VIEW_SQL = sql.with_ctes(*sql.COMBINED_PARTS, """ordered AS (
+  SELECT week_start_date, approving, sentiment_index,
+         lag(approving) OVER w AS prev_approving, lag(sentiment_index) OVER w AS prev_index
+  FROM combined
+  WINDOW w AS (ORDER BY week_start_date NULLS FIRST, date NULLS FIRST, approving NULLS FIRST, sentiment_index NULLS FIRST))""",
+    """SELECT week_start_date, approving, sentiment_index * 100 AS sentiment_score, prev_index * 100 AS prev_sentiment_score,
+  prev_approving AS prev_approval_rating, approving - prev_approving AS approval_rating_change,
+  (sentiment_index - prev_index) * 100 AS sentiment_change
+FROM ordered WHERE prev_approving IS NOT NULL""")
+_VARS = ["approving", "sentiment_index", "pct_positive_posts", "pct_negative_posts", "pct_positive_comments",
+         "pct_negative_comments"]
+CORRELATION_MATRIX_SQL = sql.with_ctes(*sql.COMBINED_PARTS, "pairs AS (" + "\n  UNION ALL ".join(
+    f"""SELECT '{x}' AS row_name, '{y}' AS col_name, regr_count({y}, {x}) AS n, regr_sxx({y}, {x}) AS sxx,
+         regr_syy({y}, {x}) AS syy, regr_sxy({y}, {x}) AS sxy FROM combined"""
+    for x in _VARS for y in _VARS) + ")", """SELECT row_name, col_name,
+  CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN CASE WHEN row_name = col_name THEN 1.0 ELSE sxy / sqrt(sxx * syy) END END
+    AS correlation
+FROM pairs""")
+ERA_SENTIMENT_SUMMARY_SQL = sql.with_ctes(*sql.COMBINED_PARTS, """SELECT t.era, count(*) AS rows,
+  avg(c.approving) AS avg_approving, avg(c.sentiment_index) AS avg_sentiment_index, count(c.sentiment_index) AS matched_rows
+FROM combined c LEFT JOIN terms t ON c.date >= t.took_office AND (t.left_office IS NULL OR c.date < t.left_office)
+GROUP BY t.era""")
+_STACKED = """stacked AS (
+  SELECT 'post' AS kind, sentiment, sentiment_category, day_of_week FROM p_scored
+  UNION ALL SELECT 'comment', sentiment, sentiment_category, day_of_week FROM c_scored)"""
+SENTIMENT_CATEGORY_COUNTS_SQL = sql.with_ctes(*sql.SCORED_POSTS_PARTS, *sql.SCORED_COMMENTS_PARTS, _STACKED,
+                                              "SELECT kind, sentiment_category, count(*) AS rows FROM stacked GROUP BY ALL")
+DAY_OF_WEEK_SENTIMENT_SQL = sql.with_ctes(*sql.SCORED_POSTS_PARTS, *sql.SCORED_COMMENTS_PARTS, _STACKED, """SELECT kind,
+  day_of_week, count(*) AS rows, avg(CAST(sentiment AS DOUBLE)) AS avg_sentiment,
+  avg(CASE WHEN sentiment_category = 'positive' THEN 1.0 ELSE 0.0 END) AS pct_positive
+FROM stacked GROUP BY ALL""")

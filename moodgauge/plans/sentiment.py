@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodgauge.functions.sentiment import Lexicon
 from moodgauge.operators import alignment, weekly
 from moodgauge.operators.normalize import comment_normalize, post_normalize
+from moodgauge.plans import sql_parts as sql
 from moodgauge.plans.approval import approval_rows
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_overwrite
@@ -86,3 +87,23 @@ def sentiment_approval_monday(spark: SparkSession, data_dir: str) -> DataFrame:
     combined = alignment.approval_with_monday_sentiment(
         approval_rows(spark, data_dir), weekly.weekly_sentiment_monday(posts, comments))
     return table_overwrite(combined, MONDAY_TABLE)
+
+
+# Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
+POST_NORMALIZE_SQL = sql.with_ctes(sql.POSTS, f"SELECT {sql.POST_COLUMNS} FROM posts_n")
+COMMENT_NORMALIZE_SQL = sql.with_ctes(sql.COMMENTS, f"SELECT {sql.COMMENT_COLUMNS} FROM comments_n")
+SCORED_POSTS_SQL = sql.with_ctes(
+    *sql.SCORED_POSTS_PARTS, f"SELECT {sql.POST_COLUMNS}, sentiment, sentiment_category, day_of_week FROM p_scored")
+SCORED_COMMENTS_SQL = sql.with_ctes(
+    *sql.SCORED_COMMENTS_PARTS, f"SELECT {sql.COMMENT_COLUMNS}, sentiment, sentiment_category, day_of_week FROM c_scored")
+WEEKLY_SENTIMENT_SQL = sql.with_ctes(*sql.WEEKLY_PARTS, f"SELECT year, week, {sql.WEEKLY_METRICS} FROM weekly")
+SENTIMENT_APPROVAL_COMBINED_SQL = sql.with_ctes(*sql.COMBINED_PARTS, f"""SELECT year, week, date, approving, disapproving,
+  unsure, party, {sql.WEEKLY_METRICS}, week_start_date, approval_diff FROM combined""")
+SENTIMENT_APPROVAL_MONDAY_SQL = sql.with_ctes(
+    *sql.APPROVAL_PARTS, *sql.SCORED_POSTS_PARTS, *sql.SCORED_COMMENTS_PARTS,
+    sql.side_weekly("wk_p", "p_scored", "post", "posts", sql.MONDAY_KEY),
+    sql.side_weekly("wk_c", "c_scored", "comment", "comments", sql.MONDAY_KEY),
+    sql.combine_sides("weekly_monday", ["week_start_date"]),
+    f"""SELECT a.date, a.approving, a.disapproving, a.unsure, a.party, CAST(date_trunc('week', a.date) AS DATE) AS week_start_date,
+  {', '.join('w.' + m.strip() for m in sql.WEEKLY_METRICS.split(','))}, w.sentiment_index - a.approving / 100 AS approval_diff
+FROM approval a LEFT JOIN weekly_monday w ON w.week_start_date = CAST(date_trunc('week', a.date) AS DATE)""")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodgauge.config import ensure_checkpoint_dir, output_database
 from moodgauge.operators import snapshots
+from moodgauge.plans.ingest import file_stamp
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_overwrite
 
@@ -13,29 +15,43 @@ CURRENT_POSTS_TABLE = "posts_current"
 CURRENT_COMMENTS_TABLE = "comments_current"
 
 
-def merge_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str) -> DataFrame:
+def merge_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str, start_empty: bool = False) -> DataFrame:
     """Merge a batch into a current-state table: a row replaces the stored one only if it is later.
 
     The merged rows are checkpointed before the table is replaced, so the new version never
-    reads the files it overwrites. Applying a batch twice or in another order gives the same table.
+    reads the files it overwrites. Applying a batch twice or in another order gives the same
+    table. ``start_empty`` ignores whatever the table held before.
     """
     ensure_checkpoint_dir(spark)
     name = f"{output_database(spark)}.{table}"
     rows = incoming
-    if spark.catalog.tableExists(name):
+    if not start_empty and spark.catalog.tableExists(name):
         rows = spark.table(name).select(*incoming.columns).unionByName(incoming)
     merged = snapshots.latest_snapshot(rows, key).checkpoint()
     return table_overwrite(merged, table)
 
 
-def current_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_batches(spark: SparkSession, raw: DataFrame, table: str, key: str) -> DataFrame:
+    """Build a current-state table from landed batches (one per source file), merging in place.
+
+    The table starts empty, takes the earlier half of the batches, then every batch, so the
+    earlier half is applied twice; the merge rule makes that harmless.
+    """
+    stamp = F.unix_timestamp(file_stamp(F.col("source_file")))
+    cut = raw.select(F.percentile_approx(stamp, 0.5).alias("m")).first()["m"]
+    earlier = raw.filter(F.coalesce(stamp <= F.lit(cut), F.lit(False)))
+    merge_latest(spark, table, earlier, key, start_empty=True)
+    return merge_latest(spark, table, raw, key)
+
+
+def current_posts_upsert(spark: SparkSession, data_dir: str, table: str = CURRENT_POSTS_TABLE) -> DataFrame:
     """Merge every landed post batch into the current posts table (latest snapshot per post)."""
-    return merge_latest(spark, CURRENT_POSTS_TABLE, tables.raw_posts(spark, data_dir), "post_id")
+    return merge_batches(spark, tables.raw_posts(spark, data_dir), table, "post_id")
 
 
-def current_comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_comments_upsert(spark: SparkSession, data_dir: str, table: str = CURRENT_COMMENTS_TABLE) -> DataFrame:
     """Merge every landed comment batch into the current comments table (latest snapshot per comment)."""
-    return merge_latest(spark, CURRENT_COMMENTS_TABLE, tables.raw_comments(spark, data_dir), "comment_id")
+    return merge_batches(spark, tables.raw_comments(spark, data_dir), table, "comment_id")
 
 
 def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +62,19 @@ def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.row_count(tables.raw_posts(spark, data_dir), "raw_posts").unionByName(
         snapshots.row_count(tables.raw_comments(spark, data_dir), "raw_comments"))
+
+
+# Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
+CURRENT_POSTS_UPSERT_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY collected_at DESC) AS rn FROM raw_posts) WHERE rn = 1"""
+CURRENT_COMMENTS_UPSERT_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY collected_at DESC) AS rn FROM raw_comments) WHERE rn = 1"""
+DUPLICATE_SNAPSHOT_REPORT_SQL = " UNION ALL ".join(f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+  (SELECT count(DISTINCT {k}) FROM {t}) AS distinct_ids,
+  (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS exact_copies,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) - (SELECT count(DISTINCT {k}) FROM {t}) AS later_snapshots,
+  (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) > 1)) AS ids_with_snapshots"""
+                                                   for t, k in (("raw_posts", "post_id"), ("raw_comments", "comment_id")))
+ROW_COUNTS_SQL = """SELECT 'raw_posts' AS table_name, count(*) AS row_count FROM raw_posts
+UNION ALL SELECT 'raw_comments', count(*) FROM raw_comments"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodgauge.config import new_scratch_dir
 from moodgauge.functions.sentiment import batch_scorer_udf, python_lexicon_scorer, sentiment_category
 from moodgauge.operators.normalize import comment_normalize, post_normalize
+from moodgauge.plans import sql_parts as sql
 from moodgauge.plans.sentiment import load_lexicon
 from moodgauge.schemas import COMMENTS
 from moodgauge.sources import csv_io, tables
@@ -48,3 +49,8 @@ def custom_scorer_sentiment(spark: SparkSession, data_dir: str, scorer: Callable
     if kind == "posts":
         return score_with(post_normalize(tables.raw_posts(spark, data_dir)), "title", scorer)
     return score_with(comment_normalize(tables.raw_comments(spark, data_dir)), "body", scorer)
+
+
+# Reference SQL (DuckDB over the landed tables): the rows read back, an empty body as NULL.
+CSV_ROUND_TRIP_SQL = sql.with_ctes(sql.COMMENTS, """SELECT post_id, comment_id, author, created_utc, score,
+  nullif(body, '') AS body, permalink, parent_id, is_root, depth FROM comments_n""")

@@ -81,7 +81,7 @@ def scored_comments_table(spark: SparkSession, scored_dir: str) -> DataFrame:
 
 
 def weekly_sentiment_stream(spark: SparkSession, posts_dir: str, comments_dir: str, lexicon: Lexicon,
-                            checkpoint_dir: str, trigger: dict | None = None) -> None:
+                            checkpoint_dir: str, table: str = WEEKLY_SUMS_TABLE, trigger: dict | None = None) -> None:
     """Keep the weekly sentiment sums current from both landing streams, late records included.
 
     Posts and comments are normalized, scored and stacked into one stream, aggregated into
@@ -98,7 +98,7 @@ def weekly_sentiment_stream(spark: SparkSession, posts_dir: str, comments_dir: s
     sums = weekly.weekly_sums(weekly.tagged_text(posts, comments, weekly.iso_week_key()), keys)
 
     def upsert(updated: DataFrame, _batch_id: int) -> None:
-        replace_rows(spark, WEEKLY_SUMS_TABLE, updated, keys)
+        replace_rows(spark, table, updated, keys)
 
     run(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, trigger)
 
@@ -114,7 +114,7 @@ def replace_rows(spark: SparkSession, table: str, updated: DataFrame, keys: list
     return table_overwrite(rows.checkpoint(), table)
 
 
-def weekly_sentiment_table(spark: SparkSession) -> DataFrame:
+def weekly_sentiment_table(spark: SparkSession, table: str = WEEKLY_SUMS_TABLE) -> DataFrame:
     """The ten weekly measures from the streamed sums table."""
-    sums = spark.table(qualified(spark, WEEKLY_SUMS_TABLE))
+    sums = spark.table(qualified(spark, table))
     return weekly.weekly_measures(sums, ["year", "week"])
