@@ -9,13 +9,15 @@ Rule (lexicon-based, in the style of Taboada et al. 2011):
   negates, clamped to [-1, 1];
 * the score is the mean of the hits; NULL, empty or hit-less text scores 0.
 
-The lexicon is a small reference table. It is turned into three map literals that travel
-with the plan (a broadcast whose size is checked first), and each text is scored by one
-left-to-right fold over its tokens, so there is no shuffle, no Python and no per-token row.
+The lexicon is a small reference table. It is turned into a word set and one map literal
+that travel with the plan (a broadcast whose size is checked first), and each text is
+scored by one left-to-right fold over its tokens, so there is no shuffle, no Python and no
+per-token row.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from dataclasses import dataclass, field
 
@@ -63,13 +65,19 @@ class Lexicon:
         )
 
 
-def _map_literal(values: dict, value_type: str) -> Column:
-    if not values:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    args = []
-    for key in sorted(values):
-        args += [F.lit(key), F.lit(values[key])]
-    return F.create_map(*args).cast(f"map<string,{value_type}>")
+ATTRIBUTE_TYPE = "map<string,struct<p:double,k:double,n:boolean>>"
+
+
+def _attribute_map(lexicon: Lexicon) -> Column:
+    """word -> (polarity, intensity, negates) as one constant map.
+
+    The map is written as one JSON text and parsed by ``from_json``; the optimizer folds it
+    into a single map literal, which keeps the plan small however large the lexicon.
+    """
+    words = sorted(set(lexicon.polarity) | set(lexicon.intensity) | set(lexicon.negators))
+    payload = {w: {"p": lexicon.polarity.get(w), "k": lexicon.intensity.get(w), "n": w in lexicon.negators}
+               for w in words}
+    return F.from_json(F.lit(json.dumps(payload)), ATTRIBUTE_TYPE)
 
 
 def tokens(text: Column) -> Column:
@@ -79,32 +87,33 @@ def tokens(text: Column) -> Column:
 
 
 def lexicon_score(text: Column, lexicon: Lexicon) -> Column:
-    """Mean clamped hit value of a text as a double; 0.0 when there is no hit."""
-    pol = _map_literal(lexicon.polarity, "double")
-    inten = _map_literal(lexicon.intensity, "double")
-    neg = _map_literal({w: True for w in lexicon.negators}, "boolean")
+    """Mean clamped hit value of a text as a double; 0.0 when there is no hit.
 
-    def is_neg(tok: Column) -> Column:
-        return F.coalesce(F.try_element_at(neg, tok), F.lit(False))
+    One left-to-right fold over the tokens. Each token is first tested against the word
+    set (a hashed IN list), and only lexicon words are looked up; the previous token's
+    intensity and the two previous tokens' negation travel in the accumulator, so every
+    token costs one hash probe.
+    """
+    attributes = _attribute_map(lexicon)
+    words = sorted(set(lexicon.polarity) | set(lexicon.intensity) | set(lexicon.negators))
 
     def step(acc: Column, tok: Column) -> Column:
-        p = F.try_element_at(pol, tok)
-        k = F.coalesce(F.try_element_at(inten, acc["prev1"]), F.lit(1.0))
-        factor = F.when(is_neg(acc["prev1"]) | is_neg(acc["prev2"]), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-        hit = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), p * k * factor))
+        known = tok.isin(words) if words else F.lit(False)
+        attr = F.when(known, F.try_element_at(attributes, tok))
+        p = attr["p"]
+        factor = F.when(acc["n1"] | acc["n2"], F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+        hit = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), p * acc["k1"] * factor))
+        scored = p.isNotNull()
         return F.struct(
-            tok.alias("prev1"),
-            acc["prev1"].alias("prev2"),
-            (acc["total"] + F.when(p.isNotNull(), hit).otherwise(F.lit(0.0))).alias("total"),
-            (acc["hits"] + F.when(p.isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("hits"),
+            F.coalesce(attr["k"], F.lit(1.0)).alias("k1"),
+            F.coalesce(attr["n"], F.lit(False)).alias("n1"),
+            acc["n1"].alias("n2"),
+            (acc["total"] + F.when(scored, hit).otherwise(F.lit(0.0))).alias("total"),
+            (acc["hits"] + F.when(scored, F.lit(1)).otherwise(F.lit(0))).alias("hits"),
         )
 
-    init = F.struct(
-        F.lit(None).cast("string").alias("prev1"),
-        F.lit(None).cast("string").alias("prev2"),
-        F.lit(0.0).alias("total"),
-        F.lit(0).alias("hits"),
-    )
+    init = F.struct(F.lit(1.0).alias("k1"), F.lit(False).alias("n1"), F.lit(False).alias("n2"),
+                    F.lit(0.0).alias("total"), F.lit(0).alias("hits"))
     return F.aggregate(
         tokens(text), init, step,
         lambda acc: F.when(acc["hits"] > 0, acc["total"] / acc["hits"]).otherwise(F.lit(0.0)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodgauge.functions import dates
 from moodgauge.functions.sentiment import Lexicon, lexicon_score
 from moodgauge.operators.normalize import MISSING_AUTHOR
+from moodgauge.operators.weekly import spread_for_cpu
 
 
 def comment_community_join(comments: DataFrame, raw_posts: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def comment_engagement_sentiment(joined: DataFrame, lexicon: Lexicon) -> DataFra
     and community) and joined back, instead of a window that would sort a whole community
     in one task. NULL community, one-row groups and zero deviation give NULL.
     """
-    rows = joined.withColumns({
+    rows = spread_for_cpu(joined, "comment_id").withColumns({
         "polarity": lexicon_score(F.col("body"), lexicon),
         "year": dates.calendar_year(F.col("created_utc")).cast("int"),
     })

@@ -15,11 +15,28 @@ METRIC_COLUMNS = [
 WEEKLY_COLUMNS = METRIC_COLUMNS + ["weighted_sentiment", "sentiment_index"]
 
 
-def score_text(df: DataFrame, text_col: str, lexicon: Lexicon) -> DataFrame:
+def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over every core before CPU-heavy work when the input has fewer partitions.
+
+    A small landed file can hold only a few row groups, hence a few scan tasks; a large input
+    already has more partitions than cores and is left as it is, so this never adds a
+    shuffle at scale. Batch inputs only: a stream is left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(key))
+
+
+def score_text(df: DataFrame, text_col: str, lexicon: Lexicon, spread_key: str | None = None) -> DataFrame:
     """Add ``sentiment`` (32-bit float), ``sentiment_category`` and ``day_of_week``.
 
     The category is decided on the 32-bit value, as stored.
     """
+    if spread_key is not None:
+        df = spread_for_cpu(df, spread_key)
     sentiment = lexicon_score(F.col(text_col), lexicon).cast("float")
     return (df.withColumn("sentiment", sentiment)
               .withColumns({
@@ -30,11 +47,11 @@ def score_text(df: DataFrame, text_col: str, lexicon: Lexicon) -> DataFrame:
 
 def score_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Scores post titles; the body (selftext) is never scored."""
-    return score_text(posts, "title", lexicon)
+    return score_text(posts, "title", lexicon, spread_key="post_id")
 
 
 def score_comments(comments: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return score_text(comments, "body", lexicon)
+    return score_text(comments, "body", lexicon, spread_key="comment_id")
 
 
 def tagged_text(scored_posts: DataFrame, scored_comments: DataFrame, week_key: dict[str, Column]) -> DataFrame:

@@ -1,7 +1,9 @@
 """CSV in the collector's dialect: header row, quoted fields, doubled quotes, CRLF, UTF-8 with BOM.
 
 Reading takes a declared schema, so no file is inferred, and ``multiLine`` so quoted line
-breaks stay inside their field. A byte-order mark only ever precedes the header row, which
+breaks stay inside their field. The writer turns every LF inside a value into CRLF and the
+reader turns every CRLF inside a quoted value back into LF; the two are exact inverses, so
+written rows read back unchanged. A byte-order mark only ever precedes the header row, which
 is skipped, so it never reaches a column name or value.
 """
 
