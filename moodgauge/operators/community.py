@@ -67,8 +67,12 @@ def community_activity_weekly(posts: DataFrame, comments: DataFrame, raw_posts:
     )
 
 
-def weekly_distinct_authors_approx(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact comment count and a HyperLogLog++ estimate of distinct authors per (year, ISO week)."""
+def weekly_distinct_authors_approx(comments: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Exact comment count and a HyperLogLog++ estimate of distinct authors per (year, ISO week).
+
+    A relative standard deviation of 2% makes a 10% miss a five-sigma event; small weeks are
+    counted almost exactly by the sketch's sparse mode. The sketch is merged across tasks.
+    """
     author = F.when(F.col("author") != MISSING_AUTHOR, F.col("author"))
     return comments.groupBy(
         dates.calendar_year(F.col("created_utc")).alias("year"),

@@ -121,43 +121,30 @@ def approval_change(combined: DataFrame) -> DataFrame:
     )
 
 
-def _pair_stats(x: str, y: str, tag: str) -> list[Column]:
-    return [
-        F.regr_count(F.col(y), F.col(x)).alias(f"{tag}_n"),
-        F.regr_sxx(F.col(y), F.col(x)).alias(f"{tag}_sxx"),
-        F.regr_syy(F.col(y), F.col(x)).alias(f"{tag}_syy"),
-        F.regr_sxy(F.col(y), F.col(x)).alias(f"{tag}_sxy"),
-    ]
-
-
 def correlation_matrix(df: DataFrame, variables: list[str] | None = None) -> DataFrame:
     """Pairwise Pearson correlations, each over the rows where both values are present.
 
-    One aggregation computes centred sums for every unordered pair; NULL when fewer than two
-    rows or a variable is constant over them; the diagonal is exactly 1 when defined.
+    Every row is unfolded into one (pair, x, y) entry per unordered pair of variables, and
+    one grouped aggregation computes the centred sums of each pair (map-side partial sums,
+    one small group per pair). NULL when fewer than two rows or a variable is constant over
+    them; the diagonal is exactly 1 when defined; the mirror pairs are added at the end.
     """
     variables = variables or CORRELATION_VARIABLES
-    aggs, pairs = [], []
-    for i, x in enumerate(variables):
-        for j, y in enumerate(variables):
-            if j < i:
-                continue
-            tag = f"p{i}_{j}"
-            aggs += _pair_stats(x, y, tag)
-            pairs.append((i, j, tag))
-    stats = df.agg(*aggs)
-    entries = []
-    for i, j, tag in pairs:
-        n, sxx, syy, sxy = (F.col(f"{tag}_{s}") for s in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        value = F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy)
-        r = F.when(defined, value).cast("double")
-        entries.append(F.struct(F.lit(variables[i]).alias("row_name"), F.lit(variables[j]).alias("col_name"),
-                                r.alias("correlation")))
-        if i != j:
-            entries.append(F.struct(F.lit(variables[j]).alias("row_name"), F.lit(variables[i]).alias("col_name"),
-                                    r.alias("correlation")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = [(x, y) for i, x in enumerate(variables) for y in variables[i:]]
+    entries = F.array(*[F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"),
+                                 F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+                        for x, y in pairs])
+    unfolded = df.select(F.inline(entries))
+    stats = unfolded.groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    upper = stats.select(F.col("a").alias("row_name"), F.col("b").alias("col_name"),
+                         F.when(defined, value).cast("double").alias("correlation"))
+    lower = upper.filter(F.col("row_name") != F.col("col_name")).select(
+        F.col("col_name").alias("row_name"), F.col("row_name").alias("col_name"), "correlation")
+    return upper.unionByName(lower)
 
 
 def era_of(df: DataFrame, terms: DataFrame, date_col: str) -> DataFrame:

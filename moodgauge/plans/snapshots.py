@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from moodgauge.config import ensure_checkpoint_dir, output_database
 from moodgauge.operators import snapshots
-from moodgauge.plans.ingest import file_stamp
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_overwrite
 
@@ -34,13 +33,11 @@ def merge_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str,
 def merge_batches(spark: SparkSession, raw: DataFrame, table: str, key: str) -> DataFrame:
     """Build a current-state table from landed batches (one per source file), merging in place.
 
-    The table starts empty, takes the earlier half of the batches, then every batch, so the
-    earlier half is applied twice; the merge rule makes that harmless.
+    The table starts empty, takes about half of the batches (chosen by file name), then every
+    batch, so that half is applied twice; the merge rule makes that harmless.
     """
-    stamp = F.unix_timestamp(file_stamp(F.col("source_file")))
-    cut = raw.select(F.percentile_approx(stamp, 0.5).alias("m")).first()["m"]
-    earlier = raw.filter(F.coalesce(stamp <= F.lit(cut), F.lit(False)))
-    merge_latest(spark, table, earlier, key, start_empty=True)
+    some = raw.filter(F.pmod(F.xxhash64(F.col("source_file")), F.lit(2)) == 0)
+    merge_latest(spark, table, some, key, start_empty=True)
     return merge_latest(spark, table, raw, key)
 
 
