@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 import regex
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -33,8 +33,7 @@ CURLY_APOSTROPHE = "\u2019"
 NEGATION_FACTOR = -0.5
 # Scores at or beyond +/- this band are positive / negative, the rest neutral.
 CATEGORY_BAND = 0.05
-# Largest lexicon shipped inside the plan; beyond it scoring fails loudly rather than
-# building a plan too large to send to every task.
+# Largest lexicon shipped inside the plan; a larger one is scored by joining its table.
 MAX_PLAN_LEXICON_WORDS = 200_000
 
 
@@ -49,15 +48,12 @@ class Lexicon:
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_words: int = MAX_PLAN_LEXICON_WORDS) -> "Lexicon":
         """Load a lexicon table (word, polarity, intensity, is_negator) after checking its size."""
-        useful = lexicon.filter(
-            F.col("word").isNotNull()
-            & (F.col("polarity").isNotNull() | F.col("intensity").isNotNull()
-               | F.coalesce(F.col("is_negator"), F.lit(False))))
+        useful = scoring_words(lexicon)
         n = useful.count()
         if n > max_words:
             raise ValueError(
                 f"lexicon has {n} scoring words, more than the {max_words} that are shipped with the plan")
-        rows = useful.select("word", "polarity", "intensity", "is_negator").collect()
+        rows = useful.collect()
         return cls(
             polarity={r.word: float(r.polarity) for r in rows if r.polarity is not None},
             intensity={r.word: float(r.intensity) for r in rows if r.intensity is not None},
@@ -68,6 +64,58 @@ class Lexicon:
 ATTRIBUTE_TYPE = "map<string,struct<p:double,k:double,n:boolean>>"
 
 
+def scoring_words(lexicon: DataFrame) -> DataFrame:
+    """Lexicon rows that can affect a score: a polarity, an intensity or a negation."""
+    return lexicon.filter(
+        F.col("word").isNotNull()
+        & (F.col("polarity").isNotNull() | F.col("intensity").isNotNull()
+           | F.coalesce(F.col("is_negator"), F.lit(False)))
+    ).select("word", "polarity", "intensity", "is_negator")
+
+
+def load_scorer(lexicon: DataFrame, max_words: int = MAX_PLAN_LEXICON_WORDS) -> "Lexicon | DataFrame":
+    """The lexicon to ship with the plan when it is small enough, else the table itself for join scoring."""
+    useful = scoring_words(lexicon)
+    if useful.limit(max_words + 1).count() > max_words:
+        return useful
+    return Lexicon.from_table(lexicon, max_words)
+
+
+def add_score(df: DataFrame, text_col: str, scorer: "Lexicon | DataFrame", out: str = "polarity") -> DataFrame:
+    """Add the lexicon score of ``text_col`` as ``out`` (double), by plan literal or by join."""
+    if isinstance(scorer, Lexicon):
+        return df.withColumn(out, lexicon_score(F.col(text_col), scorer))
+    return score_by_join(df, text_col, scorer, out)
+
+
+def score_by_join(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "polarity") -> DataFrame:
+    """The lexicon rule for lexicons too large to travel with the plan.
+
+    Each distinct non-empty text is scored once: its tokens are exploded with their
+    positions and joined to the lexicon table (a shuffle join on the token; adaptive
+    execution splits very frequent tokens), the previous tokens' intensity and negation come
+    from a window over the text's own tokens, hits are averaged per text, and the scores are
+    joined back to the rows. NULL, empty and hit-less texts score 0.
+    """
+    text = F.col(text_col)
+    texts = df.select(text.alias("__text")).filter(F.length("__text") > 0).distinct()
+    toks = texts.select("__text", F.posexplode(tokens(F.col("__text"))).alias("__pos", "__tok"))
+    lex = scoring_words(lexicon).select(
+        F.col("word").alias("__tok"), F.col("polarity").alias("__p"), F.col("intensity").alias("__k"),
+        F.coalesce(F.col("is_negator"), F.lit(False)).alias("__n"))
+    w = Window.partitionBy("__text").orderBy("__pos")
+    attrs = toks.join(lex, "__tok", "left").select(
+        "__text", "__p",
+        F.coalesce(F.lag("__k", 1).over(w), F.lit(1.0)).alias("__k1"),
+        (F.coalesce(F.lag("__n", 1).over(w), F.lit(False))
+         | F.coalesce(F.lag("__n", 2).over(w), F.lit(False))).alias("__neg"))
+    hit = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("__p") * F.col("__k1")
+                                           * F.when(F.col("__neg"), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))))
+    scores = attrs.filter(F.col("__p").isNotNull()).groupBy("__text").agg(F.avg(hit).alias("__score"))
+    joined = df.join(scores, text == F.col("__text"), "left")
+    return joined.withColumn(out, F.coalesce(F.col("__score"), F.lit(0.0))).drop("__text", "__score")
+
+
 def _attribute_map(lexicon: Lexicon) -> Column:
     """word -> (polarity, intensity, negates) as one constant map.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.functions import dates
-from moodgauge.functions.sentiment import Lexicon, lexicon_score
+from moodgauge.functions.sentiment import Lexicon, add_score
 from moodgauge.operators.normalize import MISSING_AUTHOR
 from moodgauge.operators.weekly import spread_for_cpu
 
@@ -21,17 +21,17 @@ def comment_community_join(comments: DataFrame, raw_posts: DataFrame) -> DataFra
     return comments.join(raw_posts.select("post_id", "subreddit"), "post_id", "left")
 
 
-def comment_engagement_sentiment(joined: DataFrame, lexicon: Lexicon) -> DataFrame:
+def comment_engagement_sentiment(joined: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
     """Polarity x score standardised within (calendar year, community).
 
     The per-group mean and sample deviation are aggregated first (one small row per year
     and community) and joined back, instead of a window that would sort a whole community
     in one task. NULL community, one-row groups and zero deviation give NULL.
     """
-    rows = spread_for_cpu(joined, "comment_id").withColumns({
-        "polarity": lexicon_score(F.col("body"), lexicon),
-        "year": dates.calendar_year(F.col("created_utc")).cast("int"),
-    })
+    if isinstance(lexicon, Lexicon):
+        joined = spread_for_cpu(joined, "comment_id")
+    rows = add_score(joined, "body", lexicon, "polarity").withColumn(
+        "year", dates.calendar_year(F.col("created_utc")).cast("int"))
     stats = rows.filter(F.col("subreddit").isNotNull()).groupBy("year", "subreddit").agg(
         F.avg("score").alias("score_mean"), F.stddev_samp("score").alias("score_sd"))
     z = F.try_divide(F.col("score") - F.col("score_mean"), F.col("score_sd"))

@@ -24,6 +24,16 @@ def compact(features: DataFrame) -> DataFrame:
     return features.coalesce(1)
 
 
+def feature_assemble(df: DataFrame, cols: list[str], output: str = "features") -> DataFrame:
+    """Pack feature columns into one vector column, skipping rows with any missing value."""
+    return VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="skip").transform(df)
+
+
+def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``prediction`` from a fitted pipeline."""
+    return model.transform(df)
+
+
 def fit_all_rows(features: DataFrame, cols: list[str], label: str = "approving", **overrides) -> tuple[PipelineModel, DataFrame]:
     """Fit on every row with a label and all features; rows with any missing value are skipped."""
     kept = compact(features.filter(F.col(label).isNotNull()))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,26 +23,33 @@ def reply_links(raw_comments: DataFrame) -> DataFrame:
             .select(F.col("s.post_id").alias("post_id"), "comment_id", F.col("s.parent_id").alias("parent_id")))
 
 
+# Levels walked between two checkpoints of the reply tree; bounds the lineage of deep trees.
+CHECKPOINT_EVERY = 8
+
+
 def comment_tree_flatten(raw_comments: DataFrame, max_levels: int | None = None) -> DataFrame:
     """Every comment reachable from its post through reply links, with its level (0 at top).
 
     Breadth first, one join per level and no depth cap (``max_levels`` only guards against
     runaway input). The child links are shuffled once by (post, parent comment) and
-    checkpointed, so each level shuffles only the current frontier; every level is
-    checkpointed to keep lineage short. A comment has one parent, so it is reached at most
-    once; chains ending at a missing comment, another post or a cycle are never reached.
+    checkpointed, so each level shuffles only the current frontier. Levels are kept in
+    memory (spilling to disk), every few levels are checkpointed to keep lineage short, and
+    the finished tree is checkpointed once before the cached levels are released. A comment
+    has one parent, so it is reached at most once; chains ending at a missing comment,
+    another post or a cycle are never reached.
     """
     spark = raw_comments.sparkSession
     ensure_checkpoint_dir(spark)
     links = reply_links(raw_comments)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    roots = links.filter(F.col("parent_id") == F.concat(F.lit("t3_"), F.col("post_id")))
-    level = roots.withColumn("level", F.lit(0)).checkpoint()
     children = (links.filter(F.col("parent_id").startswith("t1_"))
                 .withColumn("parent_comment", F.substring(F.col("parent_id"), 4, 1 << 30))
                 .repartition(n_parts, "post_id", "parent_comment")
                 .sortWithinPartitions("post_id", "parent_comment")
                 .checkpoint())
+    roots = links.filter(F.col("parent_id") == F.concat(F.lit("t3_"), F.col("post_id")))
+    level = roots.withColumn("level", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [level]
     parts = [level]
     depth = 0
     while not level.isEmpty():
@@ -48,13 +58,18 @@ def comment_tree_flatten(raw_comments: DataFrame, max_levels: int | None = None)
             break
         frontier = level.select("post_id", F.col("comment_id").alias("parent_comment"), "level")
         level = (children.join(frontier, ["post_id", "parent_comment"], "inner")
-                 .select("post_id", "comment_id", "parent_id", (F.col("level") + 1).alias("level"))
-                 .checkpoint())
+                 .select("post_id", "comment_id", "parent_id", (F.col("level") + 1).alias("level")))
+        if depth % CHECKPOINT_EVERY == 0:
+            level = level.checkpoint()
+        else:
+            level = level.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(level)
         parts.append(level)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("post_id", "comment_id", "parent_id", F.col("level").cast("int"))
+    tree = reduce(DataFrame.unionByName, parts).select(
+        "post_id", "comment_id", "parent_id", F.col("level").cast("int")).checkpoint()
+    for df in cached:
+        df.unpersist()
+    return tree
 
 
 def comment_depth_resolve(raw_comments: DataFrame, tree: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.functions import dates, metrics
-from moodgauge.functions.sentiment import Lexicon, lexicon_score, sentiment_category
+from moodgauge.functions.sentiment import Lexicon, add_score, sentiment_category
 
 METRIC_COLUMNS = [
     "avg_post_sentiment", "avg_post_score", "pct_positive_posts", "pct_negative_posts",
@@ -30,27 +30,30 @@ def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, F.col(key))
 
 
-def score_text(df: DataFrame, text_col: str, lexicon: Lexicon, spread_key: str | None = None) -> DataFrame:
+def score_text(df: DataFrame, text_col: str, lexicon: Lexicon | DataFrame,
+               spread_key: str | None = None) -> DataFrame:
     """Add ``sentiment`` (32-bit float), ``sentiment_category`` and ``day_of_week``.
 
-    The category is decided on the 32-bit value, as stored.
+    The category is decided on the 32-bit value, as stored. ``lexicon`` is a plan-sized
+    :class:`Lexicon`, or a lexicon table too large for that, scored by join.
     """
-    if spread_key is not None:
+    if spread_key is not None and isinstance(lexicon, Lexicon):
         df = spread_for_cpu(df, spread_key)
-    sentiment = lexicon_score(F.col(text_col), lexicon).cast("float")
-    return (df.withColumn("sentiment", sentiment)
-              .withColumns({
-                  "sentiment_category": sentiment_category(F.col("sentiment")),
-                  "day_of_week": dates.day_of_week(F.col("created_utc")),
-              }))
+    cols = df.columns
+    scored = add_score(df, text_col, lexicon, "__polarity").select(
+        *cols, F.col("__polarity").cast("float").alias("sentiment"))
+    return scored.withColumns({
+        "sentiment_category": sentiment_category(F.col("sentiment")),
+        "day_of_week": dates.day_of_week(F.col("created_utc")),
+    })
 
 
-def score_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def score_posts(posts: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
     """Scores post titles; the body (selftext) is never scored."""
     return score_text(posts, "title", lexicon, spread_key="post_id")
 
 
-def score_comments(comments: DataFrame, lexicon: Lexicon) -> DataFrame:
+def score_comments(comments: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
     return score_text(comments, "body", lexicon, spread_key="comment_id")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodgauge.config import qualified
 from moodgauge.operators.normalize import validate_comments
 from moodgauge.operators.snapshots import row_count
+from moodgauge.operators.tables import union_all
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_append, table_overwrite
 
@@ -50,11 +51,7 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         land_batches(tables.raw_comments(spark, data_dir), BRONZE_TABLES["raw_comments"]),
         land_batches(tables.polls(spark, data_dir), BRONZE_TABLES["polls"], None),
     ]
-    out = None
-    for df, name in zip(landed, BRONZE_TABLES.values()):
-        counted = row_count(df, name)
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    return union_all(*[row_count(df, name) for df, name in zip(landed, BRONZE_TABLES.values())])
 
 
 def raw_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

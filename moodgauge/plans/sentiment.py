@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgauge.functions.sentiment import Lexicon
+from moodgauge.functions.sentiment import Lexicon, load_scorer
 from moodgauge.operators import alignment, weekly
 from moodgauge.operators.normalize import comment_normalize, post_normalize
 from moodgauge.plans import sql_parts as sql
@@ -32,17 +32,18 @@ def comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return comment_normalize(tables.raw_comments(spark, data_dir))
 
 
-def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon.from_table(tables.lexicon(spark, data_dir))
+def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon | DataFrame:
+    """The landed lexicon, shipped with the plan when small enough, else kept as a table to join."""
+    return load_scorer(tables.lexicon(spark, data_dir))
 
 
-def scored_post_rows(spark: SparkSession, data_dir: str, lexicon: Lexicon | None = None) -> DataFrame:
-    lexicon = lexicon or load_lexicon(spark, data_dir)
+def scored_post_rows(spark: SparkSession, data_dir: str, lexicon: Lexicon | DataFrame | None = None) -> DataFrame:
+    lexicon = load_lexicon(spark, data_dir) if lexicon is None else lexicon
     return weekly.score_posts(post_normalize(tables.raw_posts(spark, data_dir)), lexicon)
 
 
-def scored_comment_rows(spark: SparkSession, data_dir: str, lexicon: Lexicon | None = None) -> DataFrame:
-    lexicon = lexicon or load_lexicon(spark, data_dir)
+def scored_comment_rows(spark: SparkSession, data_dir: str, lexicon: Lexicon | DataFrame | None = None) -> DataFrame:
+    lexicon = load_lexicon(spark, data_dir) if lexicon is None else lexicon
     return weekly.score_comments(comment_normalize(tables.raw_comments(spark, data_dir)), lexicon)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodgauge.config import ensure_checkpoint_dir, output_database
 from moodgauge.operators import snapshots
+from moodgauge.operators.tables import union_all
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_overwrite
 
@@ -52,13 +53,16 @@ def current_comments_upsert(spark: SparkSession, data_dir: str, table: str = CUR
 
 
 def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.duplicate_report(tables.raw_posts(spark, data_dir), "raw_posts", "post_id").unionByName(
+    """Exact copies and later snapshots among the landed post and comment rows."""
+    return union_all(
+        snapshots.duplicate_report(tables.raw_posts(spark, data_dir), "raw_posts", "post_id"),
         snapshots.duplicate_report(tables.raw_comments(spark, data_dir), "raw_comments", "comment_id"))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.row_count(tables.raw_posts(spark, data_dir), "raw_posts").unionByName(
-        snapshots.row_count(tables.raw_comments(spark, data_dir), "raw_comments"))
+    """Rows in each landed table, repeats and placeholders included."""
+    return union_all(snapshots.row_count(tables.raw_posts(spark, data_dir), "raw_posts"),
+                     snapshots.row_count(tables.raw_comments(spark, data_dir), "raw_comments"))
 
 
 # Reference SQL (DuckDB over the landed tables) stating what the jobs above return.

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.config import new_scratch_dir
-from moodgauge.functions.sentiment import batch_scorer_udf, python_lexicon_scorer, sentiment_category
+from moodgauge.functions.sentiment import Lexicon, batch_scorer_udf, python_lexicon_scorer, sentiment_category
 from moodgauge.operators.normalize import comment_normalize, post_normalize
 from moodgauge.plans import sql_parts as sql
-from moodgauge.plans.sentiment import load_lexicon
 from moodgauge.schemas import COMMENTS
 from moodgauge.sources import csv_io, tables
 
@@ -45,7 +44,7 @@ def custom_scorer_sentiment(spark: SparkSession, data_dir: str, scorer: Callable
     Without a scorer, the lexicon rule written in plain Python is used, which must agree
     with the JVM scoring of the same texts.
     """
-    scorer = scorer or python_lexicon_scorer(load_lexicon(spark, data_dir))
+    scorer = scorer or python_lexicon_scorer(Lexicon.from_table(tables.lexicon(spark, data_dir)))
     if kind == "posts":
         return score_with(post_normalize(tables.raw_posts(spark, data_dir)), "title", scorer)
     return score_with(comment_normalize(tables.raw_comments(spark, data_dir)), "body", scorer)

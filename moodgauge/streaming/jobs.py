@@ -56,7 +56,8 @@ def comment_scoring_stream(spark: SparkSession, comments_dir: str, lexicon: Lexi
     """Validate, normalize and score landing comments; valid rows to the scored table, others quarantined.
 
     Each micro-batch is checked once, cached, and written to both tables with per-batch
-    idempotent writes. Scoring is stateless, so no record is ever too late.
+    idempotent writes. Scoring is stateless, so no record is ever too late. Streams score
+    with a lexicon shipped in the plan (:meth:`Lexicon.from_table`).
     """
     raw = file_stream(spark, comments_dir, schemas.RAW_COMMENTS)
 

@@ -1,6 +1,7 @@
 """Column helpers on small hand-written rows, including the awkward ones."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -122,3 +123,20 @@ def test_weighted_sentiment_and_index(spark):
             metrics.sentiment_index(F.lit(0.4), F.lit(0.0)).alias("halved"),
             metrics.weighted_sentiment(F.lit(0.2), F.lit(5.0), F.lit(0.6), F.lit(-5.0)).alias("zero_weight"))
     assert r.one_sided == pytest.approx(0.4) and r.halved == pytest.approx(0.2) and r.zero_weight == 0.0
+
+
+def test_join_scoring_of_a_large_lexicon_equals_plan_scoring(spark):
+    import os
+
+    from moodgauge.functions.sentiment import load_scorer, score_by_join
+    from tests.conftest import data_dir
+    d = data_dir("odd")
+    lexicon_table = spark.read.parquet(os.path.join(d, "lexicon.parquet"))
+    comments = spark.read.parquet(os.path.join(d, "raw_comments.parquet")).select("comment_id", "body")
+    assert isinstance(load_scorer(lexicon_table, max_words=10), type(lexicon_table))
+    lex = Lexicon.from_table(lexicon_table)
+    by_plan = Counter((r.comment_id, round(r.s, 12)) for r in
+                      comments.select("comment_id", lexicon_score(F.col("body"), lex).alias("s")).collect())
+    by_join = Counter((r.comment_id, round(r.polarity, 12)) for r in
+                      score_by_join(comments, "body", lexicon_table).collect())
+    assert by_join == by_plan

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodgauge import schemas
+from moodgauge.functions.sentiment import Lexicon
 from moodgauge.config import qualified
 from moodgauge.operators import polls, snapshots
 from moodgauge.plans import sentiment
@@ -56,7 +57,7 @@ def test_streamed_current_posts_take_the_latest_snapshot_whatever_the_order(spar
 def test_streamed_scoring_equals_batch_scoring_and_quarantines_the_rest(spark, scratch_dir):
     raw = tables.raw_comments(spark, D)
     landing, scored, quarantine, ck = (os.path.join(scratch_dir, x) for x in ("l", "s", "q", "ck"))
-    lexicon = sentiment.load_lexicon(spark, D)
+    lexicon = Lexicon.from_table(tables.lexicon(spark, D))
     for wave in waves(raw, F.col("collected_at").desc()):
         land(wave, landing, parts=3)
         jobs.comment_scoring_stream(spark, landing, lexicon, scored, quarantine, ck)
@@ -66,7 +67,7 @@ def test_streamed_scoring_equals_batch_scoring_and_quarantines_the_rest(spark, s
 
 
 def test_streamed_weekly_sentiment_equals_batch(spark, scratch_dir):
-    lexicon = sentiment.load_lexicon(spark, D)
+    lexicon = Lexicon.from_table(tables.lexicon(spark, D))
     posts_l, comments_l, ck = (os.path.join(scratch_dir, x) for x in ("p", "c", "ck"))
     for p, c in zip(waves(tables.raw_posts(spark, D), F.col("collected_at")),
                     waves(tables.raw_comments(spark, D), F.col("collected_at"))):
