@@ -33,42 +33,52 @@ def poll_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approval_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reading per calendar day: poll-days, mean approval and disapproval, distinct parties."""
     return ops.approval_daily_mean(approval_rows(spark, data_dir))
 
 
 def approval_weekly_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean approval and poll-days per Monday-started week and party."""
     return ops.approval_weekly_by_party(approval_rows(spark, data_dir))
 
 
 def approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, minimum and maximum approval and disapproval over all poll-days."""
     return summaries.approval_summary(approval_rows(spark, data_dir))
 
 
 def approval_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean approval and disapproval per party over poll-days."""
     return summaries.approval_by_party(approval_rows(spark, data_dir))
 
 
 def approval_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean approval and disapproval per calendar year over poll-days."""
     return summaries.approval_by_year(approval_rows(spark, data_dir))
 
 
 def approval_by_party_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean approval and disapproval per party and calendar year over poll-days."""
     return summaries.approval_by_party_year(approval_rows(spark, data_dir))
 
 
 def approval_summary_since(spark: SparkSession, data_dir: str, since=summaries.DEFAULT_SINCE) -> DataFrame:
+    """The overall summary for poll-days strictly after ``since``."""
     return summaries.approval_summary_since(approval_rows(spark, data_dir), since)
 
 
 def approval_by_party_since(spark: SparkSession, data_dir: str, since=summaries.DEFAULT_SINCE) -> DataFrame:
+    """Party means for poll-days strictly after ``since``."""
     return summaries.approval_by_party_since(approval_rows(spark, data_dir), since)
 
 
 def approval_by_year_since(spark: SparkSession, data_dir: str, since=summaries.DEFAULT_SINCE) -> DataFrame:
+    """Yearly means for poll-days strictly after ``since``."""
     return summaries.approval_by_year_since(approval_rows(spark, data_dir), since)
 
 
 def approval_by_party_year_since(spark: SparkSession, data_dir: str, since=summaries.DEFAULT_SINCE) -> DataFrame:
+    """Party and year means for poll-days strictly after ``since``."""
     return summaries.approval_by_party_year_since(approval_rows(spark, data_dir), since)
 
 

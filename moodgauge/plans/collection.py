@@ -28,10 +28,18 @@ DEFAULT_COMMENTS_PER_POST = 20
 QUERY_COLUMN = "__query"
 
 
-def all_communities(raw_posts: DataFrame, max_communities: int = 10000) -> list[str]:
-    """Every community of the landed posts, largest first then by name (a short list of names)."""
+MAX_COMMUNITIES = 10000
+
+
+def all_communities(raw_posts: DataFrame, max_communities: int = MAX_COMMUNITIES) -> list[str]:
+    """Every community of the landed posts, largest first then by name.
+
+    Communities are a short list by nature; a longer one is refused rather than cut.
+    """
     rows = (raw_posts.filter(F.col("subreddit").isNotNull()).groupBy("subreddit").count()
-            .orderBy(F.desc("count"), "subreddit").limit(max_communities).collect())
+            .orderBy(F.desc("count"), "subreddit").limit(max_communities + 1).collect())
+    if len(rows) > max_communities:
+        raise ValueError(f"more than {max_communities} communities; pass the list explicitly")
     return [r.subreddit for r in rows]
 
 
@@ -140,22 +148,26 @@ def comment_collection(spark: SparkSession, data_dir: str, communities: list[str
 
 def post_search(spark: SparkSession, data_dir: str, communities: list[str] | None = None,
                 query: str = DEFAULT_QUERY) -> DataFrame:
+    """Clean posts of the communities (all by default) whose title or body holds every query term."""
     raw_posts = tables.raw_posts(spark, data_dir)
     return filters.post_search(post_normalize(raw_posts), communities or all_communities(raw_posts), query)
 
 
 def date_range_filter(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Clean posts created from ``start`` to ``end`` inclusive (a date bound is its midnight)."""
     raw = filters.epoch_bounds_filter(tables.raw_posts(spark, data_dir), start, end)
     return filters.date_range_filter(post_normalize(raw), start, end)
 
 
 def recency_filter(spark: SparkSession, data_dir: str, period: str = "month",
                    as_of=dt.datetime(2024, 11, 30, 12, 0, 0)) -> DataFrame:
+    """Clean posts from the last hour, day, week, month or year before ``as_of``, or all."""
     return filters.recency_filter(post_normalize(tables.raw_posts(spark, data_dir)), period, as_of)
 
 
 def post_limit(spark: SparkSession, data_dir: str, communities: list[str] | None = None,
                n: int = DEFAULT_POST_LIMIT) -> DataFrame:
+    """Exactly n clean posts (or all there are), by community order, then newest first."""
     raw_posts = tables.raw_posts(spark, data_dir)
     return limits.post_limit(post_normalize(raw_posts), communities or all_communities(raw_posts), n)
 

@@ -12,30 +12,36 @@ from moodgauge.sources import tables
 
 
 def comment_community_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean comments with the community of every landed row of their post."""
     return community.comment_community_join(comment_normalize(tables.raw_comments(spark, data_dir)),
                                             tables.raw_posts(spark, data_dir))
 
 
 def comment_engagement_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment polarity times its score standardised within year and community."""
     return community.comment_engagement_sentiment(comment_community_join(spark, data_dir),
                                                   load_lexicon(spark, data_dir))
 
 
 def community_weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engagement-weighted sentiment per community and following-week Monday."""
     return community.community_weekly_sentiment(comment_engagement_sentiment(spark, data_dir))
 
 
 def community_activity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct new posts and comments per community and Monday-started week."""
     raw_posts = tables.raw_posts(spark, data_dir)
     return community.community_activity_weekly(
         post_normalize(raw_posts), comment_normalize(tables.raw_comments(spark, data_dir)), raw_posts)
 
 
 def weekly_distinct_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact comments and an approximate count of distinct authors per (year, ISO week)."""
     return community.weekly_distinct_authors_approx(comment_normalize(tables.raw_comments(spark, data_dir)))
 
 
 def community_score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of post score per community."""
     return community.community_score_quantiles_approx(post_normalize(tables.raw_posts(spark, data_dir)))
 
 

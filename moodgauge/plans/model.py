@@ -29,10 +29,12 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def era_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows per era, largest first."""
     return feats.era_counts(feature_matrix(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 10) -> DataFrame:
+    """Labelled feature rows marked train or test, 80/20 within every era, reproducibly."""
     split = feats.stratified_split(feature_matrix(spark, data_dir), test_fraction, seed)
     return split.select("week", "party", "era", "is_test")
 

@@ -42,6 +42,7 @@ def dashboard_table(spark: SparkSession, data_dir: str, fan_out: bool = True) ->
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's six chart series as (week start, series, value) rows."""
     view, _ = publish_views(spark, data_dir)
     return reports.dashboard_series(view)
 
@@ -53,21 +54,25 @@ def approval_change_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlations of approval, sentiment index and the four shares (36 rows)."""
     view, _ = publish_views(spark, data_dir)
     return reports.correlation_matrix(view)
 
 
 def era_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, mean approval and mean lagged sentiment per era of office."""
     combined = sentiment.sentiment_approval_combined(spark, data_dir)
     return reports.era_sentiment_summary(combined, tables.terms(spark, data_dir))
 
 
 def sentiment_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored posts and comments per sentiment band."""
     posts, comments = sentiment.write_scored_tables(spark, data_dir)
     return reports.sentiment_category_counts(posts, comments)
 
 
 def day_of_week_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean sentiment and positive share of posts and comments per weekday."""
     posts, comments = sentiment.write_scored_tables(spark, data_dir)
     return reports.day_of_week_sentiment(posts, comments)
 

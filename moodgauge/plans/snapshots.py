@@ -2,33 +2,74 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.config import ensure_checkpoint_dir, output_database
+from moodgauge.config import ensure_checkpoint_dir, output_database, qualified
+from moodgauge.functions import dates as epochs
 from moodgauge.operators import snapshots
 from moodgauge.operators.tables import union_all
 from moodgauge.sources import tables
-from moodgauge.sources.catalog import table_overwrite
 
 CURRENT_POSTS_TABLE = "posts_current"
 CURRENT_COMMENTS_TABLE = "comments_current"
 
 
+PARTITION_COLUMN = "created_month"
+
+
+def created_month(created_utc) -> F.Column:
+    """yyyyMM of the creation time (epoch seconds, UTC): fixed for a record, so a safe partition key."""
+    return F.date_format(epochs.epoch_to_timestamp(created_utc), "yyyyMM").cast("int")
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(conf, "static")
+    spark.conf.set(conf, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(conf, before)
+
+
 def merge_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str, start_empty: bool = False) -> DataFrame:
     """Merge a batch into a current-state table: a row replaces the stored one only if it is later.
 
-    The merged rows are checkpointed before the table is replaced, so the new version never
-    reads the files it overwrites. Applying a batch twice or in another order gives the same
-    table. ``start_empty`` ignores whatever the table held before.
+    The table is partitioned by creation month, which never changes for a record. Only the
+    months present in the batch are read back (a semi-join on the partition column, which
+    dynamic partition pruning turns into a partition filter), merged with the batch,
+    checkpointed so the new rows never read the files they replace, and written over just
+    those months. Most batches hold recent records, so a merge costs the recent months, not
+    the whole table. Applying a batch twice or in another order gives the same table;
+    ``start_empty`` ignores whatever the table held before.
     """
     ensure_checkpoint_dir(spark)
-    name = f"{output_database(spark)}.{table}"
-    rows = incoming
-    if not start_empty and spark.catalog.tableExists(name):
-        rows = spark.table(name).select(*incoming.columns).unionByName(incoming)
-    merged = snapshots.latest_snapshot(rows, key).checkpoint()
-    return table_overwrite(merged, table)
+    name = qualified(spark, table)
+    cols = incoming.columns
+    batch = incoming.withColumn(PARTITION_COLUMN, created_month(F.col("created_utc")))
+    exists = spark.catalog.tableExists(f"{output_database(spark)}.{table}")
+    if exists and not start_empty:
+        touched = batch.select(PARTITION_COLUMN).distinct()
+        stored = spark.table(name).join(touched, PARTITION_COLUMN, "left_semi")
+        merged = snapshots.latest_snapshot(stored.select(*cols).unionByName(incoming), key)
+        merged = merged.withColumn(PARTITION_COLUMN, created_month(F.col("created_utc"))).checkpoint()
+        with dynamic_partition_overwrite(spark):
+            merged.select(*cols, PARTITION_COLUMN).write.mode("overwrite").insertInto(name)
+    else:
+        merged = snapshots.latest_snapshot(incoming, key).withColumn(
+            PARTITION_COLUMN, created_month(F.col("created_utc")))
+        (merged.write.mode("overwrite").format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(name))
+    return current_table(spark, table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """A current-state table without its partition column."""
+    return spark.table(qualified(spark, table)).drop(PARTITION_COLUMN)
 
 
 def merge_batches(spark: SparkSession, raw: DataFrame, table: str, key: str) -> DataFrame:

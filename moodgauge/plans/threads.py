@@ -14,27 +14,33 @@ DEFAULT_TOP_K = 5
 
 
 def comment_tree_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment reachable from its post through reply links, with its level."""
     return threads.comment_tree_flatten(tables.raw_comments(spark, data_dir))
 
 
 def comment_depth_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored depth against the depth recomputed from the reply tree, with a filled depth."""
     raw = tables.raw_comments(spark, data_dir)
     return threads.comment_depth_resolve(raw, threads.comment_tree_flatten(raw))
 
 
 def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: distinct comments, top-level comments, deepest stored depth, distinct authors."""
     return threads.thread_sizes(tables.raw_comments(spark, data_dir))
 
 
 def comment_limit(spark: SparkSession, data_dir: str, n: int = DEFAULT_COMMENT_LIMIT) -> DataFrame:
+    """The first n clean comments of every post, shallowest and earliest first."""
     return limits.comment_limit(comment_normalize(tables.raw_comments(spark, data_dir)), n)
 
 
 def top_comments(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k highest-scoring clean comments with rank, score and a 100-character excerpt."""
     return limits.top_comments(comment_normalize(tables.raw_comments(spark, data_dir)), k)
 
 
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean comments whose post is in no landed post row, summarised per missing post."""
     return threads.orphan_comments(comment_normalize(tables.raw_comments(spark, data_dir)),
                                    tables.raw_posts(spark, data_dir))
 

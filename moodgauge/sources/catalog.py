@@ -11,7 +11,7 @@ def table_overwrite(df: DataFrame, table: str, fmt: str = "parquet") -> DataFram
     """Replace a managed table's rows and schema and return the table as written."""
     spark = df.sparkSession
     name = qualified(spark, table)
-    df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(name)
+    df.write.mode("overwrite").format(fmt).saveAsTable(name)
     return spark.table(name)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from moodgauge import schemas
 from moodgauge.functions.sentiment import Lexicon
-from moodgauge.config import qualified
 from moodgauge.operators import polls, snapshots
 from moodgauge.plans import sentiment
+from moodgauge.plans.snapshots import current_table
 from moodgauge.sources import tables
 from moodgauge.streaming import ingest, jobs
 from moodgauge.streaming.common import write_batch_once, read_batches
@@ -50,7 +50,7 @@ def test_streamed_current_posts_take_the_latest_snapshot_whatever_the_order(spar
     for wave in (later, earlier):
         land(wave, landing)
         jobs.current_posts_stream(spark, landing, "posts_current_test", ck)
-    got = spark.table(qualified(spark, "posts_current_test"))
+    got = current_table(spark, "posts_current_test")
     assert normalised(got.collect()) == normalised(snapshots.latest_snapshot(raw, "post_id").collect())
 
 
