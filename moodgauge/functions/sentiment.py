@@ -48,12 +48,13 @@ class Lexicon:
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_words: int = MAX_PLAN_LEXICON_WORDS) -> "Lexicon":
         """Load a lexicon table (word, polarity, intensity, is_negator) after checking its size."""
-        useful = scoring_words(lexicon)
-        n = useful.count()
-        if n > max_words:
-            raise ValueError(
-                f"lexicon has {n} scoring words, more than the {max_words} that are shipped with the plan")
-        rows = useful.collect()
+        rows = scoring_words(lexicon).limit(max_words + 1).collect()
+        if len(rows) > max_words:
+            raise ValueError(f"lexicon has more than the {max_words} scoring words that are shipped with the plan")
+        return cls.from_rows(rows)
+
+    @classmethod
+    def from_rows(cls, rows) -> "Lexicon":
         return cls(
             polarity={r.word: float(r.polarity) for r in rows if r.polarity is not None},
             intensity={r.word: float(r.intensity) for r in rows if r.intensity is not None},
@@ -74,11 +75,15 @@ def scoring_words(lexicon: DataFrame) -> DataFrame:
 
 
 def load_scorer(lexicon: DataFrame, max_words: int = MAX_PLAN_LEXICON_WORDS) -> "Lexicon | DataFrame":
-    """The lexicon to ship with the plan when it is small enough, else the table itself for join scoring."""
+    """The lexicon to ship with the plan when it is small enough, else the table itself for join scoring.
+
+    At most ``max_words + 1`` rows ever reach the driver.
+    """
     useful = scoring_words(lexicon)
-    if useful.limit(max_words + 1).count() > max_words:
+    rows = useful.limit(max_words + 1).collect()
+    if len(rows) > max_words:
         return useful
-    return Lexicon.from_table(lexicon, max_words)
+    return Lexicon.from_rows(rows)
 
 
 def add_score(df: DataFrame, text_col: str, scorer: "Lexicon | DataFrame", out: str = "polarity") -> DataFrame:

@@ -6,7 +6,6 @@ from collections import Counter
 
 import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moodgauge import schemas

@@ -4,7 +4,6 @@ import contextlib
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
 
 from moodgauge.operators import limits
 from moodgauge.operators.normalize import comment_normalize

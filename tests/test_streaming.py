@@ -3,10 +3,9 @@
 import os
 from collections import Counter
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from moodgauge import schemas
 from moodgauge.functions.sentiment import Lexicon
 from moodgauge.operators import polls, snapshots
 from moodgauge.plans import sentiment
@@ -27,7 +26,7 @@ def land(df, folder, parts=2):
 
 
 def waves(df, col):
-    ordered = F.percent_rank().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(col))
+    ordered = F.percent_rank().over(Window.orderBy(col))
     ranked = df.withColumn("__r", ordered)
     return ranked.filter("__r <= 0.5").drop("__r"), ranked.filter("__r > 0.5").drop("__r")
 
