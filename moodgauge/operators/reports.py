@@ -184,3 +184,44 @@ def day_of_week_sentiment(scored_posts: DataFrame, scored_comments: DataFrame) -
         F.avg(F.col("sentiment").cast("double")).alias("avg_sentiment"),
         F.avg(positive).alias("pct_positive"),
     )
+
+
+def _pearson(x: str, y: str):
+    """Pearson correlation over rows where both are present; NULL below two rows or with no spread."""
+    sxx, syy, sxy = F.regr_sxx(F.col(y), F.col(x)), F.regr_syy(F.col(y), F.col(x)), F.regr_sxy(F.col(y), F.col(x))
+    return F.when((F.regr_count(F.col(y), F.col(x)) >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+
+def sentiment_lag_profile(approval: DataFrame, weekly_by_monday: DataFrame, max_lag: int = 8) -> DataFrame:
+    """How strongly each approval reading follows the sentiment of 0 to ``max_lag`` weeks before.
+
+    ``weekly_by_monday`` has one row per Monday-started week of text (its own week); each week
+    is repeated once per lag with the Monday it is compared at, and joined to the poll-days
+    of that week, so every lag is one group of a single aggregation.
+    """
+    lagged = weekly_by_monday.select(
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"),
+        "week_start_date", "sentiment_index", "weighted_sentiment",
+    ).withColumn("reading_week", F.date_add(F.col("week_start_date"), F.col("lag") * 7))
+    readings = approval.select(F.trunc(F.col("date"), "week").alias("reading_week"), "approving")
+    joined = readings.join(lagged, "reading_week", "inner")
+    return joined.groupBy("lag").agg(
+        F.regr_count(F.col("sentiment_index"), F.col("approving")).alias("readings"),
+        _pearson("approving", "sentiment_index").alias("corr_sentiment_index"),
+        _pearson("approving", "weighted_sentiment").alias("corr_weighted_sentiment"),
+    )
+
+
+def community_approval_correlation(community_weekly: DataFrame, approval: DataFrame) -> DataFrame:
+    """Per community: how its engagement-weighted sentiment tracks the next week's mean approval.
+
+    ``community_weekly`` is keyed by the Monday of the week the text predicts; approval is
+    averaged per Monday-started week over its poll-days (one row per calendar week).
+    """
+    weekly_approval = approval.groupBy(F.trunc(F.col("date"), "week").alias("week")).agg(
+        F.avg("approving").alias("approving"))
+    joined = community_weekly.join(weekly_approval, "week", "inner")
+    return joined.groupBy("subreddit").agg(
+        F.regr_count(F.col("sentiment"), F.col("approving")).alias("weeks"),
+        _pearson("approving", "sentiment").alias("correlation"),
+    )

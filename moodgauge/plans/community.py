@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgauge.operators import community
+from moodgauge.operators import community, reports
 from moodgauge.operators.normalize import comment_normalize, post_normalize
 from moodgauge.plans import sql_parts as sql
+from moodgauge.plans.approval import approval_rows
 from moodgauge.plans.sentiment import load_lexicon
 from moodgauge.sources import tables
 
@@ -45,6 +46,12 @@ def community_score_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
     return community.community_score_quantiles_approx(post_normalize(tables.raw_posts(spark, data_dir)))
 
 
+def community_approval_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community, the correlation of its weekly engagement-weighted sentiment with next week's approval."""
+    return reports.community_approval_correlation(community_weekly_sentiment(spark, data_dir),
+                                                  approval_rows(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
 _JOINED = """joined AS (SELECT c.*, p.subreddit FROM comments_n c LEFT JOIN (SELECT post_id, subreddit FROM raw_posts) p
   ON p.post_id = c.post_id)"""
@@ -68,3 +75,13 @@ COMMUNITY_ACTIVITY_WEEKLY_SQL = sql.with_ctes(sql.POSTS, sql.COMMENTS, _JOINED,
   WHERE subreddit IS NOT NULL)""", """SELECT subreddit, week, count(DISTINCT CASE WHEN kind = 'post' THEN id END) AS posts,
   count(DISTINCT CASE WHEN kind = 'comment' THEN id END) AS comments
 FROM ids WHERE id IS NOT NULL GROUP BY subreddit, week""")
+COMMUNITY_APPROVAL_CORRELATION_SQL = sql.with_ctes(*_ENGAGEMENT, *sql.APPROVAL_PARTS, """cw AS (
+  SELECT CAST(date_trunc('week', created_utc) AS DATE) + 7 AS week, subreddit, avg(polarity * score_z) AS sentiment
+  FROM engagement WHERE subreddit IS NOT NULL GROUP BY ALL)""", """wa AS (
+  SELECT CAST(date_trunc('week', date) AS DATE) AS week, avg(approving) AS approving FROM approval GROUP BY 1)""",
+    """SELECT subreddit, regr_count(sentiment, approving) AS weeks,
+  CASE WHEN regr_count(sentiment, approving) >= 2 AND regr_sxx(sentiment, approving) > 0
+        AND regr_syy(sentiment, approving) > 0
+       THEN regr_sxy(sentiment, approving) / sqrt(regr_sxx(sentiment, approving) * regr_syy(sentiment, approving))
+  END AS correlation
+FROM cw JOIN wa USING (week) GROUP BY subreddit""")

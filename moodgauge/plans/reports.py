@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodgauge.operators import reports
+from moodgauge.functions import dates
+
+from moodgauge.operators import reports, weekly
 from moodgauge.plans import sentiment
+from moodgauge.plans.approval import approval_rows
 from moodgauge.plans import sql_parts as sql
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_overwrite, view_publish
@@ -77,6 +81,16 @@ def day_of_week_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.day_of_week_sentiment(posts, comments)
 
 
+def sentiment_lag_profile(spark: SparkSession, data_dir: str, max_lag: int = 8) -> DataFrame:
+    """Correlation of daily approval with the weekly sentiment 0 to 8 weeks before it."""
+    lexicon = sentiment.load_lexicon(spark, data_dir)
+    keys = {"week_start_date": dates.week_monday(F.col("created_utc"))}
+    tagged = weekly.tagged_text(sentiment.scored_post_rows(spark, data_dir, lexicon),
+                                sentiment.scored_comment_rows(spark, data_dir, lexicon), keys)
+    by_week = weekly.weekly_measures(weekly.weekly_sums(tagged, ["week_start_date"]), ["week_start_date"])
+    return reports.sentiment_lag_profile(approval_rows(spark, data_dir), by_week, max_lag)
+
+
 # Reference SQL (DuckDB over the landed tables) stating what the jobs above return.
 _VIEW = ("week_start_date, approving, avg_post_sentiment, avg_comment_sentiment, sentiment_index, weighted_sentiment, "
          "pct_positive_posts, pct_negative_posts, pct_positive_comments, pct_negative_comments, approval_diff")
@@ -125,3 +139,19 @@ DAY_OF_WEEK_SENTIMENT_SQL = sql.with_ctes(*sql.SCORED_POSTS_PARTS, *sql.SCORED_C
   day_of_week, count(*) AS rows, avg(CAST(sentiment AS DOUBLE)) AS avg_sentiment,
   avg(CASE WHEN sentiment_category = 'positive' THEN 1.0 ELSE 0.0 END) AS pct_positive
 FROM stacked GROUP BY ALL""")
+
+_PEARSON = """CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0
+  THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"""
+_OWN_MONDAY = "CAST(date_trunc('week', created_utc) AS DATE) AS week_start_date"
+SENTIMENT_LAG_PROFILE_SQL = sql.with_ctes(
+    *sql.APPROVAL_PARTS, *sql.SCORED_POSTS_PARTS, *sql.SCORED_COMMENTS_PARTS,
+    sql.side_weekly("wk_p", "p_scored", "post", "posts", _OWN_MONDAY),
+    sql.side_weekly("wk_c", "c_scored", "comment", "comments", _OWN_MONDAY),
+    sql.combine_sides("by_week", ["week_start_date"]),
+    """lagged AS (SELECT l.lag, w.week_start_date + 7 * l.lag AS reading_week, w.sentiment_index, w.weighted_sentiment
+  FROM by_week w, (SELECT CAST(unnest(range(0, 9)) AS INTEGER) AS lag) l)""",
+    f"""SELECT CAST(l.lag AS INTEGER) AS lag, regr_count(l.sentiment_index, a.approving) AS readings,
+  {_PEARSON.format(x="a.approving", y="l.sentiment_index")} AS corr_sentiment_index,
+  {_PEARSON.format(x="a.approving", y="l.weighted_sentiment")} AS corr_weighted_sentiment
+FROM approval a JOIN lagged l ON l.reading_week = CAST(date_trunc('week', a.date) AS DATE)
+GROUP BY l.lag""")

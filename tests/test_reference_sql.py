@@ -53,6 +53,9 @@ CASES = {
                                      community.COMMENT_ENGAGEMENT_SENTIMENT_SQL),
     "community_weekly_sentiment": (community.community_weekly_sentiment, community.COMMUNITY_WEEKLY_SENTIMENT_SQL),
     "community_activity_weekly": (community.community_activity_weekly, community.COMMUNITY_ACTIVITY_WEEKLY_SQL),
+    "community_approval_correlation": (community.community_approval_correlation,
+                                       community.COMMUNITY_APPROVAL_CORRELATION_SQL),
+    "sentiment_lag_profile": (reports.sentiment_lag_profile, reports.SENTIMENT_LAG_PROFILE_SQL),
     "post_search": (collection.post_search, collection.POST_SEARCH_SQL),
     "date_range_filter": (collection.date_range_filter, collection.DATE_RANGE_FILTER_SQL),
     "recency_filter": (collection.recency_filter, collection.RECENCY_FILTER_SQL),
