@@ -28,12 +28,24 @@ SERIES = [
 ]
 
 
+def view_rows(combined: DataFrame) -> DataFrame:
+    """The eleven reporting columns of the combined table, in no particular order."""
+    return combined.select(*VIEW_COLUMNS)
+
+
+def comparison_rows(combined: DataFrame) -> DataFrame:
+    """The five method-comparison columns of the combined table, in no particular order."""
+    return combined.select(*COMPARISON_COLUMNS)
+
+
 def sentiment_approval_view(combined: DataFrame) -> DataFrame:
-    return combined.select(*VIEW_COLUMNS).orderBy("week_start_date")
+    """The reporting columns ordered by week start, as published for readers."""
+    return view_rows(combined).orderBy("week_start_date")
 
 
 def method_comparison_view(combined: DataFrame) -> DataFrame:
-    return combined.select(*COMPARISON_COLUMNS).orderBy("week_start_date")
+    """The method-comparison columns ordered by week start, as published for readers."""
+    return comparison_rows(combined).orderBy("week_start_date")
 
 
 def _dashboard_columns(df: DataFrame) -> DataFrame:

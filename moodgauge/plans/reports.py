@@ -33,10 +33,15 @@ def method_comparison_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Publish both ordered views; return their rows unordered for further work.
+
+    Order is for readers of the views; the jobs built on them aggregate or join, so they
+    take the rows without the global sort (a range-partitioning shuffle at scale).
+    """
     combined = sentiment.sentiment_approval_combined(spark, data_dir)
-    view = view_publish(reports.sentiment_approval_view(combined), SENTIMENT_VIEW)
-    comparison = view_publish(reports.method_comparison_view(combined), COMPARISON_VIEW)
-    return view, comparison
+    view_publish(reports.sentiment_approval_view(combined), SENTIMENT_VIEW)
+    view_publish(reports.method_comparison_view(combined), COMPARISON_VIEW)
+    return reports.view_rows(combined), reports.comparison_rows(combined)
 
 
 def dashboard_table(spark: SparkSession, data_dir: str, fan_out: bool = True) -> DataFrame:
