@@ -17,12 +17,14 @@ CURRENT_POSTS_TABLE = "posts_current"
 CURRENT_COMMENTS_TABLE = "comments_current"
 
 
-PARTITION_COLUMN = "created_month"
+# Current-state tables are partitioned by creation year: a batch mostly holds recent
+# records, so a merge rewrites the current year (and the years of any late snapshots).
+PARTITION_COLUMN = "created_year"
 
 
-def created_month(created_utc) -> F.Column:
-    """yyyyMM of the creation time (epoch seconds, UTC): fixed for a record, so a safe partition key."""
-    return F.date_format(epochs.epoch_to_timestamp(created_utc), "yyyyMM").cast("int")
+def created_year(created_utc) -> F.Column:
+    """Calendar year of the creation time (epoch seconds, UTC): fixed for a record, so a safe partition key."""
+    return F.year(epochs.epoch_to_timestamp(created_utc))
 
 
 @contextmanager
@@ -40,33 +42,42 @@ def dynamic_partition_overwrite(spark: SparkSession):
 def merge_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str, start_empty: bool = False) -> DataFrame:
     """Merge a batch into a current-state table: a row replaces the stored one only if it is later.
 
-    The table is partitioned by creation month, which never changes for a record. Only the
-    months present in the batch are read back (a semi-join on the partition column, which
+    The table is partitioned by creation year, which never changes for a record. Only the
+    years present in the batch are read back (a semi-join on the partition column, which
     dynamic partition pruning turns into a partition filter), merged with the batch,
     checkpointed so the new rows never read the files they replace, and written over just
-    those months. Most batches hold recent records, so a merge costs the recent months, not
+    those years. Most batches hold recent records, so a merge costs the recent years, not
     the whole table. Applying a batch twice or in another order gives the same table;
     ``start_empty`` ignores whatever the table held before.
     """
     ensure_checkpoint_dir(spark)
     name = qualified(spark, table)
     cols = incoming.columns
-    batch = incoming.withColumn(PARTITION_COLUMN, created_month(F.col("created_utc")))
+    batch = incoming.withColumn(PARTITION_COLUMN, created_year(F.col("created_utc")))
     exists = spark.catalog.tableExists(f"{output_database(spark)}.{table}")
     if exists and not start_empty:
         touched = batch.select(PARTITION_COLUMN).distinct()
         stored = spark.table(name).join(touched, PARTITION_COLUMN, "left_semi")
         merged = snapshots.latest_snapshot(stored.select(*cols).unionByName(incoming), key)
-        merged = merged.withColumn(PARTITION_COLUMN, created_month(F.col("created_utc"))).checkpoint()
+        merged = merged.withColumn(PARTITION_COLUMN, created_year(F.col("created_utc"))).checkpoint()
         with dynamic_partition_overwrite(spark):
-            merged.select(*cols, PARTITION_COLUMN).write.mode("overwrite").insertInto(name)
+            clustered(merged.select(*cols, PARTITION_COLUMN)).write.mode("overwrite").insertInto(name)
     else:
         merged = snapshots.latest_snapshot(incoming, key).withColumn(
-            PARTITION_COLUMN, created_month(F.col("created_utc")))
-        (merged.write.mode("overwrite").format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(name))
+            PARTITION_COLUMN, created_year(F.col("created_utc")))
+        clustered(merged).write.mode("overwrite").format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(name)
     return current_table(spark, table)
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Gather each year's rows before writing, so a year is a few files, not one per task.
+
+    A rebalance keeps rows of a year together while adaptive execution splits a year too
+    large for one task and merges small ones.
+    """
+    return df.hint("rebalance", PARTITION_COLUMN)
+
+
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """A current-state table without its partition column."""
     return spark.table(qualified(spark, table)).drop(PARTITION_COLUMN)

@@ -1,17 +1,17 @@
-"""Current-state tables merge in place, month by month, and never lose untouched months."""
+"""Current-state tables merge in place, year by year, and never lose untouched years."""
 
 import datetime as dt
 
 from moodgauge.plans.snapshots import current_table, merge_latest
 
-JAN, FEB = 1704067200, 1706745600  # 2024-01-01 and 2024-02-01, epoch seconds
+JAN, FEB = 1704067200, 1675209600  # 2024-01-01 and 2023-02-01, epoch seconds
 
 
 def rows(spark, data):
     return spark.createDataFrame(data, "post_id string, created_utc long, collected_at timestamp, score long")
 
 
-def test_merge_touches_only_the_batch_months(spark):
+def test_merge_touches_only_the_batch_years(spark):
     t0, t1 = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
     first = rows(spark, [("a", JAN, t0, 1), ("b", JAN + 5, t0, 2), ("c", FEB, t0, 3)])
     merge_latest(spark, "merge_test", first, "post_id", start_empty=True)
