@@ -47,9 +47,10 @@ def validate_polls(polls: DataFrame) -> DataFrame:
 def term_party(polls: DataFrame, terms: DataFrame) -> DataFrame:
     """Tag each poll with its term's party.
 
-    ``terms`` has one row per term of office, a handful in total, so it is broadcast.
+    ``terms`` has one row per term of office; the planner broadcasts it because its
+    measured size is under the broadcast threshold, and would shuffle-join it otherwise.
     """
-    return polls.join(F.broadcast(terms.select("term", "party")), "term", "left")
+    return polls.join(terms.select("term", "party"), "term", "left")
 
 
 def expand_to_days(polls: DataFrame) -> DataFrame:
