@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.config import qualified
+from moodgauge.config import ensure_checkpoint_dir, output_database, qualified
 from moodgauge.operators.normalize import validate_comments
 from moodgauge.operators.snapshots import row_count
 from moodgauge.operators.tables import union_all
@@ -54,6 +54,57 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(*[row_count(df, name) for df, name in zip(landed, BRONZE_TABLES.values())])
 
 
+RESTART_TABLES = {"raw_posts": "posts_bronze", "raw_comments": "comments_bronze"}
+
+
+def file_run_stamp(source_file) -> F.Column:
+    """The ``yyyyMMdd_HHmmss`` run stamp of a landed file name; such stamps sort in time order."""
+    return F.nullif(F.regexp_extract(source_file, r"_(\d{8}_\d{6})\.csv$", 1), F.lit(""))
+
+
+def load_new_batches(spark: SparkSession, landed: DataFrame, table: str, landed_until: str | None = None,
+                     start_empty: bool = False) -> DataFrame:
+    """Append the rows of every landed file the table does not hold yet; return the table.
+
+    A file is a ``source_file`` batch. ``landed_until`` (a ``yyyyMMdd_HHmmss`` stamp) limits
+    the run to files stamped no later, as if later ones had not arrived yet. The table's own
+    ``source_file`` values are the record of loaded files: a run appends exactly the files it
+    lacks in one committed write, so a run that stops before its commit leaves nothing, and
+    running again neither skips nor repeats a file. ``start_empty`` begins a new table.
+    """
+    name = qualified(spark, table)
+    arrived = landed
+    if landed_until is not None:
+        arrived = landed.filter(file_run_stamp(F.col("source_file")) <= F.lit(landed_until))
+    if start_empty or not spark.catalog.tableExists(f"{output_database(spark)}.{table}"):
+        return table_overwrite(arrived, table)
+    loaded = spark.table(name).select(F.col("source_file").alias("__loaded")).distinct()
+    new_rows = arrived.join(loaded, arrived["source_file"].eqNullSafe(loaded["__loaded"]), "left_anti")
+    table_append(new_rows.checkpoint(), table)
+    return spark.table(name)
+
+
+def raw_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw posts and comments file by file over three runs, stopping and restarting between them.
+
+    The first run sees the files stamped up to the middle run time, the second all files, the
+    third (a restart with nothing new) none; returns each table's loaded files and rows.
+    """
+    ensure_checkpoint_dir(spark)
+    out = []
+    for raw_name, table in RESTART_TABLES.items():
+        raw = tables.read_table(spark, data_dir, raw_name)
+        seconds = F.unix_timestamp(file_run_stamp(F.col("source_file")), "yyyyMMdd_HHmmss")
+        middle = raw.select(F.from_unixtime(F.percentile_approx(seconds, 0.5), "yyyyMMdd_HHmmss").alias("m")).first()["m"]
+        load_new_batches(spark, raw, table, landed_until=middle, start_empty=True)
+        load_new_batches(spark, raw, table)
+        loaded = load_new_batches(spark, raw, table)
+        out.append(loaded.agg(F.countDistinct("source_file").alias("files_loaded"),
+                              F.count(F.lit(1)).alias("row_count"))
+                   .select(F.lit(table).alias("table_name"), "files_loaded", "row_count"))
+    return union_all(*out)
+
+
 def raw_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed comment; quarantined records, with all raw columns and reason, are written."""
     checked = validate_comments(tables.raw_comments(spark, data_dir))

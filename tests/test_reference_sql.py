@@ -64,6 +64,7 @@ CASES = {
     "comments_for_posts": (collection.comments_for_posts, collection.COMMENTS_FOR_POSTS_SQL),
     "comment_collection": (collection.comment_collection, collection.COMMENT_COLLECTION_SQL),
     "raw_ingest": (ingest.raw_ingest, ingest.RAW_INGEST_SQL),
+    "raw_ingest_restart": (ingest.raw_ingest_restart, ingest.RAW_INGEST_RESTART_SQL),
     "raw_validation_quarantine": (ingest.raw_validation_quarantine, ingest.RAW_VALIDATION_QUARANTINE_SQL),
     "csv_round_trip": (text_io.csv_round_trip, text_io.CSV_ROUND_TRIP_SQL),
 }

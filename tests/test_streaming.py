@@ -98,3 +98,14 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, scratch_dir):
     write_batch_once(df, path, 1)
     write_batch_once(df, path, 1)
     assert read_batches(spark, path, df.schema).count() == 4
+
+
+def test_file_batches_load_once_over_restarts(spark):
+    from moodgauge.plans import ingest as plan_ingest
+    raw = tables.raw_comments(spark, D)
+    table = "comments_bronze_restart_test"
+    first = plan_ingest.load_new_batches(spark, raw, table, landed_until="20150101_000000", start_empty=True)
+    assert 0 < first.count() < raw.count()
+    plan_ingest.load_new_batches(spark, raw, table)
+    again = plan_ingest.load_new_batches(spark, raw, table)
+    assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in raw.collect())
