@@ -75,4 +75,5 @@ def output_database(spark: SparkSession) -> str:
 
 
 def qualified(spark: SparkSession, table: str) -> str:
+    """``database.table`` for a table of the output database, quoted."""
     return f"`{output_database(spark)}`.`{table}`"

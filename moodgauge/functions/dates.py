@@ -57,6 +57,7 @@ def day_of_week(ts: Column) -> Column:
 
 
 def calendar_year(ts: Column) -> Column:
+    """Calendar year of a date or timestamp."""
     return F.year(ts)
 
 

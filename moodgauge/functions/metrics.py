@@ -14,12 +14,15 @@ def weighted_sentiment(post_sent: Column, post_score: Column,
 
 
 def sentiment_index(post_sent: Column, comment_sent: Column) -> Column:
+    """Mean of the post and comment sentiment."""
     return (post_sent + comment_sent) / 2
 
 
 def approval_diff(index: Column, approving: Column) -> Column:
+    """Sentiment index minus approval as a fraction."""
     return index - approving / 100
 
 
 def percent_scale(x: Column) -> Column:
+    """A fraction as a percentage."""
     return x * 100

@@ -10,6 +10,7 @@ DEFAULT_ORIGIN = "https://www.forum.example.org"
 
 
 def absolute_permalink(path: Column, origin: str = DEFAULT_ORIGIN) -> Column:
+    """A site-relative path prefixed with the site's origin."""
     return F.concat(F.lit(origin), path)
 
 

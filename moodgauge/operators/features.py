@@ -32,6 +32,7 @@ def community_pivot(weekly: DataFrame, communities: list[str] | None = None) ->
 
 
 def party_code(party) -> F.Column:
+    """Party letter as the model's number: D is 0, R is 1, anything else NULL."""
     out = F.lit(None).cast("int")
     for name, code in PARTY_CODES.items():
         out = F.when(party == name, F.lit(code)).otherwise(out)
@@ -54,10 +55,12 @@ def feature_matrix(community_weekly: DataFrame, approval_weekly: DataFrame, term
 
 
 def feature_columns(features: DataFrame) -> list[str]:
+    """The model's feature columns: every community sentiment column and the party."""
     return [c for c in features.columns if c.startswith(FEATURE_PREFIX)] + ["party"]
 
 
 def era_counts(features: DataFrame) -> DataFrame:
+    """Feature rows per era, largest first."""
     return features.groupBy("era").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "era")
 
 

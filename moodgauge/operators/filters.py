@@ -27,6 +27,7 @@ def ntz_literal(value: dt.date | dt.datetime | str) -> Column:
 
 
 def utc_now() -> dt.datetime:
+    """The current UTC wall time without zone."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -89,4 +90,5 @@ def epoch_bounds_filter(raw: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def era_filter(df: DataFrame, era: str, col: str = "era") -> DataFrame:
+    """Rows of one era."""
     return df.filter(F.col(col) == era)

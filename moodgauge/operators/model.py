@@ -13,6 +13,7 @@ GBT_PARAMS = {"lossType": "squared", "maxIter": 100, "stepSize": 0.1, "maxDepth"
 
 
 def gbt(label: str, seed: int = 10, **overrides) -> GBTRegressor:
+    """Boosted regression trees with the project's settings, overridable."""
     params = {**GBT_PARAMS, **overrides}
     return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction", seed=seed, **params)
 
@@ -49,6 +50,7 @@ def usable_columns(train: DataFrame, cols: list[str]) -> list[str]:
 
 
 def with_missing_flags(df: DataFrame, cols: list[str]) -> DataFrame:
+    """A 0/1 ``missing_<col>`` flag per column."""
     return df.withColumns({f"missing_{c}": F.col(c).isNull().cast("double") for c in cols})
 
 

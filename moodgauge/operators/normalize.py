@@ -72,6 +72,7 @@ def comment_normalize(raw_comments: DataFrame, origin: str = DEFAULT_ORIGIN, kee
 
 def normalize_comment_columns(comments: DataFrame, origin: str = DEFAULT_ORIGIN,
                               keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ten clean comment columns of comment records (no filtering)."""
     return comments.select(
         "post_id", "comment_id",
         F.coalesce(F.col("author"), F.lit(MISSING_AUTHOR)).alias("author"),
@@ -86,8 +87,10 @@ def normalize_comment_columns(comments: DataFrame, origin: str = DEFAULT_ORIGIN,
 
 
 def post_columns(df: DataFrame) -> DataFrame:
+    """The twelve clean post columns, in order."""
     return df.select(*POST_COLUMNS)
 
 
 def comment_columns(df: DataFrame) -> DataFrame:
+    """The ten clean comment columns, in order."""
     return df.select(*COMMENT_COLUMNS)

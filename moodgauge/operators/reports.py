@@ -183,17 +183,20 @@ def era_sentiment_summary(combined: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def stacked_scored(scored_posts: DataFrame, scored_comments: DataFrame) -> DataFrame:
+    """Scored posts and comments as one narrow table tagged with their kind."""
     cols = ["sentiment", "sentiment_category", "day_of_week"]
     return (scored_posts.select(F.lit("post").alias("kind"), *cols)
             .unionByName(scored_comments.select(F.lit("comment").alias("kind"), *cols)))
 
 
 def sentiment_category_counts(scored_posts: DataFrame, scored_comments: DataFrame) -> DataFrame:
+    """Rows per kind and sentiment band."""
     return stacked_scored(scored_posts, scored_comments).groupBy("kind", "sentiment_category").agg(
         F.count(F.lit(1)).alias("rows"))
 
 
 def day_of_week_sentiment(scored_posts: DataFrame, scored_comments: DataFrame) -> DataFrame:
+    """Rows, mean sentiment and positive share per kind and weekday."""
     positive = F.when(F.col("sentiment_category") == "positive", F.lit(1.0)).otherwise(F.lit(0.0))
     return stacked_scored(scored_posts, scored_comments).groupBy("kind", "day_of_week").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -41,5 +41,6 @@ def duplicate_report(df: DataFrame, table_name: str, key: str) -> DataFrame:
 
 
 def row_count(df: DataFrame, table_name: str) -> DataFrame:
+    """One row: the table's name and its number of rows."""
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(table_name).alias("table_name"), "row_count")

@@ -12,6 +12,7 @@ from moodgauge.config import ensure_checkpoint_dir
 
 
 def real_comments(raw_comments: DataFrame) -> DataFrame:
+    """Landed comment records that are not placeholders."""
     return raw_comments.filter(~F.coalesce(F.col("is_placeholder"), F.lit(False)))
 
 

@@ -54,6 +54,7 @@ def score_posts(posts: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
 
 
 def score_comments(comments: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
+    """Scores comment bodies."""
     return score_text(comments, "body", lexicon, spread_key="comment_id")
 
 

@@ -38,11 +38,13 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon | DataFrame:
 
 
 def scored_post_rows(spark: SparkSession, data_dir: str, lexicon: Lexicon | DataFrame | None = None) -> DataFrame:
+    """Clean posts with their title scored, as a lazy plan."""
     lexicon = load_lexicon(spark, data_dir) if lexicon is None else lexicon
     return weekly.score_posts(post_normalize(tables.raw_posts(spark, data_dir)), lexicon)
 
 
 def scored_comment_rows(spark: SparkSession, data_dir: str, lexicon: Lexicon | DataFrame | None = None) -> DataFrame:
+    """Clean comments with their body scored, as a lazy plan."""
     lexicon = load_lexicon(spark, data_dir) if lexicon is None else lexicon
     return weekly.score_comments(comment_normalize(tables.raw_comments(spark, data_dir)), lexicon)
 
@@ -58,6 +60,7 @@ def scored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write both scored tables with one lexicon load and return them as written."""
     lexicon = load_lexicon(spark, data_dir)
     posts = table_overwrite(scored_post_rows(spark, data_dir, lexicon), SCORED_POSTS_TABLE)
     comments = table_overwrite(scored_comment_rows(spark, data_dir, lexicon), SCORED_COMMENTS_TABLE)

@@ -50,6 +50,7 @@ def parse_date(x: str) -> str:
 
 
 def polls_parsed(source: str = "polls") -> str:
+    """CTE ``polls_p``: poll rows with the repaired, parsed start and end dates."""
     start = "trim(CASE WHEN start_date = '12/1/2/021' THEN '12/1/2021' ELSE start_date END)"
     return f"""polls_p AS (
   SELECT term, start_date, end_date, approving, disapproving, unsure,
@@ -104,6 +105,7 @@ WEEKLY_METRICS = ("avg_post_sentiment, avg_post_score, pct_positive_posts, pct_n
 
 
 def side_weekly(prefix: str, source: str, kind: str, plural: str, key: str) -> str:
+    """CTE of one side's four weekly measures per key."""
     return f"""{prefix} AS (
   SELECT {key},
          avg(CAST(sentiment AS DOUBLE)) AS avg_{kind}_sentiment, avg(score) AS avg_{kind}_score,
@@ -113,6 +115,7 @@ def side_weekly(prefix: str, source: str, kind: str, plural: str, key: str) -> s
 
 
 def combine_sides(name: str, keys: list[str]) -> str:
+    """CTE joining both sides' weekly measures, zero-filled, with the combined measures."""
     key_cols = ", ".join(f"coalesce(p.{k}, c.{k}) AS {k}" for k in keys)
     on = " AND ".join(f"p.{k} = c.{k}" for k in keys)
     z = lambda c: f"coalesce({c}, 0.0)"

@@ -60,6 +60,7 @@ def csv_write(df: DataFrame, folder: str, files: int | None = None, bom: bool =
 
 
 def run_stamp(run_ts: dt.datetime) -> str:
+    """``yyyyMMdd_HHmmss`` of a run time, as used in export folder names."""
     return run_ts.strftime("%Y%m%d_%H%M%S")
 
 

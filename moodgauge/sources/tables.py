@@ -29,24 +29,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed posts."""
     return read_table(spark, data_dir, "raw_posts")
 
 
 def raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed comments."""
     return read_table(spark, data_dir, "raw_comments")
 
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped poll rows."""
     return read_table(spark, data_dir, "polls")
 
 
 def poll_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched poll result pages."""
     return read_table(spark, data_dir, "poll_pages")
 
 
 def terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of office."""
     return read_table(spark, data_dir, "terms")
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring words."""
     return read_table(spark, data_dir, "lexicon")

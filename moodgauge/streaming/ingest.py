@@ -23,6 +23,7 @@ def load_new_files(spark: SparkSession, landing_dir: str, schema: StructType, ta
 
 
 def loaded_table(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The rows loaded so far by :func:`load_new_files`."""
     return read_batches(spark, table_dir, schema)
 
 

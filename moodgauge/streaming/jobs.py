@@ -75,6 +75,7 @@ def comment_scoring_stream(spark: SparkSession, comments_dir: str, lexicon: Lexi
 
 
 def scored_comments_table(spark: SparkSession, scored_dir: str) -> DataFrame:
+    """The rows written by :func:`comment_scoring_stream` so far."""
     schema = StructType(schemas.COMMENTS.fields + [
         StructField("sentiment", FloatType()), StructField("sentiment_category", StringType()),
         StructField("day_of_week", StringType())])
