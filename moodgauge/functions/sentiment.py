@@ -34,7 +34,9 @@ NEGATION_FACTOR = -0.5
 # Scores at or beyond +/- this band are positive / negative, the rest neutral.
 CATEGORY_BAND = 0.05
 # Largest lexicon shipped inside the plan; a larger one is scored by joining its table.
-MAX_PLAN_LEXICON_WORDS = 200_000
+# Membership is a hashed IN list, but Spark looks a word up in a map literal by scanning
+# its keys, so every hit costs a scan of the lexicon: fine for thousands of words, not more.
+MAX_PLAN_LEXICON_WORDS = 20_000
 
 
 @dataclass(frozen=True)
