@@ -140,3 +140,21 @@ def test_join_scoring_of_a_large_lexicon_equals_plan_scoring(spark):
     by_join = Counter((r.comment_id, round(r.polarity, 12)) for r in
                       score_by_join(comments, "body", lexicon_table).collect())
     assert by_join == by_plan
+
+
+def test_spreading_only_happens_when_the_input_has_fewer_partitions_than_cores(spark):
+    from moodgauge.operators.weekly import spread_for_cpu
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_for_cpu(narrow, "id").rdd.getNumPartitions() == cores
+    assert spread_for_cpu(wide, "id") is wide
+
+
+def test_small_lexicons_travel_with_the_plan_and_large_ones_are_joined(spark):
+    from moodgauge.functions.sentiment import load_scorer
+    table = spark.createDataFrame([(f"w{i}", 0.5, None, False) for i in range(30)] + [("x", None, None, None)],
+                                  "word string, polarity double, intensity double, is_negator boolean")
+    small = load_scorer(table, max_words=30)
+    assert isinstance(small, Lexicon) and len(small.polarity) == 30
+    assert not isinstance(load_scorer(table, max_words=29), Lexicon)
