@@ -60,6 +60,10 @@ def approval_model_holdout(spark: SparkSession, data_dir: str, model_dir: str |
     cols = feats.feature_columns(features)
     split = feats.stratified_split(features, test_fraction, seed).checkpoint()
     n_train = split.filter(~F.col("is_test")).count()
+    if n_train == 0 or not model.usable_columns(split.filter(~F.col("is_test")), cols):
+        empty = split.filter(F.lit(False)).select(F.col("approving"), F.lit(None).cast("double").alias("prediction"))
+        return model.regression_metrics(empty, n_train).withColumn(
+            "n_test", F.lit(split.filter(F.col("is_test")).count()).cast("long"))
     fitted, _, test_predictions = model.fit_holdout(split, cols, **gbt)
     fitted.write().overwrite().save(model_dir or new_scratch_dir(spark, "approval-model-holdout"))
     kept = table_overwrite(test_predictions.select("week", "party", "era", "approving", "prediction"),

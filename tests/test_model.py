@@ -48,3 +48,19 @@ def test_empty_test_split_gives_null_metrics(spark):
     empty = planted(spark).limit(0).withColumn("prediction", F.lit(1.0))
     m = model.regression_metrics(empty, 10).first()
     assert m.n_test == 0 and m.mse is None and m.r2 is None
+
+
+def test_holdout_without_labelled_rows_reports_null_metrics(spark, scratch_dir):
+    import os
+
+    from moodgauge.plans import model as model_jobs
+    # Made-up landed tables with comments but no polls, so no feature row has a label.
+    d = os.path.join(scratch_dir, "tables")
+    from tests.conftest import data_dir
+    for name in ("raw_posts", "raw_comments", "poll_pages", "terms", "lexicon"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).write.parquet(
+            os.path.join(d, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "polls.parquet")).limit(0).write.parquet(
+        os.path.join(d, "polls.parquet"))
+    m = model_jobs.approval_model_holdout(spark, d).first()
+    assert m.n_train == 0 and m.n_test == 0 and m.mse is None and m.r2 is None
