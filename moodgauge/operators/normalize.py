@@ -59,14 +59,18 @@ def validate_comments(raw_comments: DataFrame) -> DataFrame:
     })
 
 
+def not_placeholder() -> Column:
+    """Real comments: ``is_placeholder`` false or unknown, written so the Parquet reader can filter it."""
+    return F.col("is_placeholder").isNull() | ~F.col("is_placeholder")
+
+
 def comment_normalize(raw_comments: DataFrame, origin: str = DEFAULT_ORIGIN, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ten clean comment columns for real comments with a time and a score.
 
     Placeholders and records without time or score are skipped; repeats and snapshots kept.
     """
     kept = raw_comments.filter(
-        ~F.coalesce(F.col("is_placeholder"), F.lit(False))
-        & F.col("created_utc").isNotNull() & F.col("score").isNotNull())
+        not_placeholder() & F.col("created_utc").isNotNull() & F.col("score").isNotNull())
     return normalize_comment_columns(kept, origin, keep)
 
 

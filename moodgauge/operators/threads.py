@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.config import ensure_checkpoint_dir
+from moodgauge.operators.normalize import not_placeholder
 
 
 def real_comments(raw_comments: DataFrame) -> DataFrame:
     """Landed comment records that are not placeholders."""
-    return raw_comments.filter(~F.coalesce(F.col("is_placeholder"), F.lit(False)))
+    return raw_comments.filter(not_placeholder())
 
 
 def reply_links(raw_comments: DataFrame) -> DataFrame:
