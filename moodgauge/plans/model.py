@@ -9,6 +9,7 @@ from moodgauge.config import ensure_checkpoint_dir, new_scratch_dir
 from moodgauge.operators import features as feats
 from moodgauge.operators import model
 from moodgauge.operators.polls import approval_weekly_by_party
+from moodgauge.plans import sql_parts as sql
 from moodgauge.plans.approval import approval_rows
 from moodgauge.plans.community import community_weekly_sentiment
 from moodgauge.sources import tables
@@ -69,3 +70,16 @@ def approval_model_holdout(spark: SparkSession, data_dir: str, model_dir: str |
     kept = table_overwrite(test_predictions.select("week", "party", "era", "approving", "prediction"),
                            HOLDOUT_PREDICTIONS_TABLE)
     return model.regression_metrics(kept, n_train)
+
+
+# Reference SQL (DuckDB over the landed tables): feature rows per era. A feature row is a
+# following-week Monday with comment sentiment of some community, joined to each (week, party)
+# group of approval readings of that week, or kept alone when there is none.
+ERA_COUNTS_SQL = sql.with_ctes(sql.COMMENTS, *sql.APPROVAL_PARTS, """feature_weeks AS (
+  SELECT DISTINCT CAST(date_trunc('week', c.created_utc) AS DATE) + 7 AS week
+  FROM comments_n c JOIN raw_posts p ON p.post_id = c.post_id WHERE p.subreddit IS NOT NULL)""", """labels AS (
+  SELECT DISTINCT CAST(date_trunc('week', date) AS DATE) AS week, party FROM approval)""", """feature_rows AS (
+  SELECT w.week, l.party FROM feature_weeks w LEFT JOIN labels l ON l.week = w.week)""",
+    """SELECT t.era, count(*) AS rows
+FROM feature_rows r LEFT JOIN terms t ON r.week >= t.took_office AND (t.left_office IS NULL OR r.week < t.left_office)
+GROUP BY t.era""")

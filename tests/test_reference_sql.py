@@ -2,8 +2,8 @@
 
 import pytest
 
-from moodgauge.plans import (approval, collection, community, ingest, reports, sentiment, snapshots, text_io,
-                             threads)
+from moodgauge.plans import (approval, collection, community, ingest, model, reports, sentiment, snapshots,
+                             text_io, threads)
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -67,6 +67,7 @@ CASES = {
     "raw_ingest_restart": (ingest.raw_ingest_restart, ingest.RAW_INGEST_RESTART_SQL),
     "raw_validation_quarantine": (ingest.raw_validation_quarantine, ingest.RAW_VALIDATION_QUARANTINE_SQL),
     "csv_round_trip": (text_io.csv_round_trip, text_io.CSV_ROUND_TRIP_SQL),
+    "era_counts": (model.era_counts, model.ERA_COUNTS_SQL),
 }
 
 
