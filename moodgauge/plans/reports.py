@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodgauge.config import qualified
 from moodgauge.functions import dates
 
 from moodgauge.operators import reports, weekly
@@ -17,19 +18,36 @@ from moodgauge.sources.catalog import table_overwrite, view_publish
 SENTIMENT_VIEW = "sentiment_approval_view"
 COMPARISON_VIEW = "method_comparison_view"
 CHANGE_VIEW = "approval_change_view"
+CHANGE_TABLE = "approval_changes"
 DASHBOARD_TABLE = "dashboard"
 
 
+def _ordered_select(columns: list[str], table: str) -> str:
+    return f"SELECT {', '.join(columns)} FROM {table} ORDER BY week_start_date"
+
+
+def publish_sentiment_view(spark: SparkSession) -> DataFrame:
+    """The reporting view over the combined table, ordered by week start."""
+    return view_publish(spark, SENTIMENT_VIEW,
+                        _ordered_select(reports.VIEW_COLUMNS, qualified(spark, sentiment.COMBINED_TABLE)))
+
+
+def publish_comparison_view(spark: SparkSession) -> DataFrame:
+    """The method-comparison view over the combined table, ordered by week start."""
+    return view_publish(spark, COMPARISON_VIEW,
+                        _ordered_select(reports.COMPARISON_COLUMNS, qualified(spark, sentiment.COMBINED_TABLE)))
+
+
 def sentiment_approval_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the combined table's eleven reporting columns as a view ordered by week start."""
-    combined = sentiment.sentiment_approval_combined(spark, data_dir)
-    return view_publish(reports.sentiment_approval_view(combined), SENTIMENT_VIEW)
+    sentiment.sentiment_approval_combined(spark, data_dir)
+    return publish_sentiment_view(spark)
 
 
 def method_comparison_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five-column view comparing index and weighted sentiment with approval."""
-    combined = sentiment.sentiment_approval_combined(spark, data_dir)
-    return view_publish(reports.method_comparison_view(combined), COMPARISON_VIEW)
+    sentiment.sentiment_approval_combined(spark, data_dir)
+    return publish_comparison_view(spark)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -39,8 +57,8 @@ def publish_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     take the rows without the global sort (a range-partitioning shuffle at scale).
     """
     combined = sentiment.sentiment_approval_combined(spark, data_dir)
-    view_publish(reports.sentiment_approval_view(combined), SENTIMENT_VIEW)
-    view_publish(reports.method_comparison_view(combined), COMPARISON_VIEW)
+    publish_sentiment_view(spark)
+    publish_comparison_view(spark)
     return reports.view_rows(combined), reports.comparison_rows(combined)
 
 
@@ -57,9 +75,13 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approval_change_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each reading's change from the previous reading in (week start, date) order."""
+    """Publish each reading's change from the previous reading in (week start, date) order.
+
+    The changes are written as a table and the view reads that table.
+    """
     combined = sentiment.sentiment_approval_combined(spark, data_dir)
-    return view_publish(reports.approval_change(combined), CHANGE_VIEW)
+    table_overwrite(reports.approval_change(combined), CHANGE_TABLE)
+    return view_publish(spark, CHANGE_VIEW, f"SELECT * FROM {qualified(spark, CHANGE_TABLE)}")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

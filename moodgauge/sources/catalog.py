@@ -20,10 +20,15 @@ def table_append(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).saveAsTable(qualified(df.sparkSession, table))
 
 
-def view_publish(df: DataFrame, view: str) -> DataFrame:
-    """Create or replace a named temporary view and return it."""
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.table(view)
+def view_publish(spark: SparkSession, view: str, select_sql: str) -> DataFrame:
+    """Create or replace a named view of the output database and return it.
+
+    The view is defined by SQL over table names, so every read resolves the tables as they
+    are then, even after the jobs behind them have rewritten them.
+    """
+    name = qualified(spark, view)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
+    return spark.table(name)
 
 
 def table_scan(spark: SparkSession, table: str) -> DataFrame:
