@@ -37,13 +37,16 @@ def build_session(app_name: str = "moodgauge", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and scratch output."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and scratch output.
+
+    ``spark.checkpoint.dir`` names it. Where that is unset, as on a laptop, a folder under the
+    warehouse is used and registered as the checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root.rstrip("/")
 
 
