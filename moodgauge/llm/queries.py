@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.llm import packing, quality, sharding, token_store, warc
+from moodgauge.llm.near_duplicates import near_duplicate_classes
 from moodgauge.sources.scratch import scratch_dir
 
 
@@ -63,3 +64,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_documents(docs, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "placement.shard", "placement.slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies."""
+    return near_duplicate_classes(table(spark, data_dir, "documents"))

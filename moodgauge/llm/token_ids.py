@@ -8,6 +8,7 @@ result equals encoding the whole text, at a fraction of the time, since most pie
 
 from __future__ import annotations
 
+import json
 import zlib
 from itertools import repeat
 
@@ -26,6 +27,7 @@ _LETTER = ((_BYTES >= 65) & (_BYTES <= 90)) | ((_BYTES >= 97) & (_BYTES <= 122))
 _PRINTABLE = (_BYTES > 32) & (_BYTES < 127)
 _PUNCTUATION = _PRINTABLE & ~_LETTER & ~((_BYTES >= 48) & (_BYTES <= 57))
 _GAP = (_BYTES == 32) | (_BYTES == 10)
+_FOLDED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, np.where(_BYTES == 10, 32, _BYTES)).astype(np.uint8)
 # First bytes of two- and three-byte characters among which there is no white space.
 _LEAD_2 = (_BYTES >= 0xC3) & (_BYTES <= 0xDF)
 _LEAD_3 = (_BYTES == 0xE0) | ((_BYTES >= 0xE4) & (_BYTES <= 0xEF))
@@ -72,6 +74,10 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        normalizer = json.loads(tokenizer_json).get("normalizer") or {}
+        steps = {(n["type"], n.get("content")) for n in normalizer.get("normalizers", [normalizer]) if n}
+        # What the vocabulary folds anyway is folded first, so that more pieces are equal.
+        self.folds = {("Lowercase", None), ("Replace", " ")} <= steps
         self.forget()
 
     def forget(self) -> None:
@@ -104,6 +110,8 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text followed by ``END_ID``, and where each text's ids begin and end."""
         data, offsets = string_buffers(texts)
+        if self.folds:
+            data = _FOLDED[data]
         starts = piece_starts(data, offsets)
         bounds = np.append(starts, len(data)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
