@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodgauge.llm import packing, quality, sharding, token_store, warc
 from moodgauge.llm.near_duplicates import near_duplicate_classes
+from moodgauge.llm.repeats import remove_repeats
 from moodgauge.sources.scratch import scratch_dir
 
 
@@ -69,3 +70,11 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies."""
     return near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
