@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodgauge.config import new_scratch_dir
 
@@ -26,3 +27,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose) + "/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df``, marked for broadcasting if it has at most ``max_rows`` rows; a larger one is joined by a shuffle.
+
+    ``df`` should be a written table or cheap to count.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
