@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.llm import packing, quality, sharding, token_store, warc
+from moodgauge.llm.decontamination import find_leaks
+from moodgauge.llm.language_model import score_documents
 from moodgauge.llm.near_duplicates import near_duplicate_classes
 from moodgauge.llm.repeats import remove_repeats
 from moodgauge.sources.scratch import scratch_dir
@@ -78,3 +80,13 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in every document."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of the training documents."""
+    return score_documents(table(spark, data_dir, "documents"))
