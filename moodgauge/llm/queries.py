@@ -11,6 +11,7 @@ from moodgauge.llm import packing, quality, sharding, token_store, warc
 from moodgauge.llm.decontamination import find_leaks
 from moodgauge.llm.language_model import score_documents
 from moodgauge.llm.near_duplicates import near_duplicate_classes
+from moodgauge.llm.page_text import extract_page_text
 from moodgauge.llm.repeats import remove_repeats
 from moodgauge.sources.scratch import scratch_dir
 
@@ -90,3 +91,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a model of the training documents."""
     return score_documents(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_page_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
