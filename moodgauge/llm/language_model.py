@@ -32,7 +32,7 @@ from moodgauge.sources.scratch import stored
 
 END = np.uint64(0x2545F4914F6CDD1D)
 FOLDS, HELD_OUT = 7, 2
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 HASHING_BYTES = 2 << 20
 RANGE_BYTES = 24 << 20
 # Estimates enter the learning of weights as ratios, to a quarter of a power of two.
