@@ -36,8 +36,8 @@ from moodgauge.sources.scratch import stored
 LENGTH = 100
 GRAM = 32
 GRAMS = LENGTH - GRAM + 1
-BATCH_BYTES = 4 << 20
-REFINE_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+REFINE_BYTES = 2 << 20
 FIRST_ID = -(1 << 63)
 # A segment's place in one integer that sorts by text tag, then by place: 16 bits of tag, 32 of the
 # first window's start, 7 of the number of windows.
