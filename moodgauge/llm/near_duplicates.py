@@ -7,9 +7,10 @@ similarity. The signature costs a number of darts that hardly depends on the tex
 
 Coordinates are joined in bands. Within a band's bucket every document is compared with one centre,
 which differs from band to band, so that a group of copies costs as many comparisons as it has
-members. What is still in different classes of one bucket is then compared directly, after a look
-at the signatures. Every link is confirmed by the exact similarity; classes are the connected
-components of the links.
+members. Where a bucket still holds different classes, those outside its largest class are compared with
+that class' best-linked members, one after the other, until a round finds no further link. Copies
+edited from one original lie closest to its best-linked members, so that is where a missing link would
+be. Every link is confirmed by the exact similarity; classes are the connected components of the links.
 
 Defined cases: documents with equal texts are always one class; a NULL text is a class of its own;
 a text of fewer than five words is one shingle, and a text without words only equals itself; rows
@@ -127,33 +128,47 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
                                           F.count("*").alias("n")).filter("n > 1").drop("n"))
     members = stored(places.join(centres, "band"), "buckets")
 
-    pairs = members.filter("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     signatures = texts.select("id", "signature")
-    pairs = (pairs.join(signatures.withColumnsRenamed({"id": "a", "signature": "sa"}), "a")
-             .join(signatures.withColumnsRenamed({"id": "b", "signature": "sb"}), "b")
-             .filter(agreement(F.col("sa"), F.col("sb")) >= MIN_AGREEMENT).select("a", "b"))
     sets = stored(shingle_sets(docs.join(members.select("id").distinct(), "id", "left_semi")), "shingles")
-    links = stored(similar(pairs, sets), "links")
-    links = links.union(similar(unsettled_pairs(members, signatures, connected_components(links)), sets))
+    compared = stored(ordered_pairs(members.filter("id <> centre"), "id", "centre"), "pairs")
+    links = stored(similar(plausible(compared, signatures), sets), "links")
+    centres = members.select("band", "centre").distinct()
+    while True:
+        pairs, next_centres = pairs_with_best_linked(members, links, connected_components(links), centres)
+        new = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        found = stored(similar(plausible(new, signatures), sets), "links")
+        if found.isEmpty():
+            break
+        links, compared, centres = links.union(found), compared.union(new), centres.union(next_centres)
 
     classes = connected_components(links).select("id", F.col("component").alias("class_id"))
     named = texts.select("copy", "id").join(classes, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
     return sketches.select(F.col("id").alias("doc_id"), "copy").join(named, "copy").select("doc_id", "class_id")
 
 
-def unsettled_pairs(members: DataFrame, signatures: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, are still in different classes and may be similar by their signatures.
+def ordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
-    In each bucket only documents outside its largest class look for partners. Their centre is left
-    out, since each of them has been compared with it.
+
+def plausible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs whose signatures allow the similarity asked for."""
+    return (pairs.join(signatures.withColumnsRenamed({"id": "a", "signature": "sa"}), "a")
+            .join(signatures.withColumnsRenamed({"id": "b", "signature": "sb"}), "b")
+            .filter(agreement(F.col("sa"), F.col("sb")) >= MIN_AGREEMENT).select("a", "b"))
+
+
+def pairs_with_best_linked(members: DataFrame, links: DataFrame, classes: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each bucket with several classes: its largest class' best-linked member, not yet ``used``, with all outside the class.
+
+    Returns the pairs and the (band, centre) rows they came from.
     """
-    placed = members.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("band", "component").count()
-    home = (sizes.groupBy("band").agg(F.max(F.struct("count", "component")).getField("component").alias("home"),
-                                      F.count("*").alias("classes")).filter("classes > 1").drop("classes"))
-    mixed = placed.filter("id <> centre").join(home, "band").join(signatures, "id")
-    outside = mixed.filter("component <> home").select(
-        "band", F.col("id").alias("o"), F.col("component").alias("oc"), F.col("signature").alias("os"))
-    return (mixed.join(outside, (mixed["band"] == outside["band"]) & (F.col("component") != F.col("oc"))
-                       & (agreement(F.col("signature"), F.col("os")) >= MIN_AGREEMENT))
-            .select(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b")).distinct())
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    placed = (members.join(classes, "id", "left").join(degrees, "id", "left")
+              .select("band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")))
+    free = placed.join(used.withColumnRenamed("centre", "id"), ["band", "id"], "left_anti")
+    per_class = placed.groupBy("band", "component").count()
+    home = (per_class.groupBy("band").agg(F.max(F.struct("count", "component")).getField("component").alias("home"),
+                                          F.count("*").alias("classes")).filter("classes > 1").drop("classes"))
+    best = stored(free.join(home, "band").filter("component = home").groupBy("band", "home")
+                  .agg(F.max(F.struct("degree", "id")).getField("id").alias("centre")), "centres")
+    return ordered_pairs(placed.join(best, "band").filter("component <> home"), "id", "centre"), best.select("band", "centre")
