@@ -211,7 +211,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     docs = docs.withColumn("tag", F.xxhash64("text").bitwiseAND(F.lit(0xFFFF)).cast("int"))
     bucket = Window.partitionBy("gram")
     compared = (compare_segments(docs)
-                .withColumn("repeated", F.lag("content").over(bucket.orderBy("content", "id", "spot")).eqNullSafe(F.col("content")))
+                .withColumn("last", F.lag(F.struct("content", "id", "spot")).over(bucket.orderBy("content", "id", "spot")))
+                # A row that repeats another row has the same id and spot, and is no repeat of itself.
+                .withColumn("repeated", F.coalesce((F.col("last.content") == F.col("content")) & (
+                    (F.col("last.id") != F.col("id")) | (F.col("last.spot") != F.col("spot"))), F.lit(False)))
                 .withColumn("varied", F.min("content").over(bucket) != F.max("content").over(bucket)))
     # Segments that occur once, most of a corpus, end here.
     found = stored(compared.filter("span_end > 0 or repeated or varied")
