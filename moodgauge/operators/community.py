@@ -67,18 +67,18 @@ def community_activity_weekly(posts: DataFrame, comments: DataFrame, raw_posts:
     )
 
 
-def weekly_distinct_authors_approx(comments: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact comment count and a HyperLogLog++ estimate of distinct authors per (year, ISO week).
+def weekly_distinct_authors_approx(comments: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Exact comment count and a HyperLogLog estimate of distinct authors per (year, ISO week).
 
-    A relative standard deviation of 2% makes a 10% miss a five-sigma event; small weeks are
-    counted almost exactly by the sketch's sparse mode. The sketch is merged across tasks.
+    With 4096 registers the standard deviation is below 2%; the sketch lists a small week's
+    authors outright, so their number is exact. Sketches are merged across tasks.
     """
     author = F.when(F.col("author") != MISSING_AUTHOR, F.col("author"))
     return comments.groupBy(
         dates.calendar_year(F.col("created_utc")).alias("year"),
         dates.iso_week(F.col("created_utc")).alias("week"),
     ).agg(F.count(F.lit(1)).alias("comments"),
-          F.approx_count_distinct(author, rsd).alias("approx_authors"))
+          F.hll_sketch_estimate(F.hll_sketch_agg(author, log_buckets)).alias("approx_authors"))
 
 
 def community_score_quantiles_approx(posts: DataFrame, accuracy: int = 10000) -> DataFrame:

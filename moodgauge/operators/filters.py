@@ -31,14 +31,14 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def post_search(posts: DataFrame, communities: list[str], query: str) -> DataFrame:
+def post_search(posts: DataFrame, communities: list[str] | None, query: str) -> DataFrame:
     """Posts of the named communities whose title or body contains every query term, ignoring case.
 
-    An empty query keeps every post of the communities.
+    An empty query keeps every post of the communities; without a list, every named community is searched.
     """
     title = F.lower(F.coalesce(F.col("title"), F.lit("")))
     body = F.lower(F.coalesce(F.col("selftext"), F.lit("")))
-    cond = F.col("subreddit").isin(list(communities))
+    cond = F.col("subreddit").isin(list(communities)) if communities is not None else F.col("subreddit").isNotNull()
     for term in query.split():
         t = F.lower(F.lit(term))
         cond = cond & (title.contains(t) | body.contains(t))

@@ -136,20 +136,17 @@ def approval_change(combined: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, variables: list[str] | None = None) -> DataFrame:
     """Pairwise Pearson correlations, each over the rows where both values are present.
 
-    Every row is unfolded into one (pair, x, y) entry per unordered pair of variables, and
-    one grouped aggregation computes the centred sums of each pair (map-side partial sums,
-    one small group per pair). NULL when fewer than two rows or a variable is constant over
+    One aggregation over the table computes the centred sums of every unordered pair, so an
+    empty table has its rows too. NULL when fewer than two rows or a variable is constant over
     them; the diagonal is exactly 1 when defined; the mirror pairs are added at the end.
     """
     variables = variables or CORRELATION_VARIABLES
     pairs = [(x, y) for i, x in enumerate(variables) for y in variables[i:]]
-    entries = F.array(*[F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"),
-                                 F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-                        for x, y in pairs])
-    unfolded = df.select(F.inline(entries))
-    stats = unfolded.groupBy("a", "b").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    sums = df.select(*[F.col(v).cast("double").alias(v) for v in variables]).agg(*[
+        F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"), F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
+                 F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy")).alias(f"pair_{i}")
+        for i, (x, y) in enumerate(pairs)])
+    stats = sums.select(F.inline(F.array(*sums.columns)))
     defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     upper = stats.select(F.col("a").alias("row_name"), F.col("b").alias("col_name"),

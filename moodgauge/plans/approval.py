@@ -90,7 +90,8 @@ def poll_rows_from_pages(pages: DataFrame) -> DataFrame:
     cells = html.html_table_extract(pages, keep=("term",))
 
     def number(c: str) -> F.Column:
-        return F.expr(f"try_cast(nullif({c}, '') AS DOUBLE)")
+        # A cast alone would also take "45d" and "NaN".
+        return F.when(F.col(c).rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), F.col(c)).try_cast("double")
 
     return cells.select(
         "term", "start_date", "end_date",

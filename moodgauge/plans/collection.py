@@ -11,39 +11,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.config import ensure_checkpoint_dir, new_scratch_dir
+from moodgauge.config import new_scratch_dir
 from moodgauge.operators import filters, limits, threads
 from moodgauge.operators.normalize import comment_normalize, post_normalize
 from moodgauge.plans import sql_parts as sql
 from moodgauge.plans.threads import TREE_PARTS
 from moodgauge.sources import csv_io, tables
+from moodgauge.sources.scratch import stored
 
-# Parameters of the collection jobs when none are given: a search over every community
-# inside one window of time.
+# What the collection jobs search for when the caller names no query. There is no default
+# window, cap or list of communities: without them a job keeps everything that matches.
 DEFAULT_QUERY = "approval"
-DEFAULT_START = dt.date(2016, 1, 1)
-DEFAULT_END = dt.date(2025, 1, 20)
 DEFAULT_POST_LIMIT = 100
-DEFAULT_COMMENTS_PER_POST = 20
 QUERY_COLUMN = "__query"
 
 
-MAX_COMMUNITIES = 10000
-
-
-def all_communities(raw_posts: DataFrame, max_communities: int = MAX_COMMUNITIES) -> list[str]:
-    """Every community of the landed posts, largest first then by name.
-
-    Communities are a short list by nature; a longer one is refused rather than cut.
-    """
+def all_communities(raw_posts: DataFrame) -> list[str]:
+    """Every community of the landed posts, largest first then by name: the order in which a cap is filled."""
     rows = (raw_posts.filter(F.col("subreddit").isNotNull()).groupBy("subreddit").count()
-            .orderBy(F.desc("count"), "subreddit").limit(max_communities + 1).collect())
-    if len(rows) > max_communities:
-        raise ValueError(f"more than {max_communities} communities; pass the list explicitly")
+            .orderBy(F.desc("count"), "subreddit").collect())
     return [r.subreddit for r in rows]
 
 
-def select_posts(raw_posts: DataFrame, communities: list[str], query: str, start=None, end=None,
+def select_posts(raw_posts: DataFrame, communities: list[str] | None, query: str, start=None, end=None,
                  period: str | None = None, as_of=None, n: int | None = None) -> DataFrame:
     """Posts of the communities matching the query, in a start/end window or a recency period, capped at n.
 
@@ -59,28 +49,25 @@ def select_posts(raw_posts: DataFrame, communities: list[str], query: str, start
     else:
         posts = filters.date_range_filter(posts, start, end)
     if n is not None:
-        posts = limits.post_limit(posts, communities, n)
+        posts = limits.post_limit(posts, communities or all_communities(raw_posts), n)
     return posts
 
 
 def export_groups(df: DataFrame, kind: str, root: str, run_ts: dt.datetime) -> DataFrame:
     """Write one header CSV folder per non-empty query group; return (kind, query, path, row_count).
 
-    ``df`` carries the group's query in ``__query``. Group sizes come from one aggregation;
-    the few search queries are then written one folder each from a checkpointed copy, so
-    the input is computed once.
+    ``df`` carries the group's query in ``__query`` and is read once per query, so it should
+    be a written table.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    data = df.checkpoint()
-    counts = data.groupBy(QUERY_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).collect()
+    counts = df.groupBy(QUERY_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).collect()
     written = []
     for row in sorted(counts, key=lambda r: (r[QUERY_COLUMN] is None, r[QUERY_COLUMN] or "")):
         query = row[QUERY_COLUMN]
         if query is None or row["row_count"] == 0:
             continue
         path = csv_io.export_folder(root, kind, query, run_ts)
-        csv_io.csv_write(data.filter(F.col(QUERY_COLUMN) == query).drop(QUERY_COLUMN), path)
+        csv_io.csv_write(df.filter(F.col(QUERY_COLUMN) == query).drop(QUERY_COLUMN), path)
         written.append((kind, query, path, int(row["row_count"])))
     return spark.createDataFrame(written, "kind string, query string, path string, row_count bigint")
 
@@ -95,45 +82,42 @@ def collection_export(spark: SparkSession, data_dir: str, run_ts: dt.datetime |
     raw_comments = tables.raw_comments(spark, data_dir).withColumn(
         QUERY_COLUMN, csv_io.query_of_source_file(F.col("source_file")))
     comments = comment_normalize(raw_comments, keep=(QUERY_COLUMN,))
-    return export_groups(posts, "posts", root, run_ts).unionByName(
-        export_groups(comments, "comments", root, run_ts))
+    return export_groups(stored(posts, "posts"), "posts", root, run_ts).unionByName(
+        export_groups(stored(comments, "comments"), "comments", root, run_ts))
 
 
 def post_collection(spark: SparkSession, data_dir: str, communities: list[str] | None = None,
-                    query: str = DEFAULT_QUERY, start=DEFAULT_START, end=DEFAULT_END,
+                    query: str = DEFAULT_QUERY, start=None, end=None,
                     period: str | None = None, as_of=None, n: int | None = None,
                     run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """The collector's post job; the selection is also exported as a posts CSV folder."""
     raw_posts = tables.raw_posts(spark, data_dir)
-    communities = communities or all_communities(raw_posts)
-    posts = select_posts(raw_posts, communities, query, start, end, period, as_of, n)
+    posts = stored(select_posts(raw_posts, communities, query, start, end, period, as_of, n), "posts")
     export_groups(posts.withColumn(QUERY_COLUMN, F.lit(query)), "posts",
                   root or new_scratch_dir(spark, "post-collection"), run_ts or filters.utc_now())
     return posts
 
 
 def comments_for_posts(spark: SparkSession, data_dir: str, communities: list[str] | None = None,
-                       query: str = DEFAULT_QUERY, start=DEFAULT_START, end=DEFAULT_END,
+                       query: str = DEFAULT_QUERY, start=None, end=None,
                        period: str | None = None, as_of=None, n: int | None = None) -> DataFrame:
     """Normalized comments of the posts the post job selects, skipping posts that report no comments."""
     raw_posts = tables.raw_posts(spark, data_dir)
-    communities = communities or all_communities(raw_posts)
     selected = select_posts(raw_posts, communities, query, start, end, period, as_of, n)
     return threads.comments_for_posts(comment_normalize(tables.raw_comments(spark, data_dir)), selected)
 
 
 def comment_collection(spark: SparkSession, data_dir: str, communities: list[str] | None = None,
-                       query: str = DEFAULT_QUERY, start=DEFAULT_START, end=DEFAULT_END,
+                       query: str = DEFAULT_QUERY, start=None, end=None,
                        period: str | None = None, as_of=None, post_n: int | None = None,
-                       n: int | None = DEFAULT_COMMENTS_PER_POST, run_ts: dt.datetime | None = None,
+                       n: int | None = None, run_ts: dt.datetime | None = None,
                        root: str | None = None) -> DataFrame:
-    """The collector's comment job: selected posts' reachable reply trees, capped per post, exported.
+    """The collector's comment job: selected posts' reachable reply trees, exported; at most n per post if n is given.
 
     Reachability only depends on a post's own comments, so the tree is walked over the
     comments of the selected posts alone.
     """
     raw_posts = tables.raw_posts(spark, data_dir)
-    communities = communities or all_communities(raw_posts)
     selected = select_posts(raw_posts, communities, query, start, end, period, as_of, post_n)
     wanted = selected.filter(F.coalesce(F.col("num_comments") != 0, F.lit(True))).select("post_id")
     raw_comments = tables.raw_comments(spark, data_dir).join(wanted, "post_id", "left_semi")
@@ -141,6 +125,7 @@ def comment_collection(spark: SparkSession, data_dir: str, communities: list[str
     comments = comment_normalize(raw_comments).join(reachable, ["post_id", "comment_id"], "left_semi")
     if n is not None:
         comments = limits.comment_limit(comments, n)
+    comments = stored(comments, "comments")
     export_groups(comments.withColumn(QUERY_COLUMN, F.lit(query)), "comments",
                   root or new_scratch_dir(spark, "comment-collection"), run_ts or filters.utc_now())
     return comments
@@ -150,10 +135,10 @@ def post_search(spark: SparkSession, data_dir: str, communities: list[str] | Non
                 query: str = DEFAULT_QUERY) -> DataFrame:
     """Clean posts of the communities (all by default) whose title or body holds every query term."""
     raw_posts = tables.raw_posts(spark, data_dir)
-    return filters.post_search(post_normalize(raw_posts), communities or all_communities(raw_posts), query)
+    return filters.post_search(post_normalize(raw_posts), communities, query)
 
 
-def date_range_filter(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def date_range_filter(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Clean posts created from ``start`` to ``end`` inclusive (a date bound is its midnight)."""
     raw = filters.epoch_bounds_filter(tables.raw_posts(spark, data_dir), start, end)
     return filters.date_range_filter(post_normalize(raw), start, end)
@@ -175,7 +160,7 @@ def post_limit(spark: SparkSession, data_dir: str, communities: list[str] | None
 # Reference SQL (DuckDB over the landed tables) for the jobs above with their default parameters.
 _MATCH = f"""subreddit IN (SELECT subreddit FROM raw_posts WHERE subreddit IS NOT NULL)
   AND (contains(lower(coalesce(title, '')), '{DEFAULT_QUERY}') OR contains(lower(selftext), '{DEFAULT_QUERY}'))"""
-_WINDOW = f"created_utc >= TIMESTAMP '{DEFAULT_START} 00:00:00' AND created_utc <= TIMESTAMP '{DEFAULT_END} 00:00:00'"
+_WINDOW = "created_utc <= CAST(now() AS TIMESTAMP)"
 _SELECTED = f"selected AS (SELECT * FROM posts_n WHERE {_MATCH} AND {_WINDOW})"
 
 POST_SEARCH_SQL = sql.with_ctes(sql.POSTS, f"SELECT {sql.POST_COLUMNS} FROM posts_n WHERE {_MATCH}")
@@ -194,9 +179,6 @@ COMMENTS_FOR_POSTS_SQL = sql.with_ctes(sql.POSTS, sql.COMMENTS, _SELECTED, f"""S
 WHERE post_id IN (SELECT post_id FROM selected WHERE num_comments IS NULL OR num_comments <> 0)""")
 COMMENT_COLLECTION_SQL = sql.with_ctes(*TREE_PARTS, sql.POSTS, sql.COMMENTS, _SELECTED, f"""
 SELECT {sql.COMMENT_COLUMNS} FROM (
-  SELECT c.*, row_number() OVER (PARTITION BY c.post_id ORDER BY c.depth, c.created_utc, c.comment_id, c.score DESC,
-                                 c.body ASC NULLS FIRST) AS rn
-  FROM comments_n c
+  SELECT c.* FROM comments_n c
   WHERE c.post_id IN (SELECT post_id FROM selected WHERE num_comments IS NULL OR num_comments <> 0)
-    AND EXISTS (SELECT 1 FROM tree t WHERE t.post_id = c.post_id AND t.comment_id = c.comment_id))
-WHERE rn <= {DEFAULT_COMMENTS_PER_POST}""", recursive=True)
+    AND EXISTS (SELECT 1 FROM tree t WHERE t.post_id = c.post_id AND t.comment_id = c.comment_id))""", recursive=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.config import ensure_checkpoint_dir, output_database, qualified
+from moodgauge.config import output_database, qualified
 from moodgauge.operators.normalize import validate_comments
 from moodgauge.operators.snapshots import row_count
 from moodgauge.operators.tables import union_all
@@ -80,25 +80,18 @@ def load_new_batches(spark: SparkSession, landed: DataFrame, table: str, landed_
         return table_overwrite(arrived, table)
     loaded = spark.table(name).select(F.col("source_file").alias("__loaded")).distinct()
     new_rows = arrived.join(loaded, arrived["source_file"].eqNullSafe(loaded["__loaded"]), "left_anti")
-    table_append(new_rows.checkpoint(), table)
+    table_append(new_rows, table)
     return spark.table(name)
 
 
-def raw_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw posts and comments file by file over three runs, stopping and restarting between them.
+def raw_ingest_restart(spark: SparkSession, data_dir: str, landed_until: str | None = None, prefix: str = "") -> DataFrame:
+    """Load the landed post and comment files that the raw tables lack; return each table's files and rows.
 
-    The first run sees the files stamped up to the middle run time, the second all files, the
-    third (a restart with nothing new) none; returns each table's loaded files and rows.
+    Every call continues where the last one, finished or stopped, has left the tables.
     """
-    ensure_checkpoint_dir(spark)
     out = []
     for raw_name, table in RESTART_TABLES.items():
-        raw = tables.read_table(spark, data_dir, raw_name)
-        seconds = F.unix_timestamp(file_run_stamp(F.col("source_file")), "yyyyMMdd_HHmmss")
-        middle = raw.select(F.from_unixtime(F.percentile_approx(seconds, 0.5), "yyyyMMdd_HHmmss").alias("m")).first()["m"]
-        load_new_batches(spark, raw, table, landed_until=middle, start_empty=True)
-        load_new_batches(spark, raw, table)
-        loaded = load_new_batches(spark, raw, table)
+        loaded = load_new_batches(spark, tables.read_table(spark, data_dir, raw_name), prefix + table, landed_until)
         out.append(loaded.agg(F.countDistinct("source_file").alias("files_loaded"),
                               F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(table).alias("table_name"), "files_loaded", "row_count"))

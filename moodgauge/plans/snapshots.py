@@ -23,8 +23,11 @@ PARTITION_COLUMN = "created_year"
 
 
 def created_year(created_utc) -> F.Column:
-    """Calendar year of the creation time (epoch seconds, UTC): fixed for a record, so a safe partition key."""
-    return F.year(epochs.epoch_to_timestamp(created_utc))
+    """Calendar year of the creation time (epoch seconds, UTC): fixed for a record, so a safe partition key.
+
+    Records without a creation time, such as placeholders, have a partition of their own: year 0.
+    """
+    return F.coalesce(F.year(epochs.epoch_to_timestamp(created_utc)), F.lit(0))
 
 
 @contextmanager
@@ -83,25 +86,14 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(qualified(spark, table)).drop(PARTITION_COLUMN)
 
 
-def merge_batches(spark: SparkSession, raw: DataFrame, table: str, key: str) -> DataFrame:
-    """Build a current-state table from landed batches (one per source file), merging in place.
-
-    The table starts empty, takes about half of the batches (chosen by file name), then every
-    batch, so that half is applied twice; the merge rule makes that harmless.
-    """
-    some = raw.filter(F.pmod(F.xxhash64(F.col("source_file")), F.lit(2)) == 0)
-    merge_latest(spark, table, some, key, start_empty=True)
-    return merge_latest(spark, table, raw, key)
-
-
 def current_posts_upsert(spark: SparkSession, data_dir: str, table: str = CURRENT_POSTS_TABLE) -> DataFrame:
     """Merge every landed post batch into the current posts table (latest snapshot per post)."""
-    return merge_batches(spark, tables.raw_posts(spark, data_dir), table, "post_id")
+    return merge_latest(spark, table, tables.raw_posts(spark, data_dir), "post_id")
 
 
 def current_comments_upsert(spark: SparkSession, data_dir: str, table: str = CURRENT_COMMENTS_TABLE) -> DataFrame:
     """Merge every landed comment batch into the current comments table (latest snapshot per comment)."""
-    return merge_batches(spark, tables.raw_comments(spark, data_dir), table, "comment_id")
+    return merge_latest(spark, table, tables.raw_comments(spark, data_dir), "comment_id")
 
 
 def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,11 @@ from moodgauge.plans import sql_parts as sql
 from moodgauge.schemas import COMMENTS
 from moodgauge.sources import csv_io, tables
 
-ROUND_TRIP_FILES = 4
 
-
-def csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None,
-                   files: int = ROUND_TRIP_FILES) -> DataFrame:
+def csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write clean comments as collector-dialect CSV files in one folder and read the folder back."""
     folder = folder or new_scratch_dir(spark, "comments-csv")
-    csv_io.csv_write(comment_normalize(tables.raw_comments(spark, data_dir)), folder, files=files)
+    csv_io.csv_write(comment_normalize(tables.raw_comments(spark, data_dir)), folder)
     return csv_io.csv_folder_scan(spark, folder, COMMENTS)
 
 

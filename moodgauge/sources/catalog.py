@@ -34,8 +34,6 @@ def view_publish(spark: SparkSession, view: str, select_sql: str) -> DataFrame:
 def table_scan(spark: SparkSession, table: str) -> DataFrame:
     """Read a table or view of the output database, failing with a clear message if absent."""
     db = output_database(spark)
-    if spark.catalog.tableExists(table):
-        return spark.table(table)
     if spark.catalog.tableExists(f"{db}.{table}"):
         return spark.table(qualified(spark, table))
     raise LookupError(f"upstream table or view {table!r} does not exist; run the step that builds it first")

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from moodgauge import schemas
-from moodgauge.config import ensure_checkpoint_dir, output_database, qualified
 from moodgauge.functions.sentiment import Lexicon
 from moodgauge.operators import polls as poll_ops
 from moodgauge.operators import weekly
 from moodgauge.operators.normalize import normalize_comment_columns, post_normalize, validate_comments
 from moodgauge.plans.snapshots import merge_latest
 from moodgauge.schemas import APPROVAL_COLUMNS, COMMENT_COLUMNS
-from moodgauge.sources.catalog import table_overwrite
-from moodgauge.streaming.common import file_stream, read_batches, run, write_batch_once
+from moodgauge.streaming.common import BATCH_COLUMN, file_stream, read_batches, run, write_batch_once
 
 SCORED_COMMENT_COLUMNS = COMMENT_COLUMNS + ["sentiment", "sentiment_category", "day_of_week"]
-WEEKLY_SUMS_TABLE = "weekly_sentiment_sums"
+WEEK = ["year", "week"]
 
 
 def approval_stream(spark: SparkSession, polls_dir: str, terms: DataFrame, approval_dir: str,
@@ -83,12 +81,11 @@ def scored_comments_table(spark: SparkSession, scored_dir: str) -> DataFrame:
 
 
 def weekly_sentiment_stream(spark: SparkSession, posts_dir: str, comments_dir: str, lexicon: Lexicon,
-                            checkpoint_dir: str, table: str = WEEKLY_SUMS_TABLE, trigger: dict | None = None) -> None:
+                            checkpoint_dir: str, sums_dir: str, trigger: dict | None = None) -> None:
     """Keep the weekly sentiment sums current from both landing streams, late records included.
 
-    Posts and comments are normalized, scored and stacked into one stream, aggregated into
-    additive sums per (year, ISO week) with no watermark (the state has one row per calendar
-    week), and each micro-batch's updated weeks replace their rows in the sums table.
+    Every micro-batch writes its own additive sums per (year, ISO week). A batch that is replayed
+    after a stop replaces its sums and no others, so nothing is lost or counted twice.
     """
     posts = weekly.score_posts(post_normalize(file_stream(spark, posts_dir, schemas.RAW_POSTS)), lexicon)
     raw_comments = file_stream(spark, comments_dir, schemas.RAW_COMMENTS)
@@ -96,27 +93,15 @@ def weekly_sentiment_stream(spark: SparkSession, posts_dir: str, comments_dir: s
         ~F.coalesce(F.col("is_placeholder"), F.lit(False))
         & F.col("created_utc").isNotNull() & F.col("score").isNotNull())
     comments = weekly.score_comments(normalize_comment_columns(valid), lexicon)
-    keys = ["year", "week"]
-    sums = weekly.weekly_sums(weekly.tagged_text(posts, comments, weekly.iso_week_key()), keys)
-
-    def upsert(updated: DataFrame, _batch_id: int) -> None:
-        replace_rows(spark, table, updated, keys)
-
-    run(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, trigger)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(weekly.weekly_sums(batch, WEEK), sums_dir, batch_id)
 
-def replace_rows(spark: SparkSession, table: str, updated: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``updated``'s keys in a table (insert new keys); idempotent."""
-    ensure_checkpoint_dir(spark)
-    name = f"{output_database(spark)}.{table}"
-    rows = updated
-    if spark.catalog.tableExists(name):
-        kept = spark.table(name).join(updated.select(*keys), keys, "left_anti")
-        rows = kept.unionByName(updated)
-    return table_overwrite(rows.checkpoint(), table)
+    run(weekly.tagged_text(posts, comments, weekly.iso_week_key()).writeStream.foreachBatch(write), checkpoint_dir, trigger)
 
 
-def weekly_sentiment_table(spark: SparkSession, table: str = WEEKLY_SUMS_TABLE) -> DataFrame:
-    """The ten weekly measures from the streamed sums table."""
-    sums = spark.table(qualified(spark, table))
-    return weekly.weekly_measures(sums, ["year", "week"])
+def weekly_sentiment_table(spark: SparkSession, sums_dir: str) -> DataFrame:
+    """The ten weekly measures from the sums of all batches so far."""
+    sums = spark.read.parquet(sums_dir).drop(BATCH_COLUMN)
+    totals = sums.groupBy(*WEEK).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in WEEK])
+    return weekly.weekly_measures(totals, WEEK)

@@ -1,12 +1,25 @@
 """Every job with reference SQL returns exactly the rows the SQL states, on clean and odd tables."""
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
 from moodgauge.plans import (approval, collection, community, ingest, model, reports, sentiment, snapshots,
                              text_io, threads)
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
+def new_table() -> str:
+    return f"current_{uuid.uuid4().hex[:10]}"
+
+
+def first_load(spark, d):
+    prefix = new_table()
+    loaded = ingest.raw_ingest_restart(spark, d, prefix=prefix)
+    return loaded.withColumn("table_name", F.replace("table_name", F.lit(prefix), F.lit("")))
+
+
 CASES = {
     "approval_daily": (approval.approval_daily, approval.APPROVAL_DAILY_SQL),
     "poll_validation_quarantine": (approval.poll_validation_quarantine, approval.POLL_VALIDATION_SQL),
@@ -44,8 +57,8 @@ CASES = {
     "comment_limit": (threads.comment_limit, threads.COMMENT_LIMIT_SQL),
     "top_comments": (threads.top_comments, threads.TOP_COMMENTS_SQL),
     "orphan_comments": (threads.orphan_comments, threads.ORPHAN_COMMENTS_SQL),
-    "current_posts_upsert": (snapshots.current_posts_upsert, snapshots.CURRENT_POSTS_UPSERT_SQL),
-    "current_comments_upsert": (snapshots.current_comments_upsert, snapshots.CURRENT_COMMENTS_UPSERT_SQL),
+    "current_posts_upsert": (lambda spark, d: snapshots.current_posts_upsert(spark, d, new_table()), snapshots.CURRENT_POSTS_UPSERT_SQL),
+    "current_comments_upsert": (lambda spark, d: snapshots.current_comments_upsert(spark, d, new_table()), snapshots.CURRENT_COMMENTS_UPSERT_SQL),
     "duplicate_snapshot_report": (snapshots.duplicate_snapshot_report, snapshots.DUPLICATE_SNAPSHOT_REPORT_SQL),
     "row_counts": (snapshots.row_counts, snapshots.ROW_COUNTS_SQL),
     "comment_community_join": (community.comment_community_join, community.COMMENT_COMMUNITY_JOIN_SQL),
@@ -64,7 +77,7 @@ CASES = {
     "comments_for_posts": (collection.comments_for_posts, collection.COMMENTS_FOR_POSTS_SQL),
     "comment_collection": (collection.comment_collection, collection.COMMENT_COLLECTION_SQL),
     "raw_ingest": (ingest.raw_ingest, ingest.RAW_INGEST_SQL),
-    "raw_ingest_restart": (ingest.raw_ingest_restart, ingest.RAW_INGEST_RESTART_SQL),
+    "raw_ingest_restart": (first_load, ingest.RAW_INGEST_RESTART_SQL),
     "raw_validation_quarantine": (ingest.raw_validation_quarantine, ingest.RAW_VALIDATION_QUARANTINE_SQL),
     "csv_round_trip": (text_io.csv_round_trip, text_io.CSV_ROUND_TRIP_SQL),
     "era_counts": (model.era_counts, model.ERA_COUNTS_SQL),

@@ -20,3 +20,11 @@ def test_merge_touches_only_the_batch_years(spark):
     merge_latest(spark, "merge_test", batch, "post_id")
     got = sorted(tuple(r) for r in current_table(spark, "merge_test").collect())
     assert got == [("a", JAN, t1, 10), ("b", JAN + 5, t0, 2), ("c", FEB, t0, 3), ("d", JAN + 9, t1, 4)]
+
+
+def test_records_without_creation_time_survive_later_batches(spark):
+    t0 = dt.datetime(2024, 3, 1)
+    for name in ("stub1", "stub2"):
+        merge_latest(spark, "stub_test", rows(spark, [(name, None, t0, None)]), "post_id")
+    merge_latest(spark, "stub_test", rows(spark, [("a", JAN, t0, 1)]), "post_id")
+    assert {r.post_id for r in current_table(spark, "stub_test").collect()} == {"stub1", "stub2", "a"}

@@ -67,13 +67,13 @@ def test_streamed_scoring_equals_batch_scoring_and_quarantines_the_rest(spark, s
 
 def test_streamed_weekly_sentiment_equals_batch(spark, scratch_dir):
     lexicon = Lexicon.from_table(tables.lexicon(spark, D))
-    posts_l, comments_l, ck = (os.path.join(scratch_dir, x) for x in ("p", "c", "ck"))
+    posts_l, comments_l, ck, sums = (os.path.join(scratch_dir, x) for x in ("p", "c", "ck", "sums"))
     for p, c in zip(waves(tables.raw_posts(spark, D), F.col("collected_at")),
                     waves(tables.raw_comments(spark, D), F.col("collected_at"))):
         land(p, posts_l)
         land(c, comments_l)
-        jobs.weekly_sentiment_stream(spark, posts_l, comments_l, lexicon, ck, table="weekly_sums_test")
-    got = jobs.weekly_sentiment_table(spark, "weekly_sums_test")
+        jobs.weekly_sentiment_stream(spark, posts_l, comments_l, lexicon, ck, sums)
+    got = jobs.weekly_sentiment_table(spark, sums)
     assert normalised(got.collect()) == normalised(sentiment.weekly_sentiment(spark, D).collect())
 
 
