@@ -23,7 +23,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge.llm.components import connected_components
@@ -37,6 +37,8 @@ BAND = 4
 BATCH_BYTES = 4 << 20
 # Of 100 coordinates, a pair of similarity 0.8 agrees in fewer than 60 once in a million times.
 MIN_AGREEMENT = 60
+# Well-linked members that leftovers are compared with in one round.
+CENTRES = 4
 
 
 def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +160,7 @@ def plausible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def pairs_with_best_linked(members: DataFrame, links: DataFrame, classes: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For each bucket with several classes: its largest class' best-linked member, not yet ``used``, with all outside the class.
+    """For each bucket with several classes: its largest class' best-linked members, not yet ``used``, with all outside the class.
 
     Returns the pairs and the (band, centre) rows they came from.
     """
@@ -169,6 +171,7 @@ def pairs_with_best_linked(members: DataFrame, links: DataFrame, classes: DataFr
     per_class = placed.groupBy("band", "component").count()
     home = (per_class.groupBy("band").agg(F.max(F.struct("count", "component")).getField("component").alias("home"),
                                           F.count("*").alias("classes")).filter("classes > 1").drop("classes"))
-    best = stored(free.join(home, "band").filter("component = home").groupBy("band", "home")
-                  .agg(F.max(F.struct("degree", "id")).getField("id").alias("centre")), "centres")
+    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "id"))
+    best = stored(free.join(home, "band").filter("component = home").withColumn("rank", rank).filter(F.col("rank") <= CENTRES)
+                  .select("band", "home", F.col("id").alias("centre")), "centres")
     return ordered_pairs(placed.join(best, "band").filter("component <> home"), "id", "centre"), best.select("band", "centre")
