@@ -34,7 +34,7 @@ END = np.uint64(0x2545F4914F6CDD1D)
 FOLDS, HELD_OUT = 7, 2
 BLOCK_BYTES = 8 << 20
 HASHING_BYTES = 2 << 20
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 8 << 20
 # Estimates enter the learning of weights as ratios, to a quarter of a power of two.
 STEPS = 4
 CONTEXT_CLASSES = 64
@@ -45,6 +45,15 @@ def is_held_out(doc_id: int | None) -> bool:
     return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % FOLDS == HELD_OUT
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, byte by byte: the leading bytes are mostly 0 and compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def to_blocks(docs: DataFrame) -> DataFrame:
     """(block, bytes, content): documents together, as compressed Arrow data."""
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -96,7 +105,7 @@ def ask(blocks: DataFrame, ranges: int) -> DataFrame:
                 for kind, keys, item in ((1, block.words, block.word), (2, block.pairs, block.pair)):
                     counts = np.bincount(item, weights, len(keys)).astype(np.uint32)
                     bounds = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
-                    rows += [(kind, i, number, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+                    rows += [(kind, i, number, packed_keys(keys[a:b]), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                     ["kind", "range", "block", "keys", "counts"])
@@ -110,7 +119,7 @@ def add_up(requests: DataFrame) -> DataFrame:
     ``tokens`` and ``known`` are the range's training tokens and distinct known words, on one row of each range.
     """
     def total(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in group.column("keys").to_pylist()]
+        keys = [unpacked_keys(k) for k in group.column("keys").to_pylist()]
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group.column("counts").to_pylist()])
         distinct, item = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(item, counts, len(distinct)).astype(np.int64)
