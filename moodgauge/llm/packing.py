@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from moodgauge.llm.token_ids import piece_encoder, read_tokenizer, slices_by_bytes
 
 WINDOW = 2048
-# Tokens that wait to be packed together: 64 MB, thousands of windows.
-TOKENS_AT_ONCE = 16 << 20
+# Tokens that wait to be packed together: 16 MB, two thousand windows.
+TOKENS_AT_ONCE = 4 << 20
+BATCH_BYTES = 4 << 20
+PIECES_PER_BATCH = 1000
 SEQUENCES_PER_TASK = 1 << 32
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -98,8 +100,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
             valid = np.concatenate([w[4] for w in waiting])
             raw = [x for w in waiting for x in w[5]]
             numbers, offsets, count = best_fit_decreasing(columns[2], window)
-            for first in range(0, len(raw), 5000):
-                part = slice(first, first + 5000)
+            for first in range(0, len(raw), PIECES_PER_BATCH):
+                part = slice(first, first + PIECES_PER_BATCH)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0][part], mask=~valid[part]), *(pa.array(c[part]) for c in columns[1:]),
                      pa.array(next_sequence + numbers[part]), pa.array(offsets[part]), pa.array(raw[part], pa.binary())],
@@ -108,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
             waiting.clear()
 
         for batch in batches:
-            for part in slices_by_bytes(batch, "text"):
+            for part in slices_by_bytes(batch, "text", BATCH_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // window)
