@@ -26,6 +26,8 @@ WINDOW = 2048
 TOKENS_AT_ONCE = 4 << 20
 BATCH_BYTES = 4 << 20
 PIECES_PER_BATCH = 1000
+# The encoder's memory, kept small since waiting tokens need room beside it.
+REMEMBERED_PIECES = 200_000
 SEQUENCES_PER_TASK = 1 << 32
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -89,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
     tokenizer = read_tokenizer(tokenizer_file)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer)
+        encoder = piece_encoder(tokenizer, REMEMBERED_PIECES)
         next_sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         waiting: list[tuple] = []
         tokens = 0

@@ -9,6 +9,7 @@ result equals encoding the whole text, at a fraction of the time, since most pie
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from itertools import repeat
 
@@ -71,7 +72,10 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Remembers the ids of pieces it has seen."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, max_pieces: int = MAX_PIECES):
+        # A task has one core; the library's own threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.max_pieces = max_pieces
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         normalizer = json.loads(tokenizer_json).get("normalizer") or {}
@@ -91,7 +95,7 @@ class PieceEncoder:
         missing = np.flatnonzero(rows < 0)
         if not len(missing):
             return rows
-        if self.known and len(self.known) + len(missing) > MAX_PIECES:
+        if self.known and len(self.known) + len(missing) > self.max_pieces:
             self.forget()
             return self.rows(pieces)
         new = [pieces[i] for i in missing]
@@ -127,12 +131,12 @@ class PieceEncoder:
 _encoders: dict[int, PieceEncoder] = {}
 
 
-def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+def piece_encoder(tokenizer_json: str, max_pieces: int = MAX_PIECES) -> PieceEncoder:
     """The worker's encoder for a vocabulary, kept between tasks."""
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = PieceEncoder(tokenizer_json)
+        _encoders[key] = PieceEncoder(tokenizer_json, max_pieces)
     return _encoders[key]
 
 
