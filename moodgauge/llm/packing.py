@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from moodgauge.llm.token_ids import piece_encoder, read_tokenizer, slices_by_bytes
 
 WINDOW = 2048
-# Tokens that wait to be packed together: 16 MB, two thousand windows.
-TOKENS_AT_ONCE = 4 << 20
-BATCH_BYTES = 4 << 20
-PIECES_PER_BATCH = 1000
+# Tokens that wait to be packed together: 8 MB, a thousand windows.
+TOKENS_AT_ONCE = 2 << 20
+BATCH_BYTES = 1 << 20
+PIECES_PER_BATCH = 250
 # The encoder's memory, kept small since waiting tokens need room beside it.
 REMEMBERED_PIECES = 200_000
 SEQUENCES_PER_TASK = 1 << 32
@@ -110,6 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
             next_sequence += count
             waiting.clear()
+            pa.default_memory_pool().release_unused()
 
         for batch in batches:
             for part in slices_by_bytes(batch, "text", BATCH_BYTES):
