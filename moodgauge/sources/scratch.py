@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.config import new_scratch_dir
 
+_watchers: list[list[str]] = []
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that Spark deletes when the session's JVM ends."""
@@ -15,9 +20,30 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    for made in _watchers:
+        made.append(path)
     return path
 
 
+@contextmanager
+def scratch_made() -> Iterator[list[str]]:
+    """The folders that ``scratch_dir`` makes inside the block, for ``remove_scratch``."""
+    made: list[str] = []
+    _watchers.append(made)
+    try:
+        yield made
+    finally:
+        # By identity: two empty lists are equal.
+        _watchers[:] = [w for w in _watchers if w is not made]
+
+
+def remove_scratch(spark: SparkSession, made: Iterable[str]) -> None:
+    """Delete folders collected by ``scratch_made`` before the session ends; nothing may read them any more."""
+    for path in made:
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and return the written table.
 

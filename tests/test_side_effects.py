@@ -1,8 +1,11 @@
 """Jobs leave the tables and views they promise, and reruns do not double them."""
 
+import os
+
 from moodgauge.config import qualified
 from moodgauge.plans import approval, ingest, reports, sentiment
 from moodgauge.sources import tables
+from moodgauge.sources.scratch import remove_scratch, scratch_made, stored
 from tests.conftest import data_dir
 
 D = data_dir("odd")
@@ -36,3 +39,11 @@ def test_poll_and_comment_quarantines_are_written(spark):
     quarantine = spark.table(qualified(spark, ingest.COMMENT_QUARANTINE_TABLE))
     assert quarantine.count() == flagged.filter("status = 'quarantined'").count()
     assert "reason" in quarantine.columns and "body" in quarantine.columns
+
+
+def test_scratch_tables_can_be_removed_early(spark):
+    with scratch_made() as made:
+        inner = stored(spark.range(3), "inner")
+    outer = stored(inner, "outer")
+    remove_scratch(spark, made)
+    assert len(made) == 1 and not os.path.exists(made[0].removeprefix("file:")) and outer.count() == 3
