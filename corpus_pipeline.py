@@ -9,7 +9,8 @@ Every stage takes (spark, docs, data_dir) and works on all documents that the on
 5. packing: what is left is tokenised and packed into training sequences.
 
 All but the last return the columns of the documents. ``run`` writes each stage's rows to the shared
-folder, so that a later stage never computes an earlier one again.
+folder, so that a later stage never computes an earlier one again. A stage's result must be written before the
+next stage starts: that removes the intermediate tables the last one worked with, which take more room than the rows.
 
 Defined cases: NULL and empty texts fail the quality rules; rows that repeat another row are near copies of
 it and only one stays; extra columns are dropped at the start; empty tables give empty results.
@@ -17,6 +18,9 @@ it and only one stays; extra columns are dropped at the start; empty tables give
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +30,34 @@ from moodgauge.llm.packing import pack_documents
 from moodgauge.llm.quality import judge_quality
 from moodgauge.llm.queries import table, tokenizer_file
 from moodgauge.llm.repeats import remove_repeats
-from moodgauge.sources.scratch import stored
+from moodgauge.sources.scratch import remove_scratch, scratch_made, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_left_behind: list[str] = []
+
+
+def stage(work: Stage) -> Stage:
+    """Let ``work`` begin by removing the intermediate tables of the stage before it."""
+    @wraps(work)
+    def start(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        remove_scratch(spark, _left_behind)
+        _left_behind.clear()
+        with scratch_made() as made:
+            result = work(spark, docs, data_dir)
+        _left_behind.extend(made)
+        return result
+
+    return start
 
 
+@stage
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return judge_quality(docs.select(COLUMNS)).filter("quality.kept").select(COLUMNS)
 
 
+@stage
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     classes = near_duplicate_classes(docs)
     others = classes.filter("doc_id is null or doc_id <> class_id").select(F.col("doc_id").alias("other")).distinct()
@@ -44,6 +67,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return kept.withColumn("row", F.row_number().over(first)).filter("row = 1").select(COLUMNS)
 
 
+@stage
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     # A cut can fall inside a character; what is left of such a character goes as well.
     left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
@@ -53,11 +77,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
             .select("doc_id", F.col("left").alias("text"), "lang", "source", F.length("left").cast("long").alias("n_chars")))
 
 
+@stage
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
     return docs.select(COLUMNS).join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
 
 
+@stage
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
@@ -74,6 +100,6 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir`` and return the packed pieces."""
     docs = table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+    for name, work in STAGES:
+        docs = stored(work(spark, docs, data_dir), name)
     return docs
