@@ -27,7 +27,7 @@ TOKENS_AT_ONCE = 2 << 20
 BATCH_BYTES = 1 << 20
 PIECES_PER_BATCH = 250
 # The encoder's memory, kept small since waiting tokens need room beside it.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 SEQUENCES_PER_TASK = 1 << 32
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -98,15 +98,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
 
         def packed() -> Iterable[pa.RecordBatch]:
             nonlocal next_sequence
-            columns = [np.concatenate(c) for c in list(zip(*waiting))[:4]]
-            valid = np.concatenate([w[4] for w in waiting])
-            raw = [x for w in waiting for x in w[5]]
-            numbers, offsets, count = best_fit_decreasing(columns[2], window)
-            for first in range(0, len(raw), PIECES_PER_BATCH):
+            ids, keys, valid, *columns = (np.concatenate(c) for c in zip(*waiting))
+            numbers, offsets, count = best_fit_decreasing(columns[1], window)
+            # The pieces follow each other in the ids, so their bytes need no copy.
+            ends = np.concatenate([[0], np.cumsum(4 * columns[1])])
+            for first in range(0, len(keys), PIECES_PER_BATCH):
                 part = slice(first, first + PIECES_PER_BATCH)
+                edges = ends[first:first + PIECES_PER_BATCH + 1]
+                raw = [None, pa.py_buffer((edges - edges[0]).astype(np.int32)), pa.py_buffer(ids[edges[0] // 4:edges[-1] // 4])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0][part], mask=~valid[part]), *(pa.array(c[part]) for c in columns[1:]),
-                     pa.array(next_sequence + numbers[part]), pa.array(offsets[part]), pa.array(raw[part], pa.binary())],
+                    [pa.array(keys[part], mask=~valid[part]), *(pa.array(c[part]) for c in columns),
+                     pa.array(next_sequence + numbers[part]), pa.array(offsets[part]),
+                     pa.Array.from_buffers(pa.binary(), len(edges) - 1, raw)],
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
             next_sequence += count
             waiting.clear()
@@ -120,11 +123,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
                 row = np.repeat(np.arange(len(sizes)), pieces)
                 start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
                 length = np.minimum(sizes[row] - start, window)
-                raw = memoryview(ids.astype("<u4")).cast("B")
-                at = 4 * (bounds[row] + start)
                 keys = part.column("doc_id").cast(pa.int64())
-                waiting.append((np.asarray(keys.fill_null(0))[row], start, length, sizes[row], np.asarray(keys.is_valid())[row],
-                                [raw[a:b] for a, b in zip(at.tolist(), (at + 4 * length).tolist())]))
+                waiting.append((ids.astype("<u4"), np.asarray(keys.fill_null(0))[row], np.asarray(keys.is_valid())[row], start, length, sizes[row]))
                 tokens += len(ids)
                 if tokens >= TOKENS_AT_ONCE:
                     yield from packed()
