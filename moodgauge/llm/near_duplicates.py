@@ -136,15 +136,15 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     links = stored(similar(plausible(compared, signatures), sets), "links")
     centres = members.select("band", "centre").distinct()
     while True:
-        pairs, next_centres = pairs_with_best_linked(members, links, connected_components(links), centres)
+        classes = connected_components(links)
+        pairs, next_centres = pairs_with_best_linked(members, links, classes, centres)
         new = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         found = stored(similar(plausible(new, signatures), sets), "links")
         if found.isEmpty():
             break
         links, compared, centres = links.union(found), compared.union(new), centres.union(next_centres)
 
-    classes = connected_components(links).select("id", F.col("component").alias("class_id"))
-    named = texts.select("copy", "id").join(classes, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
+    named = texts.select("copy", "id").join(classes, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
     return sketches.select(F.col("id").alias("doc_id"), "copy").join(named, "copy").select("doc_id", "class_id")
 
 
