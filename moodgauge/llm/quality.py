@@ -3,7 +3,8 @@
 Each document is measured once. Its failures are added up per host, each rule's failure rate is
 shrunk towards the rate over all hosts with a beta prior fitted to the hosts themselves, and the
 verdict on a host is joined back to its documents. A host with few documents is thereby judged
-mostly by the prior, a large one by its own record.
+mostly by the prior, a large one by its own record. A document is kept if it passes every rule itself
+and its host is accepted: a good host does not excuse junk, and a host that mostly fails is not trusted.
 
 Defined cases: NULL or empty text has no words and fails; a NULL host is a host of its own;
 repeated rows count as often as they occur; an empty table gives an empty result.
@@ -117,6 +118,7 @@ def judge_quality(docs: DataFrame, text: str = "text", host: str = "source", int
         F.col("host").alias("__host"), F.col("accepted").alias("__accepted"))
     joined = judged.join(verdicts, F.col(host).eqNullSafe(F.col("__host")), "left")
     base_failed = F.col(into)["too_short"] | F.col(into)["repetitive"]
+    failed = base_failed | F.col(into)["symbols"] | F.col(into)["duplicate_lines"]
     return joined.withColumn(into, F.struct(
         f"{into}.*", base_failed.alias("base_failed"), F.col("__accepted").alias("host_accepted"),
-        (~base_failed & F.col("__accepted")).alias("kept"))).drop("__host", "__accepted")
+        (~failed & F.col("__accepted")).alias("kept"))).drop("__host", "__accepted")

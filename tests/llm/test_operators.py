@@ -139,6 +139,16 @@ def test_quality_measures_and_host_verdicts(spark, docs, empty, texts):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_every_quality_rule_rejects_documents_of_good_hosts(spark):
+    good = " ".join(f"w{i}" for i in range(30))
+    junk = {"symbols": good + " " + "#$%" * 20, "duplicate_lines": good + "\nsame" * 4}
+    rows = [(good, "host")] * 50 + [(text, "host") for text in junk.values()]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert {r.text: (r.quality.host_accepted, r.quality.base_failed, r.quality.kept) for r in judged} == {
+        good: (True, False, True), **{text: (True, False, False) for text in junk.values()}}
+    assert all(r.quality[rule] == (r.text == text) for r in judged for rule, text in junk.items())
+
+
 def test_shards_are_balanced_and_move_little(spark, empty):
     keys = spark.range(5003).withColumnRenamed("id", "doc_id")
     placed = sharding.shard_documents(keys.union(keys.limit(2)), 7).select("doc_id", "placement.*").collect()
