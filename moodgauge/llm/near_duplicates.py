@@ -7,10 +7,11 @@ similarity. The signature costs a number of darts that hardly depends on the tex
 
 Coordinates are joined in bands. Within a band's bucket every document is compared with one centre,
 which differs from band to band, so that a group of copies costs as many comparisons as it has
-members. Where a bucket still holds different classes, those outside its largest class are compared with
-that class' best-linked members, one after the other, until a round finds no further link. Copies
-edited from one original lie closest to its best-linked members, so that is where a missing link would
-be. Every link is confirmed by the exact similarity; classes are the connected components of the links.
+members. Buckets that share documents form a group. Where a group still holds different classes, every
+document outside its largest class is compared with all others of the group, so no link between two
+classes is missed. That is done in blocks of bounded size, spread over tasks: a block counts the shingles
+its documents share by multiplying matrices. Every link is confirmed by the exact similarity; classes are the
+connected components of the links.
 
 Defined cases: documents with equal texts are always one class; a NULL text is a class of its own;
 a text of fewer than five words is one shingle, and a text without words only equals itself; rows
@@ -23,7 +24,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.llm.components import connected_components
@@ -37,8 +38,11 @@ BAND = 4
 BATCH_BYTES = 4 << 20
 # Of 100 coordinates, a pair of similarity 0.8 agrees in fewer than 60 once in a million times.
 MIN_AGREEMENT = 60
-# Well-linked members that leftovers are compared with in one round.
-CENTRES = 4
+# A block compares two chunks of about this many shingles and documents at most.
+CHUNK_ITEMS = 1 << 18
+CHUNK_DOCUMENTS = 1024
+# Shingles counted by one multiplication.
+SLICE_ITEMS = 4096
 
 
 def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,15 +138,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     sets = stored(shingle_sets(docs.join(members.select("id").distinct(), "id", "left_semi")), "shingles")
     compared = stored(ordered_pairs(members.filter("id <> centre"), "id", "centre"), "pairs")
     links = stored(similar(plausible(compared, signatures), sets), "links")
-    centres = members.select("band", "centre").distinct()
-    while True:
-        classes = connected_components(links)
-        pairs, next_centres = pairs_with_best_linked(members, links, classes, centres)
-        new = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        found = stored(similar(plausible(new, signatures), sets), "links")
-        if found.isEmpty():
-            break
-        links, compared, centres = links.union(found), compared.union(new), centres.union(next_centres)
+    missing = stored(links_between_classes(compared, connected_components(links), sets), "links")
+    classes = connected_components(links.union(missing))
 
     named = texts.select("copy", "id").join(classes, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
     return sketches.select(F.col("id").alias("doc_id"), "copy").join(named, "copy").select("doc_id", "class_id")
@@ -159,19 +156,65 @@ def plausible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
             .filter(agreement(F.col("sa"), F.col("sb")) >= MIN_AGREEMENT).select("a", "b"))
 
 
-def pairs_with_best_linked(members: DataFrame, links: DataFrame, classes: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For each bucket with several classes: its largest class' best-linked members, not yet ``used``, with all outside the class.
-
-    Returns the pairs and the (band, centre) rows they came from.
-    """
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    placed = (members.join(classes, "id", "left").join(degrees, "id", "left")
-              .select("band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")))
-    free = placed.join(used.withColumnRenamed("centre", "id"), ["band", "id"], "left_anti")
-    per_class = placed.groupBy("band", "component").count()
-    home = (per_class.groupBy("band").agg(F.max(F.struct("count", "component")).getField("component").alias("home"),
-                                          F.count("*").alias("classes")).filter("classes > 1").drop("classes"))
-    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "id"))
-    best = stored(free.join(home, "band").filter("component = home").withColumn("rank", rank).filter(F.col("rank") <= CENTRES)
-                  .select("band", "home", F.col("id").alias("centre")), "centres")
-    return ordered_pairs(placed.join(best, "band").filter("component <> home"), "id", "centre"), best.select("band", "centre")
+def links_between_classes(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join all classes which belong together within the groups that the pairs ``compared`` form."""
+    placed = stored(connected_components(compared).withColumnRenamed("component", "group").join(classes, "id", "left")
+                    .join(sets.select("id", F.size("items").alias("size")), "id")
+                    .select("id", "group", F.coalesce("component", "id").alias("class"), "size"), "groups")
+    per_class = placed.groupBy("group", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    groups = per_class.groupBy("group").agg(
+        F.max(F.struct("n", "size", "class")).alias("home"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+        F.count("*").alias("classes")).filter("classes > 1")
+
+    def chunks(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / CHUNK_DOCUMENTS), F.ceil(size / CHUNK_ITEMS), F.lit(1)).cast("long")
+
+    # Chunks of the documents outside the largest class come first; those of that class are not compared with each other.
+    whole = chunks(F.col("n"), F.col("size")) == 1
+    outside = F.when(whole, 1).otherwise(chunks(F.col("n") - F.col("home.n"), F.col("size") - F.col("home.size")))
+    inside = F.when(whole, 0).otherwise(chunks(F.col("home.n"), F.col("home.size")))
+    groups = groups.select("group", F.col("home.class").alias("home"), outside.alias("outside"), inside.alias("inside"))
+    at_home = (F.col("class") == F.col("home")) & (F.col("inside") > 0)
+    chunk = F.when(at_home, F.col("outside") + F.pmod(F.xxhash64("id"), F.col("inside"))).otherwise(
+        F.pmod(F.xxhash64("id"), F.col("outside")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(at_home, F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1)
+    blocks = (placed.join(groups, "group").withColumn("chunk", chunk).withColumn("other", F.explode(others))
+              .select("id", "group", "class", "chunk", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second")))
+    return (blocks.join(sets, "id").groupBy("group", "first", "second")
+            .applyInArrow(links_of_block, "a long, b long"))
+
+
+def links_of_block(block: pa.Table) -> pa.Table:
+    """Links between the block's two chunks, or within its only one, that join different classes; one link for each two joined."""
+    block = block.combine_chunks()
+    ids, classes, chunk = (block.column(c).to_numpy() for c in ("id", "class", "chunk"))
+    lists = pa.concat_arrays(block.column("items").chunks)
+    sizes = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, item, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # What only one document has cannot be shared.
+    common = times[item] > 1
+    number = np.cumsum(times > 1) - 1
+    owner, item = owner[common], number[item[common]]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+
+    left, right = np.flatnonzero(chunk == chunk.min()), np.flatnonzero(chunk == chunk.max())
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int((times > 1).sum()), SLICE_ITEMS):
+        begin, end = np.searchsorted(item, [start, start + SLICE_ITEMS])
+        has = np.zeros((len(ids), int(item[end - 1]) - start + 1), np.float32)
+        has[owner[begin:end], item[begin:end] - start] = 1
+        shared += has[left] @ has[right].T
+    linked = shared >= MIN_SIMILARITY * (sizes[left][:, None] + sizes[right][None, :] - shared.astype(np.float64))
+
+    classes, found = classes.copy(), []
+    for row, near in zip(left, linked):
+        near = right[near]
+        joined, first = np.unique(classes[near], return_index=True)
+        new = joined != classes[row]
+        if new.any():
+            found += [(ids[row], ids[other]) for other in near[first[new]]]
+            classes[np.isin(classes, joined[new])] = classes[row]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})

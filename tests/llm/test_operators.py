@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodgauge.llm import packing, quality, sharding, token_store, warc
+from moodgauge.llm import near_duplicates, packing, quality, sharding, token_store, warc
 from moodgauge.llm.components import connected_components
 from moodgauge.llm.decontamination import find_leaks
 from moodgauge.llm.language_model import is_held_out, score_documents
@@ -194,6 +194,21 @@ def test_near_duplicate_classes_equal_all_pairs(docs, empty, texts):
     assert near_duplicate_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [1024, 3])
+def test_members_outside_the_largest_class_are_compared_with_each_other(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK_DOCUMENTS", chunk)
+    words = [f"w{i}" for i in range(200)]
+    # Twelve copies of one text, then five pairs that are close to each other and not to the copies.
+    texts = {i: " ".join(words + [f"end{i}"]) for i in range(12)}
+    for i in range(12, 22):
+        texts[i] = " ".join(words[:100] + [f"pair{i // 2}.{k}" for k in range(100)] + [f"end{i}"])
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    compared = spark.createDataFrame([(0, i) for i in range(1, 22)], "a long, b long")
+    classes = connected_components(compared.filter("b < 12"))
+    links = near_duplicates.links_between_classes(compared, classes, near_duplicates.shingle_sets(docs)).collect()
+    assert {(min(r), max(r)) for r in links} == {(i, i + 1) for i in range(12, 22, 2)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
