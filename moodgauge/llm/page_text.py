@@ -48,6 +48,8 @@ BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd"
                        "figcaption", "summary", "address", "hr", "fieldset", "legend"}
 MAIN = {"article", "main"}
 BOILERPLATE = {"head", "header", "nav", "aside", "footer", "form", "menu", "dialog"}
+# An article inside one of these is not the page's own. Names, forms and an unclosed head around an article say nothing about it.
+BOILERPLATE_AROUND = {"header", "nav", "aside", "footer", "menu", "dialog"}
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|header|footer|comments?|replies|disqus|related|share|social|search)(?:$|[\s_-])", re.I)
@@ -99,7 +101,8 @@ def main_text(page: str, constant: frozenset[str]) -> str:
     for path, line in blocks(page):
         if path not in judged:
             inside = [i for i, c in enumerate(path) if c.partition(".")[0] in MAIN]
-            dropped = any(map(is_boilerplate, path[:inside[0]] + path[inside[0] + 1:] if inside else path))
+            around, within = (path[:inside[0]], path[inside[0] + 1:]) if inside else ((), path)
+            dropped = any(c.partition(".")[0] in BOILERPLATE_AROUND for c in around) or any(map(is_boilerplate, within))
             if not inside and constant:
                 dropped |= any("/".join(path[:i + 1]) in constant for i in range(len(path)))
             judged[path] = dropped, bool(inside)

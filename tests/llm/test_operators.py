@@ -277,6 +277,12 @@ def test_page_text_is_the_article(spark):
     assert main_text("<p>a<!-- never closed", frozenset()) == "a"
 
 
+@pytest.mark.parametrize("around", ["<div class='content with-sidebar'>", "<div class='no-sidebar'>", "<div id='header-fixed'>", "<form>"])
+def test_names_around_an_article_do_not_drop_it(around):
+    assert main_text(f"<body>{around}<article><p>kept</p><div class='share'>gone</div></article>", frozenset()) == "kept"
+    assert main_text("<aside><article>gone</article></aside><article>kept</article>", frozenset()) == "kept"
+
+
 def test_digest_of_repeats_is_of_the_bytes_left(docs, texts):
     row = remove_repeats(docs).filter("doc_id = 15").select(F.sha2("kept", 256).alias("digest")).first()
     assert row.digest == hashlib.sha256(texts[15].encode()).hexdigest()
