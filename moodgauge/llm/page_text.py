@@ -19,6 +19,7 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from moodgauge.sources.scratch import small_side, stored
 
 # Pages a container must occur on to belong to the template: this share of the host's, and this many
-# before an unchanging text counts as boilerplate.
+# with different text before an unchanging part counts as boilerplate.
 MIN_SHARE = 0.1
 MIN_CONSTANT_PAGES = 5
 MAX_BROADCAST_HOSTS = 20_000
@@ -117,25 +118,36 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
+def text_hash(lines: Iterable[str]) -> int:
+    digest = hashlib.blake2b("\n".join(lines).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
 def page_containers(pages: DataFrame) -> DataFrame:
-    """(host, page, path, parent, times, content): each container of each page, how often it occurs and a hash of its text."""
+    """(host, page, path, parent, times, content, whole): each container of each page and how often it occurs.
+
+    ``content`` is a hash of its text and ``whole`` one of the text it is a part of.
+    """
     def read(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page, source in zip(batch["host"], batch["page"], batch["html"]):
                 times: dict[str, int] = {}
                 texts: dict[str, list[str]] = {}
+                lines: list[str] = []
                 for path, line in blocks(source or ""):
                     if not line:
                         times["/".join(path)] = times.get("/".join(path), 0) + 1
-                    elif not any(c.partition(".")[0] in MAIN for c in path):
+                        continue
+                    lines.append(line)
+                    if not any(c.partition(".")[0] in MAIN for c in path):
                         for i in range(len(path)):
                             texts.setdefault("/".join(path[:i + 1]), []).append(line)
-                rows += [(host, page, p, p.rpartition("/")[0], n, "\n".join(texts.get(p, ()))) for p, n in times.items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "path", "parent", "times", "content"])
+                whole = text_hash(lines)
+                rows += [(host, page, p, p.rpartition("/")[0], n, text_hash(texts.get(p, ())), whole) for p, n in times.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "parent", "times", "content", "whole"])
 
-    return pages.mapInPandas(read, "host string, page long, path string, parent string, times long, content string").withColumn(
-        "content", F.xxhash64("content"))
+    return pages.mapInPandas(read, "host string, page long, path string, parent string, times long, content long, whole long")
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
@@ -143,7 +155,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     containers = page_containers(pages)
     paths = stored(containers.groupBy("host", "path", "parent").agg(
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"),
-        (F.min("content") == F.max("content")).alias("unchanging")), "containers")
+        # Copies of a page show nothing: the text around an unchanging part must vary.
+        ((F.min("content") == F.max("content")) & (F.countDistinct("whole") >= MIN_CONSTANT_PAGES)).alias("unchanging")), "containers")
     sizes = paths.groupBy("host").agg(F.max("pages").alias("host_pages"))
     frequent = paths.join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("host_pages"))
     classes = frequent.groupBy("host", "vector").agg(
@@ -152,7 +165,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     nested = (classes.select("host", "pages", F.explode("members").alias("m")).select("host", "pages", "m.*")
               .join(outer, ["host", "parent"], "left")
               .filter((F.col("parent") == "") | (F.col("parent_pages") >= F.col("pages"))))
-    constant = F.when(F.col("unchanging") & (F.col("pages") >= MIN_CONSTANT_PAGES) & (F.col("parent") != ""), F.col("path"))
+    constant = F.when(F.col("unchanging") & (F.col("parent") != ""), F.col("path"))
     return nested.groupBy("host").agg(F.collect_list("path").alias("template"), F.collect_list(constant).alias("constant"))
 
 

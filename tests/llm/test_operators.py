@@ -283,6 +283,14 @@ def test_names_around_an_article_do_not_drop_it(around):
     assert main_text("<aside><article>gone</article></aside><article>kept</article>", frozenset()) == "kept"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rows = [(i, f"http://copies.test/{i}", "<html><body><div class='post'>same text</div></body></html>") for i in range(8)]
+    rows += [(i, f"http://mixed.test/{i}", f"<html><body><p>{i}</p></body></html>") for i in range(10, 20)]
+    rows += [(i, f"http://mixed.test/{i}", "<html><body><div class='story'>told again</div></body></html>") for i in range(20, 26)]
+    got = {r.page_id: r.text for r in extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict.fromkeys(range(8), "same text"), **{i: str(i) for i in range(10, 20)}, **dict.fromkeys(range(20, 26), "told again")}
+
+
 def test_digest_of_repeats_is_of_the_bytes_left(docs, texts):
     row = remove_repeats(docs).filter("doc_id = 15").select(F.sha2("kept", 256).alias("digest")).first()
     assert row.digest == hashlib.sha256(texts[15].encode()).hexdigest()
