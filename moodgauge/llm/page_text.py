@@ -104,8 +104,10 @@ def main_text(page: str, constant: frozenset[str]) -> str:
             inside = [i for i, c in enumerate(path) if c.partition(".")[0] in MAIN]
             around, within = (path[:inside[0]], path[inside[0] + 1:]) if inside else ((), path)
             dropped = any(c.partition(".")[0] in BOILERPLATE_AROUND for c in around) or any(map(is_boilerplate, within))
-            if not inside and constant:
-                dropped |= any("/".join(path[:i + 1]) in constant for i in range(len(path)))
+            if constant:
+                # What surrounds the article can be unchanging where only adverts beside it vary.
+                first = inside[0] + 1 if inside else 0
+                dropped |= any("/".join(path[:i + 1]) in constant for i in range(first, len(path)))
             judged[path] = dropped, bool(inside)
         dropped, in_main = judged[path]
         has_main |= in_main and not dropped
@@ -126,7 +128,8 @@ def text_hash(lines: Iterable[str]) -> int:
 def page_containers(pages: DataFrame) -> DataFrame:
     """(host, page, path, parent, times, content, whole): each container of each page and how often it occurs.
 
-    ``content`` is a hash of its text and ``whole`` one of the text it is a part of.
+    ``content`` is a hash of its text and ``whole`` one of the text it is a part of: that of the article and main
+    elements for what stands in them, else the page's.
     """
     def read(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         for batch in batches:
@@ -135,23 +138,30 @@ def page_containers(pages: DataFrame) -> DataFrame:
                 times: dict[str, int] = {}
                 texts: dict[str, list[str]] = {}
                 lines: list[str] = []
+                main_lines: list[str] = []
+                inside_main: set[str] = set()
                 for path, line in blocks(source or ""):
+                    in_main = any(c.partition(".")[0] in MAIN for c in path)
                     if not line:
                         times["/".join(path)] = times.get("/".join(path), 0) + 1
+                        if in_main:
+                            inside_main.add("/".join(path))
                         continue
                     lines.append(line)
-                    if not any(c.partition(".")[0] in MAIN for c in path):
-                        for i in range(len(path)):
-                            texts.setdefault("/".join(path[:i + 1]), []).append(line)
-                whole = text_hash(lines)
-                rows += [(host, page, p, p.rpartition("/")[0], n, text_hash(texts.get(p, ())), whole) for p, n in times.items()]
+                    if in_main:
+                        main_lines.append(line)
+                    for i in range(len(path)):
+                        texts.setdefault("/".join(path[:i + 1]), []).append(line)
+                whole, main_whole = text_hash(lines), text_hash(main_lines)
+                rows += [(host, page, p, p.rpartition("/")[0], n, text_hash(texts.get(p, ())), main_whole if p in inside_main else whole)
+                         for p, n in times.items()]
             yield pd.DataFrame(rows, columns=["host", "page", "path", "parent", "times", "content", "whole"])
 
     return pages.mapInPandas(read, "host string, page long, path string, parent string, times long, content long, whole long")
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(host, template, constant): the paths of each host's template, and those whose text never changes."""
+    """(host, constant): the paths of each host's template whose text never changes."""
     containers = page_containers(pages)
     paths = stored(containers.groupBy("host", "path", "parent").agg(
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"),
@@ -166,7 +176,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
               .join(outer, ["host", "parent"], "left")
               .filter((F.col("parent") == "") | (F.col("parent_pages") >= F.col("pages"))))
     constant = F.when(F.col("unchanging") & (F.col("parent") != ""), F.col("path"))
-    return nested.groupBy("host").agg(F.collect_list("path").alias("template"), F.collect_list(constant).alias("constant"))
+    return nested.groupBy("host").agg(F.collect_list(constant).alias("constant"))
 
 
 def extract_page_text(pages: DataFrame, url: str = "url", source: str = "html", into: str = "text") -> DataFrame:

@@ -291,6 +291,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {**dict.fromkeys(range(8), "same text"), **{i: str(i) for i in range(10, 20)}, **dict.fromkeys(range(20, 26), "told again")}
 
 
+def test_unchanging_parts_inside_main_are_template(spark):
+    page = "<body><main><div class='box'>Read our terms</div><div class='story'><p>{0}</p></div></main><div class='x'>{1}</div></body>"
+    rows = [(i, f"http://news.test/{i}", page.format(f"story {i}", "")) for i in range(8)]
+    rows += [(i, f"http://copies.test/{i}", page.format("one story", i)) for i in range(10, 18)]
+    got = {r.page_id: r.text for r in extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"story {i}" for i in range(8)}, **dict.fromkeys(range(10, 18), "Read our terms\none story")}
+
+
 def test_digest_of_repeats_is_of_the_bytes_left(docs, texts):
     row = remove_repeats(docs).filter("doc_id = 15").select(F.sha2("kept", 256).alias("digest")).first()
     assert row.digest == hashlib.sha256(texts[15].encode()).hexdigest()
