@@ -5,8 +5,8 @@ This is what a suffix array of the whole corpus would show, found without sortin
 1. Each 100-byte window is assigned to one of its 32-byte grams, the one with the least hash. Equal
    windows choose the same gram at the same place, so it is enough to compare windows of one gram.
    Neighbouring windows with the same gram form a segment: about one per 35 bytes.
-2. Segments are put into buckets by their gram, and buckets are refined by the grams at later
-   offsets: segments that agree in all of them are equal, and all but the earliest are repeats.
+2. Segments are put into buckets by their gram. Those whose 64-bit hashes of all their grams agree are
+   taken as equal, and all but the earliest are repeats; no refinement is needed for them.
 3. Where one gram occurs in different segments, at the edges of repeats, the earliest of each is
    compared window by window. There the suffixes are bucketed by their first 8 bytes, and buckets are
    refined by the bucket numbers of later offsets: 8 bytes on, then 16, 32 and so on, each step
