@@ -13,7 +13,7 @@ folder, so that a later stage never computes an earlier one again. A stage's res
 next stage starts: that removes the intermediate tables the last one worked with, which take more room than the rows.
 
 Defined cases: NULL and empty texts fail the quality rules; rows that repeat another row are near copies of
-it and only one stays; extra columns are dropped at the start; empty tables give empty results.
+it and only one stays; a document without an id gets one made from its text, above all usual ids; extra columns are dropped at the start; empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -59,6 +59,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 @stage
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
     classes = near_duplicate_classes(docs)
     others = classes.filter("doc_id is null or doc_id <> class_id").select(F.col("doc_id").alias("other")).distinct()
     kept = docs.select(COLUMNS).join(others, F.col("doc_id").eqNullSafe(F.col("other")), "left_anti")

@@ -124,8 +124,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stored(sketch(docs), "sketches")
     # One document stands for all with the same text.
-    texts = stored(sketches.groupBy("copy").agg(F.min(F.struct("id", "signature")).alias("first"))
-                   .select("copy", "first.*"), "texts")
+    texts = stored(sketches.groupBy("copy").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "signature")).alias("first"))
+                   .select("copy", "first.id", "first.signature"), "texts")
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)),
                         lambda i: F.xxhash64(i, F.slice("signature", i * BAND + 1, F.lit(BAND))))

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from moodgauge.llm.near_duplicates import near_duplicate_classes
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, scratch_dir):
@@ -20,3 +21,14 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch_dir):
     assert {p.doc_id for p in pieces} == {1, 2, 7, 8, 9}
     tokens = {p.doc_id: p.doc_tokens for p in pieces}
     assert sum(p.length for p in pieces) == sum(tokens.values()) and tokens[8] < 0.75 * tokens[7]
+
+
+def test_documents_without_an_id_stay_once(spark):
+    say = lambda word: " ".join(f"{word}{i}" for i in range(60))
+    rows = [(None, say("a")), (None, say("b")), (None, say("b")), (None, say("c")), (5, say("c")), (6, say("c"))]
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == [say("a"), say("b"), say("c")]
+    assert {r.text: r.doc_id for r in kept}[say("c")] == 5 and len({r.doc_id for r in kept}) == 3
+    classes = {(r.doc_id, r.class_id) for r in near_duplicate_classes(docs.filter("text like 'c%'")).collect()}
+    assert classes == {(None, 5), (5, 5), (6, 5)}
