@@ -11,6 +11,9 @@ FEATURE_PREFIX = "sentiment_"
 # Pivoting makes one column per community; this many is the most a feature table may have.
 MAX_COMMUNITIES = 2000
 PARTY_CODES = {"D": 0, "R": 1}
+# Eras of office and the day each began.
+FIRST_ERA = "era1"
+ERA_STARTS = [("2017-01-20", "era2"), ("2021-01-20", "era3"), ("2025-01-20", "era4")]
 
 
 def community_pivot(weekly: DataFrame, communities: list[str] | None = None) -> DataFrame:
@@ -54,6 +57,24 @@ def feature_matrix(community_weekly: DataFrame, approval_weekly: DataFrame, term
     return era_of(out, terms, "week")
 
 
+def era_of_week(week) -> F.Column:
+    """The era of a week by the fixed days on which eras began."""
+    out = F.lit(FIRST_ERA)
+    for began, era in ERA_STARTS:
+        out = F.when(week >= F.lit(began).cast("date"), F.lit(era)).otherwise(out)
+    return out
+
+
+def era_feature_rows(community_weekly: DataFrame, approval_weekly: DataFrame, era: str) -> DataFrame:
+    """Weekly sentiment of every community in one era, beside each party's approval of the week.
+
+    A week polled under both parties gives two rows a community, one without polls a row with NULLs.
+    """
+    rows = community_weekly.withColumn("era", era_of_week(F.col("week"))).filter(F.col("era") == era)
+    return rows.join(approval_weekly.select("week", "party", "approving"), "week", "left").select(
+        "week", "era", "subreddit", "sentiment", party_code(F.col("party")).alias("party"), "approving")
+
+
 def feature_columns(features: DataFrame) -> list[str]:
     """The model's feature columns: every community sentiment column and the party."""
     return [c for c in features.columns if c.startswith(FEATURE_PREFIX)] + ["party"]

@@ -87,8 +87,3 @@ def epoch_bounds_filter(raw: DataFrame, start=None, end=None) -> DataFrame:
     if start is not None:
         cond = cond & (F.col("created_utc") >= F.lit(math.ceil(epoch(start))))
     return raw.filter(cond)
-
-
-def era_filter(df: DataFrame, era: str, col: str = "era") -> DataFrame:
-    """Rows of one era."""
-    return df.filter(F.col(col) == era)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,55 +25,38 @@ def compact(features: DataFrame) -> DataFrame:
     return features.coalesce(1)
 
 
-def feature_assemble(df: DataFrame, cols: list[str], output: str = "features") -> DataFrame:
-    """Pack feature columns into one vector column, skipping rows with any missing value."""
-    return VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="skip").transform(df)
-
-
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add ``prediction`` from a fitted pipeline."""
-    return model.transform(df)
-
-
-def fit_all_rows(features: DataFrame, cols: list[str], label: str = "approving", **overrides) -> tuple[PipelineModel, DataFrame]:
-    """Fit on every row with a label and all features; rows with any missing value are skipped."""
-    kept = compact(features.filter(F.col(label).isNotNull()))
-    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="skip")
-    model = Pipeline(stages=[assembler, gbt(label, **overrides)]).fit(kept)
-    return model, model.transform(kept)
-
-
 def usable_columns(train: DataFrame, cols: list[str]) -> list[str]:
     """Feature columns with at least one value among the training rows."""
-    counts = train.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first()
+    counts = train.agg(*[F.count(quoted(c)).alias(c) for c in cols]).first()
     return [c for c in cols if counts[c] > 0]
 
 
-def with_missing_flags(df: DataFrame, cols: list[str]) -> DataFrame:
-    """A 0/1 ``missing_<col>`` flag per column."""
-    return df.withColumns({f"missing_{c}": F.col(c).isNull().cast("double") for c in cols})
-
+def quoted(name: str) -> str:
+    """A column name as SQL text; names come from community names and can hold any character."""
+    return "`" + name.replace("`", "``") + "`"
 
-def fit_holdout(split: DataFrame, cols: list[str], label: str = "approving", **overrides) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Fit on the training rows keeping rows with gaps: mean imputation from training rows plus flags."""
-    train = compact(split.filter(~F.col("is_test")))
-    test = split.filter(F.col("is_test"))
-    usable = usable_columns(train, cols)
-    if not usable:
-        raise ValueError("no feature column has a value in the training rows")
-    imputed = [f"imputed_{c}" for c in usable]
-    flags = [f"missing_{c}" for c in usable]
 
-    def prep(df: DataFrame) -> DataFrame:
-        return with_missing_flags(df.withColumns({c: F.col(c).cast("double") for c in usable}), usable)
+def fit_regressor(train: DataFrame, cols: list[str], label: str = "approving", **overrides) -> PipelineModel:
+    """Fit boosted trees on every row of ``train``, rows with missing features included.
 
-    pipeline = Pipeline(stages=[
-        Imputer(inputCols=usable, outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed + flags, outputCol="features", handleInvalid="keep"),
+    A missing value becomes its column's mean over the training rows and is marked in a flag of
+    its own; columns without any value are left out, and if all are, the mean label is predicted.
+    All of this is part of the fitted pipeline, so a saved model takes raw feature rows.
+    ``train`` needs a label in every row.
+    """
+    usable = usable_columns(train, cols)
+    values = [f"value_{i}" for i in range(len(usable))]
+    flags = [f"missing_{i}" for i in range(len(usable))]
+    imputed = [f"imputed_{i}" for i in range(len(usable))]
+    numbers = ["0D AS no_value"] + [
+        f"CAST({quoted(c)} AS DOUBLE) AS {v}, CAST({quoted(c)} IS NULL AS DOUBLE) AS {m}"
+        for c, v, m in zip(usable, values, flags)]
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__"),
+        *([Imputer(inputCols=values, outputCols=imputed, strategy="mean")] if usable else []),
+        VectorAssembler(inputCols=imputed + flags or ["no_value"], outputCol="features"),
         gbt(label, **overrides),
-    ])
-    model = pipeline.fit(prep(train))
-    return model, prep(train), model.transform(prep(test))
+    ]).fit(compact(train))
 
 
 def regression_metrics(predictions: DataFrame, n_train: int | DataFrame, label: str = "approving",

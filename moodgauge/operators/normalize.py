@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from moodgauge.functions.dates import epoch_to_timestamp
 from moodgauge.functions.text import DEFAULT_ORIGIN, absolute_permalink, is_root
-from moodgauge.schemas import COMMENT_COLUMNS, POST_COLUMNS
 
 MISSING_AUTHOR = "None"
 
@@ -88,13 +87,3 @@ def normalize_comment_columns(comments: DataFrame, origin: str = DEFAULT_ORIGIN,
         F.coalesce(F.col("depth"), F.lit(0)).cast("int").alias("depth"),
         *keep,
     )
-
-
-def post_columns(df: DataFrame) -> DataFrame:
-    """The twelve clean post columns, in order."""
-    return df.select(*POST_COLUMNS)
-
-
-def comment_columns(df: DataFrame) -> DataFrame:
-    """The ten clean comment columns, in order."""
-    return df.select(*COMMENT_COLUMNS)

@@ -53,18 +53,19 @@ def term_party(polls: DataFrame, terms: DataFrame) -> DataFrame:
     return polls.join(terms.select("term", "party"), "term", "left")
 
 
-def expand_to_days(polls: DataFrame) -> DataFrame:
+def valid_period():
+    """Whether a parsed poll row has field days: both dates, in order."""
+    return (F.col("start_parsed").isNotNull() & F.col("end_parsed").isNotNull()
+            & (F.col("end_parsed") >= F.col("start_parsed")))
+
+
+def expand_to_days(polls: DataFrame, keep: tuple[str, ...] = ("approving", "disapproving", "unsure", "party")) -> DataFrame:
     """One row per calendar day of each valid poll period, start and end inclusive.
 
     Missing or reversed periods give no rows (``sequence`` would count backwards).
     """
-    valid = polls.filter(
-        F.col("start_parsed").isNotNull() & F.col("end_parsed").isNotNull()
-        & (F.col("end_parsed") >= F.col("start_parsed")))
-    return valid.select(
-        F.explode(F.sequence(F.col("start_parsed"), F.col("end_parsed"))).alias("date"),
-        "approving", "disapproving", "unsure", "party",
-    )
+    return polls.filter(valid_period()).select(
+        F.explode(F.sequence(F.col("start_parsed"), F.col("end_parsed"))).alias("date"), *keep)
 
 
 def approval_daily(polls: DataFrame, terms: DataFrame) -> DataFrame:

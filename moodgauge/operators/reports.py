@@ -156,14 +156,13 @@ def correlation_matrix(df: DataFrame, variables: list[str] | None = None) -> Dat
     return upper.unionByName(lower)
 
 
-def era_of(df: DataFrame, terms: DataFrame, date_col: str) -> DataFrame:
-    """Add the era of the term in office on ``date_col``.
+def era_of(df: DataFrame, terms: DataFrame, date_col: str, column: str = "era") -> DataFrame:
+    """Add the era (or another ``column``) of the term in office on ``date_col``.
 
     A range condition, so the planner joins by broadcasting the terms table, which it does
     when the table's measured size is under the broadcast threshold (one row per term).
     """
-    t = terms.select(F.col("took_office").alias("__from"), F.col("left_office").alias("__to"),
-                     F.col("era"))
+    t = terms.select(F.col("took_office").alias("__from"), F.col("left_office").alias("__to"), column)
     cond = (F.col(date_col) >= F.col("__from")) & (
         F.col("__to").isNull() | (F.col(date_col) < F.col("__to")))
     return df.join(t, cond, "left").drop("__from", "__to")

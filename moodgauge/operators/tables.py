@@ -1,11 +1,10 @@
-"""Whole-table helpers: stacking, previews, missing values."""
+"""Whole-table helpers."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql import DataFrame
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -13,20 +12,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     if not dfs:
         raise ValueError("nothing to stack")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def ordered_preview(df: DataFrame, order: list[str | Column], n: int | None = None) -> DataFrame:
-    """Rows sorted ascending by ``order``; with ``n``, only the first n (a top-n, not a full sort)."""
-    ordered = df.orderBy(*order)
-    return ordered if n is None else ordered.limit(n)
-
-
-def zero_fill(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Every NULL in the numeric columns (or the given ones) becomes 0."""
-    cols = cols or [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    return df.fillna(0, subset=cols)
-
-
-def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows with a value in every one of ``cols``."""
-    return df.dropna(subset=cols)

@@ -29,11 +29,10 @@ def reply_links(raw_comments: DataFrame) -> DataFrame:
 CHECKPOINT_EVERY = 8
 
 
-def comment_tree_flatten(raw_comments: DataFrame, max_levels: int | None = None) -> DataFrame:
+def comment_tree_flatten(raw_comments: DataFrame) -> DataFrame:
     """Every comment reachable from its post through reply links, with its level (0 at top).
 
-    Breadth first, one join per level and no depth cap (``max_levels`` only guards against
-    runaway input). The child links are shuffled once by (post, parent comment) and
+    Breadth first, one join per level and no depth cap. The child links are shuffled once by (post, parent comment) and
     checkpointed, so each level shuffles only the current frontier. Levels are kept in
     memory (spilling to disk), every few levels are checkpointed to keep lineage short, and
     the finished tree is checkpointed once before the cached levels are released. A comment
@@ -56,8 +55,6 @@ def comment_tree_flatten(raw_comments: DataFrame, max_levels: int | None = None)
     depth = 0
     while not level.isEmpty():
         depth += 1
-        if max_levels is not None and depth > max_levels:
-            break
         frontier = level.select("post_id", F.col("comment_id").alias("parent_comment"), "level")
         level = (children.join(frontier, ["post_id", "parent_comment"], "inner")
                  .select("post_id", "comment_id", "parent_id", (F.col("level") + 1).alias("level")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from moodgauge.functions import dates, metrics
 from moodgauge.functions.sentiment import Lexicon, add_score, sentiment_category
@@ -12,6 +13,11 @@ METRIC_COLUMNS = [
     "avg_post_sentiment", "avg_post_score", "pct_positive_posts", "pct_negative_posts",
     "avg_comment_sentiment", "avg_comment_score", "pct_positive_comments", "pct_negative_comments",
 ]
+# What ``weekly_sums`` gives per (year, ISO week).
+SUMS = StructType([StructField("year", IntegerType()), StructField("week", IntegerType())] + [
+    StructField(f"{kind}_{name}", kept) for kind in ("post", "comment")
+    for name, kept in (("rows", LongType()), ("sentiment_sum", DoubleType()), ("score_sum", DoubleType()),
+                       ("positive", LongType()), ("negative", LongType()))])
 WEEKLY_COLUMNS = METRIC_COLUMNS + ["weighted_sentiment", "sentiment_index"]
 
 
@@ -20,7 +26,8 @@ def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
 
     A small landed file can hold only a few row groups, hence a few scan tasks; a large input
     already has more partitions than cores and is left as it is, so this never adds a
-    shuffle at scale. Batch inputs only: a stream is left alone.
+    shuffle at scale. For rows straight from a scan, whose partitions are known without running
+    anything; a stream is left alone.
     """
     if df.isStreaming:
         return df

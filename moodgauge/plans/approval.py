@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from moodgauge.operators import polls as ops
 from moodgauge.operators import summaries
 from moodgauge.plans import sql_parts as sql
-from moodgauge.sources import html, tables
-from moodgauge.sources.catalog import table_overwrite
+from moodgauge.schemas import APPROVAL
+from moodgauge.sources import csv_io, html, tables
+from moodgauge.sources.catalog import table_folder, table_overwrite
 
 APPROVAL_TABLE = "approval"
 POLL_QUARANTINE_TABLE = "polls_quarantine"
+EXPORT_TABLE = "approval_export"
+# Approval columns and their headings in exported files.
+EXPORT_HEADER = {"date": "date", "approving": "Approving", "disapproving": "Disapproving", "unsure": "Unsure/NoData",
+                 "party": "party"}
 
 
 def approval_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +30,17 @@ def approval_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_overwrite(approval_rows(spark, data_dir), APPROVAL_TABLE)
 
 
+def approval_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the daily approval rows as CSV files and return what the files hold, with types restored.
+
+    The files are those of a CSV table of the output database, so a new export replaces the last
+    one; ``table_folder`` tells where they are.
+    """
+    rows = approval_rows(spark, data_dir).select(*[F.col(c).alias(heading) for c, heading in EXPORT_HEADER.items()])
+    table_overwrite(rows, EXPORT_TABLE, "csv", header="true")
+    return csv_io.csv_folder_scan(spark, table_folder(spark, EXPORT_TABLE), APPROVAL)
+
+
 def poll_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every poll row; write the failing ones with their reason to the quarantine table."""
     checked = ops.validate_polls(tables.polls(spark, data_dir))
@@ -130,6 +146,9 @@ APPROVAL_WEEKLY_BY_PARTY_SQL = sql.with_ctes(*sql.APPROVAL_PARTS, """SELECT CAST
   party, avg(approving) AS approving, count(*) AS poll_days
 FROM approval GROUP BY ALL""")
 
+APPROVAL_CSV_EXPORT_SQL = sql.with_ctes(
+    *sql.APPROVAL_PARTS, "SELECT date, approving, disapproving, unsure, nullif(party, '') AS party FROM approval")
+
 _MEANS = "avg(approving) AS avg_approval, avg(disapproving) AS avg_disapproval"
 _EXTREMES = ("min(approving) AS min_approval, max(approving) AS max_approval, "
              "min(disapproving) AS min_disapproval, max(disapproving) AS max_disapproval")

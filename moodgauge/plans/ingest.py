@@ -9,11 +9,15 @@ from moodgauge.config import output_database, qualified
 from moodgauge.operators.normalize import validate_comments
 from moodgauge.operators.snapshots import row_count
 from moodgauge.operators.tables import union_all
+from moodgauge.plans import sql_parts as sql
+from moodgauge.schemas import APPROVAL, COMMENTS, POSTS
 from moodgauge.sources import tables
 from moodgauge.sources.catalog import table_append, table_overwrite
+from moodgauge.sources.csv_io import csv_folder_scan
 
 BRONZE_TABLES = {"raw_posts": "posts_bronze", "raw_comments": "comments_bronze", "polls": "polls_bronze"}
 COMMENT_QUARANTINE_TABLE = "comments_quarantine"
+COLLECTED_TABLES = {"posts": "posts_collected", "comments": "comments_collected", "approval": "approval_collected"}
 
 
 def file_stamp(source_file) -> F.Column:
@@ -98,6 +102,28 @@ def raw_ingest_restart(spark: SparkSession, data_dir: str, landed_until: str | N
     return union_all(*out)
 
 
+def loaded_summary(table: DataFrame, name: str, time_col: str, text_col: str | None) -> DataFrame:
+    """One row on a loaded table: its rows, the days they span and the characters of their text."""
+    day = F.to_date(F.col(time_col))
+    chars = F.coalesce(F.sum(F.length(text_col)), F.lit(0)) if text_col else F.lit(None)
+    return table.agg(F.count(F.lit(1)).alias("row_count"), F.min(day).alias("first_day"), F.max(day).alias("last_day"),
+                     chars.cast("long").alias("text_chars")).select(F.lit(name).alias("table_name"), "*")
+
+
+def collected_csv_ingest(spark: SparkSession, posts_folder: str, comments_folder: str, approval_folder: str) -> DataFrame:
+    """Load every CSV file of the collector's post and comment folders and of an approval export into typed tables.
+
+    Files of other kinds are ignored. Every record becomes a row, repeats included; an empty field
+    is NULL. The tables are replaced, so loading the folders again gives the same tables.
+    """
+    sources = [("posts", posts_folder, POSTS, "created_utc", "title"),
+               ("comments", comments_folder, COMMENTS, "created_utc", "body"),
+               ("approval", approval_folder, APPROVAL, "date", None)]
+    return union_all(*[
+        loaded_summary(table_overwrite(csv_folder_scan(spark, folder, schema), COLLECTED_TABLES[name]), name, time_col, text_col)
+        for name, folder, schema, time_col, text_col in sources])
+
+
 def raw_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed comment; quarantined records, with all raw columns and reason, are written."""
     checked = validate_comments(tables.raw_comments(spark, data_dir))
@@ -120,3 +146,9 @@ FROM (SELECT *, CASE
     WHEN score IS NULL THEN 'missing_score'
     WHEN NOT coalesce(starts_with(parent_id, 't3_') OR starts_with(parent_id, 't1_'), false) THEN 'bad_parent'
   END AS reason FROM raw_comments)"""
+COLLECTED_CSV_INGEST_SQL = sql.with_ctes(sql.POSTS, sql.COMMENTS, *sql.APPROVAL_PARTS, """SELECT 'posts' AS table_name,
+  count(*) AS row_count, CAST(min(created_utc) AS DATE) AS first_day, CAST(max(created_utc) AS DATE) AS last_day,
+  CAST(coalesce(sum(length(title)), 0) AS BIGINT) AS text_chars FROM posts_n
+UNION ALL SELECT 'comments', count(*), CAST(min(created_utc) AS DATE), CAST(max(created_utc) AS DATE),
+  CAST(coalesce(sum(length(body)), 0) AS BIGINT) FROM comments_n
+UNION ALL SELECT 'approval', count(*), min(date), max(date), NULL FROM approval""")

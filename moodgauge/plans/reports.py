@@ -7,35 +7,44 @@ from pyspark.sql import functions as F
 
 from moodgauge.config import qualified
 from moodgauge.functions import dates
-
-from moodgauge.operators import reports, weekly
+from moodgauge.operators import reports, revisions, weekly
+from moodgauge.operators.normalize import comment_normalize, post_normalize
+from moodgauge.operators.tables import union_all
 from moodgauge.plans import sentiment
 from moodgauge.plans.approval import approval_rows
 from moodgauge.plans import sql_parts as sql
 from moodgauge.sources import tables
-from moodgauge.sources.catalog import table_overwrite, view_publish
+from moodgauge.sources.catalog import table_overwrite, table_scan, view_publish
 
 SENTIMENT_VIEW = "sentiment_approval_view"
 COMPARISON_VIEW = "method_comparison_view"
 CHANGE_VIEW = "approval_change_view"
 CHANGE_TABLE = "approval_changes"
-DASHBOARD_TABLE = "dashboard"
+DASHBOARD_TABLE = "dashboard_table"
+SERIES_TABLE = "dashboard_series"
+CORRELATION_TABLE = "correlation_matrix"
 
 
 def _ordered_select(columns: list[str], table: str) -> str:
     return f"SELECT {', '.join(columns)} FROM {table} ORDER BY week_start_date"
 
 
-def publish_sentiment_view(spark: SparkSession) -> DataFrame:
+def publish_sentiment_view(spark: SparkSession, combined_table: str = sentiment.COMBINED_TABLE) -> DataFrame:
     """The reporting view over the combined table, ordered by week start."""
-    return view_publish(spark, SENTIMENT_VIEW,
-                        _ordered_select(reports.VIEW_COLUMNS, qualified(spark, sentiment.COMBINED_TABLE)))
+    return view_publish(spark, SENTIMENT_VIEW, _ordered_select(reports.VIEW_COLUMNS, qualified(spark, combined_table)))
 
 
-def publish_comparison_view(spark: SparkSession) -> DataFrame:
+def publish_comparison_view(spark: SparkSession, combined_table: str = sentiment.COMBINED_TABLE) -> DataFrame:
     """The method-comparison view over the combined table, ordered by week start."""
     return view_publish(spark, COMPARISON_VIEW,
-                        _ordered_select(reports.COMPARISON_COLUMNS, qualified(spark, sentiment.COMBINED_TABLE)))
+                        _ordered_select(reports.COMPARISON_COLUMNS, qualified(spark, combined_table)))
+
+
+def publish_change_view(combined: DataFrame) -> DataFrame:
+    """Write the changes between the readings of a combined table and publish them ordered by week start."""
+    spark = combined.sparkSession
+    table_overwrite(reports.approval_change(combined), CHANGE_TABLE)
+    return view_publish(spark, CHANGE_VIEW, _ordered_select(["*"], qualified(spark, CHANGE_TABLE)))
 
 
 def sentiment_approval_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +88,32 @@ def approval_change_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The changes are written as a table and the view reads that table.
     """
-    combined = sentiment.sentiment_approval_combined(spark, data_dir)
-    table_overwrite(reports.approval_change(combined), CHANGE_TABLE)
-    return view_publish(spark, CHANGE_VIEW, f"SELECT * FROM {qualified(spark, CHANGE_TABLE)}")
+    return publish_change_view(sentiment.sentiment_approval_combined(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, combined_table: str = sentiment.COMBINED_TABLE) -> DataFrame:
+    """Rebuild every dashboard view and table from a combined table that an earlier run wrote.
+
+    No text is scored. Returns one row per output with its number of rows and the weeks it spans.
+    A missing combined table raises ``LookupError`` before anything is published.
+    """
+    combined = table_scan(spark, combined_table)
+    view = reports.view_rows(combined)
+    publish_sentiment_view(spark, combined_table)
+    publish_comparison_view(spark, combined_table)
+    publish_change_view(combined)
+    table_overwrite(reports.dashboard_table(view, reports.comparison_rows(combined), fan_out=False), DASHBOARD_TABLE)
+    table_overwrite(reports.dashboard_series(view), SERIES_TABLE)
+    table_overwrite(reports.correlation_matrix(view), CORRELATION_TABLE)
+
+    def summary(name: str, kind: str) -> DataFrame:
+        rows = spark.table(qualified(spark, name))
+        week = F.col("week_start_date") if "week_start_date" in rows.columns else F.lit(None).cast("date")
+        return rows.agg(F.count(F.lit(1)).alias("row_count"), F.min(week).alias("first_week"), F.max(week).alias("last_week")
+                        ).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "*")
+
+    return union_all(*[summary(v, "view") for v in (SENTIMENT_VIEW, COMPARISON_VIEW, CHANGE_VIEW)],
+                     *[summary(t, "table") for t in (DASHBOARD_TABLE, SERIES_TABLE, CORRELATION_TABLE)])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +130,26 @@ def era_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored posts and comments per sentiment band."""
-    posts, comments = sentiment.write_scored_tables(spark, data_dir)
-    return reports.sentiment_category_counts(posts, comments)
+    return reports.sentiment_category_counts(*sentiment.scored_rows(spark, data_dir))
 
 
 def day_of_week_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, mean sentiment and positive share of posts and comments per weekday."""
-    posts, comments = sentiment.write_scored_tables(spark, data_dir)
-    return reports.day_of_week_sentiment(posts, comments)
+    return reports.day_of_week_sentiment(*sentiment.scored_rows(spark, data_dir))
+
+
+def sentiment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's sentiment as known when the week it predicts began, beside its final value."""
+    lexicon = sentiment.load_lexicon(spark, data_dir)
+    keep = ("collected_at",)
+    return revisions.sentiment_revisions(
+        weekly.score_posts(post_normalize(tables.raw_posts(spark, data_dir), keep=keep), lexicon),
+        weekly.score_comments(comment_normalize(tables.raw_comments(spark, data_dir), keep=keep), lexicon))
+
+
+def sentiment_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's change in comment sentiment comes from changed tone and how much from other authors."""
+    return revisions.sentiment_change_sources(sentiment.scored_comment_rows(spark, data_dir))
 
 
 def sentiment_lag_profile(spark: SparkSession, data_dir: str, max_lag: int = 8) -> DataFrame:
@@ -143,7 +187,7 @@ APPROVAL_CHANGE_VIEW_SQL = sql.with_ctes(*sql.COMBINED_PARTS, """ordered AS (
     """SELECT week_start_date, approving, sentiment_index * 100 AS sentiment_score, prev_index * 100 AS prev_sentiment_score,
   prev_approving AS prev_approval_rating, approving - prev_approving AS approval_rating_change,
   (sentiment_index - prev_index) * 100 AS sentiment_change
-FROM ordered WHERE prev_approving IS NOT NULL""")
+FROM ordered WHERE prev_approving IS NOT NULL ORDER BY week_start_date""")
 _VARS = ["approving", "sentiment_index", "pct_positive_posts", "pct_negative_posts", "pct_positive_comments",
          "pct_negative_comments"]
 CORRELATION_MATRIX_SQL = sql.with_ctes(*sql.COMBINED_PARTS, "pairs AS (" + "\n  UNION ALL ".join(
@@ -182,3 +226,26 @@ SENTIMENT_LAG_PROFILE_SQL = sql.with_ctes(
   {_PEARSON.format(x="a.approving", y="l.weighted_sentiment")} AS corr_weighted_sentiment
 FROM approval a JOIN lagged l ON l.reading_week = CAST(date_trunc('week', a.date) AS DATE)
 GROUP BY l.lag""")
+
+_NEXT_MONDAY = "CAST(date_trunc('week', created_utc) AS DATE) + 7"
+_KNOWN = f"epoch(collected_at) < epoch(CAST({_NEXT_MONDAY} AS TIMESTAMP)) AS known"
+SENTIMENT_REVISIONS_SQL = sql.with_ctes(
+    sql.POSTS.replace("SELECT subreddit,", "SELECT collected_at, subreddit,"), *sql.scored("p", "posts_n", "title"),
+    sql.COMMENTS.replace("SELECT post_id,", "SELECT collected_at, post_id,"), *sql.scored("c", "comments_n", "body"), f"""sides AS (
+  SELECT {_NEXT_MONDAY} AS week, 'post' AS kind, CAST(sentiment AS DOUBLE) AS s, {_KNOWN} FROM p_scored
+  UNION ALL SELECT {_NEXT_MONDAY}, 'comment', CAST(sentiment AS DOUBLE), {_KNOWN} FROM c_scored)""",
+    """SELECT week, count_if(known) AS known_rows, count(*) AS all_rows,
+  CASE WHEN count_if(known) > 0 THEN (coalesce(avg(s) FILTER (known AND kind = 'post'), 0)
+    + coalesce(avg(s) FILTER (known AND kind = 'comment'), 0)) / 2 END AS known_index,
+  (coalesce(avg(s) FILTER (kind = 'post'), 0) + coalesce(avg(s) FILTER (kind = 'comment'), 0)) / 2 AS final_index
+FROM sides GROUP BY week""")
+SENTIMENT_CHANGE_SOURCES_SQL = sql.with_ctes(*sql.SCORED_COMMENTS_PARTS, """tones AS (
+  SELECT CAST(date_trunc('week', created_utc) AS DATE) AS week, author, avg(CAST(sentiment AS DOUBLE)) AS tone
+  FROM c_scored WHERE author <> 'None' GROUP BY ALL)""",
+    "means AS (SELECT week, count(*) AS authors, avg(tone) AS tone FROM tones GROUP BY week)", """back AS (
+  SELECT a.week, count(*) AS authors, avg(a.tone - b.tone) AS change
+  FROM tones a JOIN tones b ON b.week = a.week - 7 AND b.author = a.author GROUP BY a.week)""",
+    """SELECT m.week, m.authors, p.authors AS previous_authors, coalesce(b.authors, 0) AS returning_authors,
+  round(m.tone - p.tone, 10) AS sentiment_change, round(b.change, 10) AS tone_change,
+  round(m.tone - p.tone - b.change, 10) AS turnover_change
+FROM means m JOIN means p ON p.week = m.week - 7 LEFT JOIN back b ON b.week = m.week""")

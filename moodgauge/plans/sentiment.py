@@ -59,6 +59,12 @@ def scored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_overwrite(scored_comment_rows(spark, data_dir), SCORED_COMMENTS_TABLE)
 
 
+def scored_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scored posts and comments as lazy plans with one lexicon load, for jobs that read them once."""
+    lexicon = load_lexicon(spark, data_dir)
+    return scored_post_rows(spark, data_dir, lexicon), scored_comment_rows(spark, data_dir, lexicon)
+
+
 def write_scored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write both scored tables with one lexicon load and return them as written."""
     lexicon = load_lexicon(spark, data_dir)
@@ -69,9 +75,7 @@ def write_scored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly post and comment measures per (calendar year, ISO week)."""
-    lexicon = load_lexicon(spark, data_dir)
-    return weekly.weekly_sentiment(scored_post_rows(spark, data_dir, lexicon),
-                                   scored_comment_rows(spark, data_dir, lexicon))
+    return weekly.weekly_sentiment(*scored_rows(spark, data_dir))
 
 
 def sentiment_approval_combined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +91,8 @@ def sentiment_approval_combined(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sentiment_approval_monday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship alignment on Monday-started weeks, free of year-boundary collisions."""
-    posts, comments = write_scored_tables(spark, data_dir)
     combined = alignment.approval_with_monday_sentiment(
-        approval_rows(spark, data_dir), weekly.weekly_sentiment_monday(posts, comments))
+        approval_rows(spark, data_dir), weekly.weekly_sentiment_monday(*scored_rows(spark, data_dir)))
     return table_overwrite(combined, MONDAY_TABLE)
 
 

@@ -15,10 +15,19 @@ from moodgauge.schemas import COMMENTS
 from moodgauge.sources import csv_io, tables
 
 
+# A CSV folder has at least this many files, so that none is much larger than the rest; more data makes more.
+MIN_CSV_FILES = 4
+
+
+def write_csv_files(rows: DataFrame, folder: str) -> None:
+    """Write rows straight from a scan as several collector-dialect CSV files in one new folder."""
+    csv_io.csv_write(rows, folder, max(MIN_CSV_FILES, rows.rdd.getNumPartitions()))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write clean comments as collector-dialect CSV files in one folder and read the folder back."""
     folder = folder or new_scratch_dir(spark, "comments-csv")
-    csv_io.csv_write(comment_normalize(tables.raw_comments(spark, data_dir)), folder)
+    write_csv_files(comment_normalize(tables.raw_comments(spark, data_dir)), folder)
     return csv_io.csv_folder_scan(spark, folder, COMMENTS)
 
 

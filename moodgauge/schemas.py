@@ -52,6 +52,27 @@ POLL_PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+# Polls with the pollster who ran them.
+POLLSTER_POLLS = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("term", T.StringType()),
+    T.StructField("pollster", T.StringType()),
+    T.StructField("sample_size", T.LongType()),
+    T.StructField("start_date", T.StringType()),
+    T.StructField("end_date", T.StringType()),
+    T.StructField("approving", T.DoubleType()),
+    T.StructField("disapproving", T.DoubleType()),
+    T.StructField("unsure", T.DoubleType()),
+])
+
+# Texts with the sentiment band a reader gave them.
+LEXICON_LABELS = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("band", T.StringType()),
+])
+
 TERMS = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("party", T.StringType()),

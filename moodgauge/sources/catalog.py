@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from moodgauge.config import output_database, qualified
 
 
-def table_overwrite(df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+def table_overwrite(df: DataFrame, table: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Replace a managed table's rows and schema and return the table as written."""
     spark = df.sparkSession
     name = qualified(spark, table)
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    df.write.mode("overwrite").format(fmt).options(**options).saveAsTable(name)
     return spark.table(name)
 
 
@@ -20,6 +20,12 @@ def table_append(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).saveAsTable(qualified(df.sparkSession, table))
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that holds a managed table's files."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(spark, table)}")
+    return details.filter("col_name = 'Location'").first()["data_type"]
+
+
 def view_publish(spark: SparkSession, view: str, select_sql: str) -> DataFrame:
     """Create or replace a named view of the output database and return it.
 

@@ -17,6 +17,8 @@ _SCHEMAS = {
     "poll_pages": schemas.POLL_PAGES,
     "terms": schemas.TERMS,
     "lexicon": schemas.LEXICON,
+    "pollster_polls": schemas.POLLSTER_POLLS,
+    "lexicon_labels": schemas.LEXICON_LABELS,
 }
 
 
@@ -56,3 +58,13 @@ def terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring words."""
     return read_table(spark, data_dir, "lexicon")
+
+
+def pollster_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls with the pollster who ran them."""
+    return read_table(spark, data_dir, "pollster_polls")
+
+
+def lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts with the sentiment band a reader gave them."""
+    return read_table(spark, data_dir, "lexicon_labels")

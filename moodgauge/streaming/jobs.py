@@ -13,7 +13,7 @@ from moodgauge.operators import weekly
 from moodgauge.operators.normalize import normalize_comment_columns, post_normalize, validate_comments
 from moodgauge.plans.snapshots import merge_latest
 from moodgauge.schemas import APPROVAL_COLUMNS, COMMENT_COLUMNS
-from moodgauge.streaming.common import BATCH_COLUMN, file_stream, read_batches, run, write_batch_once
+from moodgauge.streaming.common import file_stream, read_batches, run, write_batch_once
 
 SCORED_COMMENT_COLUMNS = COMMENT_COLUMNS + ["sentiment", "sentiment_category", "day_of_week"]
 WEEK = ["year", "week"]
@@ -102,6 +102,6 @@ def weekly_sentiment_stream(spark: SparkSession, posts_dir: str, comments_dir: s
 
 def weekly_sentiment_table(spark: SparkSession, sums_dir: str) -> DataFrame:
     """The ten weekly measures from the sums of all batches so far."""
-    sums = spark.read.parquet(sums_dir).drop(BATCH_COLUMN)
+    sums = read_batches(spark, sums_dir, weekly.SUMS)
     totals = sums.groupBy(*WEEK).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in WEEK])
     return weekly.weekly_measures(totals, WEEK)

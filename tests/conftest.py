@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["raw_posts", "raw_comments", "polls", "poll_pages", "terms", "lexicon"]
+TABLES = ["raw_posts", "raw_comments", "polls", "poll_pages", "terms", "lexicon", "pollster_polls", "lexicon_labels"]
 
 
 def data_dir(name: str) -> str:

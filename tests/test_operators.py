@@ -68,12 +68,10 @@ def test_zscore_within_year_and_community(spark):
     rows = [("a", TS(2020, 1, 1), 1), ("a", TS(2020, 2, 1), 2), ("a", TS(2020, 3, 1), 3),
             ("b", TS(2020, 1, 1), 5), ("c", TS(2020, 1, 1), 4), ("c", TS(2020, 2, 1), 4),
             (None, TS(2020, 1, 1), 7), (None, TS(2020, 1, 2), 9)]
-    df = spark.createDataFrame([(f"p{i}", f"c{i}", s, t, sc, "good") for i, (s, t, sc) in enumerate(rows)],
+    df = spark.createDataFrame([(f"p{i}", f"c{i}", s, t, sc, 0.5) for i, (s, t, sc) in enumerate(rows)],
                                "post_id string, comment_id string, subreddit string, created_utc timestamp_ntz, "
-                               "score long, body string")
-    from moodgauge.functions.sentiment import Lexicon
-    out = {r.comment_id: r for r in community.comment_engagement_sentiment(
-        df, Lexicon(polarity={"good": 0.5})).collect()}
+                               "score long, polarity double")
+    out = {r.comment_id: r for r in community.comment_engagement_sentiment(df).collect()}
     assert [out[f"c{i}"].score_z for i in range(3)] == pytest.approx([-1.0, 0.0, 1.0])
     assert out["c0"].sentiment_score == pytest.approx(-0.5)
     assert all(out[f"c{i}"].score_z is None for i in (3, 4, 5, 6, 7))

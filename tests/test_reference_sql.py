@@ -5,8 +5,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from moodgauge.plans import (approval, collection, community, ingest, model, reports, sentiment, snapshots,
-                             text_io, threads)
+from moodgauge.plans import (approval, collection, community, ingest, model, pollsters, reports, sentiment, snapshots,
+                             text_io, threads, words)
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -81,6 +81,17 @@ CASES = {
     "raw_validation_quarantine": (ingest.raw_validation_quarantine, ingest.RAW_VALIDATION_QUARANTINE_SQL),
     "csv_round_trip": (text_io.csv_round_trip, text_io.CSV_ROUND_TRIP_SQL),
     "era_counts": (model.era_counts, model.ERA_COUNTS_SQL),
+    "era_feature_rows": (model.era_feature_rows, model.ERA_FEATURE_ROWS_SQL),
+    "approval_csv_export": (approval.approval_csv_export, approval.APPROVAL_CSV_EXPORT_SQL),
+    "poll_house_effects": (pollsters.poll_house_effects, pollsters.POLL_HOUSE_EFFECTS_SQL),
+    "poll_average_trend": (pollsters.poll_average_trend, pollsters.POLL_AVERAGE_TREND_SQL),
+    "weekly_trending_words": (words.weekly_trending_words, words.WEEKLY_TRENDING_WORDS_SQL),
+    "lexicon_candidates": (words.lexicon_candidates, words.LEXICON_CANDIDATES_SQL),
+    "lexicon_accuracy": (words.lexicon_accuracy, words.LEXICON_ACCURACY_SQL),
+    "community_author_overlap": (community.community_author_overlap, community.COMMUNITY_AUTHOR_OVERLAP_SQL),
+    "reply_tone": (community.reply_tone, community.REPLY_TONE_SQL),
+    "sentiment_revisions": (reports.sentiment_revisions, reports.SENTIMENT_REVISIONS_SQL),
+    "sentiment_change_sources": (reports.sentiment_change_sources, reports.SENTIMENT_CHANGE_SOURCES_SQL),
 }
 
 

@@ -25,10 +25,11 @@ def test_reports_publish_their_views_and_tables(spark):
     reports.approval_change_view(spark, D)
     for view in ("sentiment_approval_view", "method_comparison_view", "approval_change_view"):
         assert spark.table(qualified(spark, view)).count() > 0
-    for table in ("posts_scored", "comments_scored", "sentiment_approval_combined", "dashboard"):
+    for table in ("posts_scored", "comments_scored", "sentiment_approval_combined", "dashboard_table"):
         assert spark.table(qualified(spark, table)).count() > 0
-    ordered = [r.week_start_date for r in spark.table(qualified(spark, "sentiment_approval_view")).collect()]
-    assert ordered == sorted(ordered)
+    for view in ("sentiment_approval_view", "approval_change_view"):
+        ordered = [r.week_start_date for r in spark.table(qualified(spark, view)).collect()]
+        assert ordered == sorted(ordered)
 
 
 def test_poll_and_comment_quarantines_are_written(spark):

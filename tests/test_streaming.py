@@ -109,3 +109,12 @@ def test_file_batches_load_once_over_restarts(spark):
     plan_ingest.load_new_batches(spark, raw, table)
     again = plan_ingest.load_new_batches(spark, raw, table)
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in raw.collect())
+
+
+def test_weekly_sentiment_without_any_record_is_empty(spark, scratch_dir):
+    lexicon = Lexicon.from_table(tables.lexicon(spark, D))
+    posts_l, comments_l, ck, sums = (os.path.join(scratch_dir, x) for x in ("p", "c", "ck", "sums"))
+    land(tables.raw_posts(spark, D).limit(0), posts_l)
+    land(tables.raw_comments(spark, D).limit(0), comments_l)
+    jobs.weekly_sentiment_stream(spark, posts_l, comments_l, lexicon, ck, sums)
+    assert jobs.weekly_sentiment_table(spark, sums).collect() == []
