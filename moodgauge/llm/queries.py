@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.llm import packing, quality, sharding, token_store, warc
+from moodgauge.llm.alignment import align_documents
 from moodgauge.llm.decontamination import find_leaks
 from moodgauge.llm.language_model import score_documents
 from moodgauge.llm.near_duplicates import near_duplicate_classes
 from moodgauge.llm.page_text import extract_page_text
+from moodgauge.llm.quality_model import score_quality
 from moodgauge.llm.repeats import remove_repeats
 from moodgauge.sources.scratch import scratch_dir
 
@@ -97,3 +99,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_page_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+# Labels of every fifth document, by a checksum of its id, are kept for judging the quality scores.
+QUALITY_FOLDS = 5
+# Documents below this score are predicted to be bad.
+GOOD_SCORE = 0.3
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's learned quality score; labels of held-out documents are never learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % QUALITY_FOLDS == 0
+    scores = score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens by a byte-level vocabulary line up with its sentence pieces."""
+    return align_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
