@@ -33,11 +33,13 @@ from pyspark.sql import functions as F
 from moodgauge.llm.token_ids import PieceEncoder, piece_encoder, read_tokenizer, slices_by_bytes, string_buffers
 from moodgauge.sources.scratch import stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 # Pieces each encoder remembers per worker.
-MAX_PIECES = 250_000
+MAX_PIECES = 400_000
 SPACE = "▁"
 UNKNOWN = 0
+# Bits for an id in a linked pair; vocabularies have at most a million ids.
+ID_BITS = 20
 
 Encoded = namedtuple("Encoded", "ids")
 
@@ -81,11 +83,13 @@ def overlap_links(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray,
     return row_products(Rows.runs(a_sizes), Rows.single(np.repeat(np.arange(len(b_sizes)), b_sizes)))
 
 
-def groups_of(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The group of each token of A and of B, and the byte offset at which each group ends."""
-    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    return np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends), ends
+def groups_of(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each token of A and of B; a group ends at every byte where tokens of both end."""
+    a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
+    ends_a, ends_b = np.zeros((2, int(a_sizes.sum())), bool)
+    ends_a[a_last], ends_b[b_last] = True, True
+    closes = ends_a & ends_b
+    return tuple(np.cumsum(closes[last]) - closes[last] for last in (a_last, b_last))
 
 
 def group_links(a_groups: np.ndarray, b_groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,16 +100,17 @@ def group_links(a_groups: np.ndarray, b_groups: np.ndarray) -> tuple[np.ndarray,
 
 
 class SentencePieces(PieceEncoder):
-    """Remembers the ids of words it has seen; no piece of the vocabulary goes on past a space that follows a word.
-
-    A word whose tokens do not join to its own bytes gets the unknown id.
-    """
+    """Remembers the ids of words it has seen; no piece of the vocabulary goes on past a space that follows a word."""
 
     def __init__(self, model: bytes, max_pieces: int = MAX_PIECES):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.bytes = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace(SPACE, " ").encode()
-                      for i, name in enumerate(names)]
+        names[UNKNOWN] = ""
+        spelled = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace(SPACE, " ").encode()
+                   for i, name in enumerate(names)]
+        self.sizes = np.array([len(b) for b in spelled])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         if any(SPACE in name.lstrip(SPACE) for name in names):
             raise ValueError("the vocabulary has pieces that go on past a space")
         self.max_pieces, self.tokenizer, self.folds = max_pieces, self, False
@@ -113,11 +118,22 @@ class SentencePieces(PieceEncoder):
 
     def encode_batch_fast(self, pieces: list[str], add_special_tokens: bool) -> list[Encoded]:
         # The model itself puts a space before every text; it gives an empty text none.
-        found = self.model.encode([piece[1:] for piece in pieces], num_threads=1)
         alone = [self.model.piece_to_id(SPACE)]
-        found = [ids or alone for ids in found]
-        return [Encoded(ids if b"".join(map(self.bytes.__getitem__, ids)) == piece.encode() else [UNKNOWN])
-                for ids, piece in zip(found, pieces)]
+        return [Encoded(ids or alone) for ids in self.model.encode([piece[1:] for piece in pieces], num_threads=1)]
+
+    def spells(self, ids: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """Whether each text's tokens, joined, are its own bytes."""
+        data, offsets = string_buffers(texts)
+        sizes = self.sizes[ids]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        same = np.diff(stops[bounds]) == np.diff(offsets)
+        # Compare the texts of equal length, one after the other.
+        tokens, letters = np.repeat(same, np.diff(bounds)), np.repeat(same, np.diff(offsets))
+        sizes = sizes[tokens]
+        place = np.repeat(self.firsts[ids[tokens]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        wrong = np.flatnonzero(self.spelled[place] != data[letters])
+        same[np.repeat(np.arange(len(same)), np.diff(offsets))[letters][wrong]] = False
+        return same
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that begin with a space, and where each text's ids begin and end."""
@@ -167,13 +183,9 @@ def tokenize(texts: pa.Array, tokenizer_json: str, model: bytes) -> tuple[Tokens
     a_ids, a_bounds = np.delete(a_ids, a_bounds[1:] - 1), a_bounds - np.arange(len(a_bounds))
     encoder = sentence_pieces(model)
     b_ids, b_bounds = encoder.encode(spaced)
-    b_sizes = np.array([len(b) for b in encoder.bytes])
-    b_sizes[UNKNOWN] = 0
-    sides = (a_ids, byte_sizes(tokenizer_json)[a_ids], a_bounds), (b_ids, b_sizes[b_ids], b_bounds)
-    whole = np.ones(len(texts), bool)
-    for ids, token_sizes, bounds in sides:
-        totals = np.concatenate([[0], np.cumsum(token_sizes)])[bounds]
-        whole &= np.diff(totals) == sizes
+    sides = (a_ids, byte_sizes(tokenizer_json)[a_ids], a_bounds), (b_ids, encoder.sizes[b_ids], b_bounds)
+    # A byte-level vocabulary can only lose bytes, not change them.
+    whole = encoder.spells(b_ids, b_bounds, spaced) & (np.diff(np.concatenate([[0], np.cumsum(sides[0][1])])[a_bounds]) == sizes)
     kept = []
     for ids, token_sizes, bounds in sides:
         counts = np.diff(bounds)
@@ -186,40 +198,43 @@ _NUMBERS = np.arange(100_000)
 # Every number's decimal digits, right-aligned, a place for the mark after it, and which of these places it uses.
 _DIGITS = np.stack([48 + _NUMBERS // 10**k % 10 for k in (4, 3, 2, 1, 0)] + [0 * _NUMBERS], axis=1).astype(np.uint8)
 _USED = np.stack([_NUMBERS >= 10**k for k in (4, 3, 2, 1)] + [_NUMBERS >= 0] * 2, axis=1)
+_WIDTH = _USED.sum(axis=1)
 
 
 def written_groups(a: Tokens, b: Tokens, a_groups: np.ndarray, b_groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``a1,a2|b1;a3|b2,b3`` for all documents together, each with a mark at its end, and where each begins and ends."""
     # A group's tokens of A come before its tokens of B.
-    a_place = np.arange(len(a.ids)) + np.searchsorted(b_groups, a_groups)
-    b_place = np.arange(len(b.ids)) + np.searchsorted(a_groups, b_groups, side="right")
+    number = int(a_groups[-1]) + 1 if len(a_groups) else 0
+    a_stops, b_stops = (np.concatenate([[0], np.cumsum(np.bincount(groups, minlength=number))]) for groups in (a_groups, b_groups))
+    a_place = np.arange(len(a.ids)) + b_stops[a_groups]
+    b_place = np.arange(len(b.ids)) + a_stops[b_groups + 1]
     ids, marks = np.empty(len(a.ids) + len(b.ids), np.int64), np.full(len(a.ids) + len(b.ids), ord(","), np.uint8)
     for tokens, groups, place, mark in ((a, a_groups, a_place, "|"), (b, b_groups, b_place, ";")):
         ids[place] = tokens.ids
         marks[place[np.diff(groups, append=-1) != 0]] = ord(mark)
     text = _DIGITS[ids]
     text[:, 5] = marks
-    used = _USED[ids]
-    ends = np.concatenate([[0], np.cumsum(used.sum(axis=1))])
-    return text[used], ends[a.bounds + b.bounds]
+    ends = np.concatenate([[0], np.cumsum(_WIDTH[ids])])
+    return text[_USED[ids]], ends[a.bounds + b.bounds]
 
 
 def align_block(docs: pa.RecordBatch, tokenizer_json: str, model: bytes) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """A block's distinct linked pairs of ids, how many of its documents hold each, and its documents with their links."""
     a, b = tokenize(docs.column("text"), tokenizer_json, model)
-    a_groups, b_groups, ends = groups_of(a.sizes, b.sizes)
-    groups = np.searchsorted(ends, np.concatenate([[0], np.cumsum(a.sizes)])[a.bounds], side="right")
+    a_groups, b_groups = groups_of(a.sizes, b.sizes)
+    groups = np.append(a_groups, a_groups[-1:] + 1 if len(a_groups) else 0)[a.bounds]
     text, places = written_groups(a, b, a_groups, b_groups)
     text = text.tobytes()
     digests = [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(places.tolist(), places[1:].tolist())]
 
     a_token, b_token = group_links(a_groups, b_groups)
-    pairs, pair = np.unique((a.ids[a_token].astype(np.int64) << 32) | b.ids[b_token], return_inverse=True)
-    document = np.searchsorted(a.bounds, a_token, side="right") - 1
-    held, times = np.unique(document * len(pairs) + pair, return_counts=True)
-    owner = held // max(len(pairs), 1)
-    held = held % max(len(pairs), 1)
     number = len(docs)
+    document = np.repeat(np.arange(number), np.diff(a.bounds))[a_token]
+    # Sorting one number for document and pair is faster than finding each pair's place first.
+    held, times = np.unique((document << 2 * ID_BITS) | (a.ids[a_token].astype(np.int64) << ID_BITS) | b.ids[b_token], return_counts=True)
+    owner, held = held >> 2 * ID_BITS, held & ((1 << 2 * ID_BITS) - 1)
+    pairs = np.unique(held)
+    held = np.searchsorted(pairs, held)
     return pairs, np.bincount(held, minlength=len(pairs)), pa.table({
         "doc_id": docs.column("doc_id"), "n_a": np.diff(a.bounds), "n_b": np.diff(b.bounds), "n_groups": np.diff(groups),
         "n_links": np.bincount(document, minlength=number).astype(np.int64), "groups_sha256": digests,
@@ -276,7 +291,7 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str, text
     blocks = stored(aligned_blocks(docs, read_tokenizer(byte_tokenizer), model), "aligned")
     asked = blocks.select("block", F.inline(F.arrays_zip("pairs", "documents"))).withColumnRenamed("pairs", "pair")
     # An id is linked to no more ids than the other vocabulary has, which bounds the window.
-    same_first = Window.partitionBy(F.shiftright("pair", 32))
+    same_first = Window.partitionBy(F.shiftright("pair", ID_BITS))
     counts = stored(asked.groupBy("pair").agg(F.sum("documents").alias("count")).withColumn(
         "best", F.col("count") == F.max("count").over(same_first)), "pair-counts")
     answers = asked.select(F.col("block").alias("asked_by"), "pair").join(counts, "pair")
