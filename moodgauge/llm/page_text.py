@@ -51,9 +51,14 @@ MAIN = {"article", "main"}
 BOILERPLATE = {"head", "header", "nav", "aside", "footer", "form", "menu", "dialog"}
 # An article inside one of these is not the page's own. Names, forms and an unclosed head around an article say nothing about it.
 BOILERPLATE_AROUND = {"header", "nav", "aside", "footer", "menu", "dialog"}
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|header|footer|comments?|replies|disqus|related|share|social|search)(?:$|[\s_-])", re.I)
+# Words that name boilerplate, and words that say nothing. A class or id names boilerplate only if it has no other words:
+# "share-buttons" does, "market share" and "related-work" do not.
+TELLING_WORDS = set("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal newsletter "
+                    "subscribe nav navbar navigation menu breadcrumb breadcrumbs sidebar header footer comment comments reply replies disqus "
+                    "related share social search".split())
+EMPTY_WORDS = set("area bar block bottom box btn button buttons container content form icons inner left links list main outer page post posts "
+                  "right section site top widget wrap wrapper".split())
+LABEL_WORD = re.compile(r"[^\W_]+")
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -89,9 +94,13 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
-def is_boilerplate(container: str) -> bool:
-    name, _, labels = container.partition(".")
-    return name in BOILERPLATE or (name not in MAIN | {"html", "body"} and bool(BOILERPLATE_NAMES.search(labels.replace(".", " "))))
+def is_boilerplate(container: str, in_main: bool) -> bool:
+    """Whether a container's element or label names boilerplate; an article's own header holds its headline."""
+    name, *labels = container.split(".")
+    if name in BOILERPLATE:
+        return not (in_main and name == "header")
+    found = [set(LABEL_WORD.findall(label.lower())) for label in labels]
+    return name not in MAIN | {"html", "body"} and any(words & TELLING_WORDS and words <= TELLING_WORDS | EMPTY_WORDS for words in found)
 
 
 def main_text(page: str, constant: frozenset[str]) -> str:
@@ -103,15 +112,15 @@ def main_text(page: str, constant: frozenset[str]) -> str:
         if path not in judged:
             inside = [i for i, c in enumerate(path) if c.partition(".")[0] in MAIN]
             around, within = (path[:inside[0]], path[inside[0] + 1:]) if inside else ((), path)
-            dropped = any(c.partition(".")[0] in BOILERPLATE_AROUND for c in around) or any(map(is_boilerplate, within))
+            dropped = any(c.partition(".")[0] in BOILERPLATE_AROUND for c in around) or any(is_boilerplate(c, bool(inside)) for c in within)
             if constant:
                 # What surrounds the article can be unchanging where only adverts beside it vary.
                 first = inside[0] + 1 if inside else 0
                 dropped |= any("/".join(path[:i + 1]) in constant for i in range(first, len(path)))
             judged[path] = dropped, bool(inside)
         dropped, in_main = judged[path]
-        has_main |= in_main and not dropped
         if line and not dropped:
+            has_main |= in_main
             kept.append((in_main, line))
     return "\n".join(line for in_main, line in kept if in_main or not has_main)
 

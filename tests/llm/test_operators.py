@@ -283,6 +283,15 @@ def test_names_around_an_article_do_not_drop_it(around):
     assert main_text("<aside><article>gone</article></aside><article>kept</article>", frozenset()) == "kept"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><header><h1>Headline</h1></header><p>body</p></article>", "Headline\nbody"),
+    ("<article><div class='market share'>40%</div><section id='related-work'><p>older</p></section></article>", "40%\nolder"),
+    ("<body><main></main><div><p>story</p></div><header>gone</header></body>", "story"),
+    ("<article>kept<div class='share-buttons'>gone</div><div id='Comments_List'>gone</div><nav>gone</nav></article>", "kept")])
+def test_only_plain_names_of_boilerplate_drop_text(page, text):
+    assert main_text(page, frozenset()) == text
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     rows = [(i, f"http://copies.test/{i}", "<html><body><div class='post'>same text</div></body></html>") for i in range(8)]
     rows += [(i, f"http://mixed.test/{i}", f"<html><body><p>{i}</p></body></html>") for i in range(10, 20)]
