@@ -68,6 +68,19 @@ def recency_filter(posts: DataFrame, period: str, as_of) -> DataFrame:
     return posts.filter(F.col("created_utc").between(lower, upper))
 
 
+def recency_bounds_filter(raw: DataFrame, period: str, as_of) -> DataFrame:
+    """Landed posts whose epoch seconds can lie in the period, so that the Parquet scan skips the rest.
+
+    A day is added on both sides, which covers any session time zone; :func:`recency_filter` decides exactly.
+    """
+    if period not in _PERIOD_INTERVAL:
+        return raw
+    seconds = lambda t: F.timestamp_diff("SECOND", ntz_literal(dt.datetime(1970, 1, 1)), t)
+    upper = ntz_literal(as_of)
+    lower = upper - F.expr(_PERIOD_INTERVAL[period])
+    return raw.filter(F.col("created_utc").between(seconds(lower) - 86_400, seconds(upper) + 86_400))
+
+
 def epoch_bounds_filter(raw: DataFrame, start=None, end=None) -> DataFrame:
     """The date range rule on raw epoch seconds, so the bounds reach the Parquet scan.
 

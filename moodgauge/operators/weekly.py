@@ -86,6 +86,8 @@ def weekly_sums(tagged: DataFrame, keys: list[str]) -> DataFrame:
     def by(kind: str, value: Column) -> Column:
         return F.sum(F.when(F.col("kind") == kind, value))
 
+    tagged = tagged.withColumns({c: F.col(c).cast("double") for c in ("sentiment", "score")})
+
     def flag(category: str) -> Column:
         return F.when(F.col("sentiment_category") == category, F.lit(1)).otherwise(F.lit(0))
 

@@ -56,19 +56,15 @@ def select_posts(raw_posts: DataFrame, communities: list[str] | None, query: str
 def export_groups(df: DataFrame, kind: str, root: str, run_ts: dt.datetime) -> DataFrame:
     """Write one header CSV folder per non-empty query group; return (kind, query, path, row_count).
 
-    ``df`` carries the group's query in ``__query`` and is read once per query, so it should
-    be a written table.
+    ``df`` carries the group's query in ``__query``. All groups are written together, in one pass
+    over the rows; each group's folder then gets its own name.
     """
     spark = df.sparkSession
-    counts = df.groupBy(QUERY_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).collect()
-    written = []
-    for row in sorted(counts, key=lambda r: (r[QUERY_COLUMN] is None, r[QUERY_COLUMN] or "")):
-        query = row[QUERY_COLUMN]
-        if query is None or row["row_count"] == 0:
-            continue
-        path = csv_io.export_folder(root, kind, query, run_ts)
-        csv_io.csv_write(df.filter(F.col(QUERY_COLUMN) == query).drop(QUERY_COLUMN), path)
-        written.append((kind, query, path, int(row["row_count"])))
+    df = df.filter(F.col(QUERY_COLUMN).isNotNull())
+    counts = df.groupBy(QUERY_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).orderBy(QUERY_COLUMN).collect()
+    written = [(kind, r[QUERY_COLUMN], csv_io.export_folder(root, kind, r[QUERY_COLUMN], run_ts), r["row_count"]) for r in counts]
+    if written:
+        csv_io.csv_write_groups(df, QUERY_COLUMN, {query: path for _, query, path, _ in written}, f"{root.rstrip('/')}/{kind}")
     return spark.createDataFrame(written, "kind string, query string, path string, row_count bigint")
 
 
@@ -147,7 +143,8 @@ def date_range_filter(spark: SparkSession, data_dir: str, start=None, end=None)
 def recency_filter(spark: SparkSession, data_dir: str, period: str = "month",
                    as_of=dt.datetime(2024, 11, 30, 12, 0, 0)) -> DataFrame:
     """Clean posts from the last hour, day, week, month or year before ``as_of``, or all."""
-    return filters.recency_filter(post_normalize(tables.raw_posts(spark, data_dir)), period, as_of)
+    raw_posts = filters.recency_bounds_filter(tables.raw_posts(spark, data_dir), period, as_of)
+    return filters.recency_filter(post_normalize(raw_posts), period, as_of)
 
 
 def post_limit(spark: SparkSession, data_dir: str, communities: list[str] | None = None,

@@ -31,6 +31,10 @@ def csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None
     return csv_io.csv_folder_scan(spark, folder, COMMENTS)
 
 
+# A Python scorer looks words up by their hash; this many take about 300 MB in each worker.
+MAX_PYTHON_WORDS = 2_000_000
+
+
 def score_with(df: DataFrame, text_col: str, scorer: Callable[[str], float]) -> DataFrame:
     """Score a text column with a per-text Python scorer, applied in Arrow batches.
 
@@ -48,9 +52,9 @@ def custom_scorer_sentiment(spark: SparkSession, data_dir: str, scorer: Callable
     """Score comment bodies (or post titles) with a caller-supplied scorer instead of the lexicon.
 
     Without a scorer, the lexicon rule written in plain Python is used, which must agree
-    with the JVM scoring of the same texts.
+    with the JVM scoring of the same texts. Its words travel with the function, up to ``MAX_PYTHON_WORDS``.
     """
-    scorer = scorer or python_lexicon_scorer(Lexicon.from_table(tables.lexicon(spark, data_dir)))
+    scorer = scorer or python_lexicon_scorer(Lexicon.from_table(tables.lexicon(spark, data_dir), MAX_PYTHON_WORDS))
     if kind == "posts":
         return score_with(post_normalize(tables.raw_posts(spark, data_dir)), "title", scorer)
     return score_with(comment_normalize(tables.raw_comments(spark, data_dir)), "body", scorer)

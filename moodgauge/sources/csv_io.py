@@ -10,6 +10,7 @@ is skipped, so it never reaches a column name or value.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,38 @@ def csv_write(df: DataFrame, folder: str, files: int | None = None, bom: bool =
     with U+FEFF puts the byte-order mark at the very start of each file.
     """
     out = df.repartition(files) if files else df
-    if bom and out.columns:
-        first = out.columns[0]
-        out = out.withColumnRenamed(first, BOM + first)
+    if bom:
+        out = with_byte_order_mark(out)
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(folder)
 
 
+def with_byte_order_mark(df: DataFrame) -> DataFrame:
+    return df.withColumnRenamed(df.columns[0], BOM + df.columns[0])
+
+
+def csv_write_groups(df: DataFrame, group: str, folders: dict[str, str], parent: str) -> None:
+    """Write each group of rows, told apart by the column ``group``, as CSV files in its own new folder.
+
+    The groups are written side by side under ``parent`` in one pass and then moved to ``folders``
+    on the same file system. A group's rows are gathered first, so that it becomes a few files.
+    """
+    spark = df.sparkSession
+    path = lambda name: spark._jvm.org.apache.hadoop.fs.Path(name)
+    files = path(parent).getFileSystem(spark._jsc.hadoopConfiguration())
+    taken = [folder for folder in folders.values() if files.exists(path(folder))]
+    if taken:
+        raise FileExistsError(f"already exported: {taken[0]}")
+    together = f"{parent}/groups-{uuid.uuid4().hex[:12]}"
+    out = with_byte_order_mark(df.select(*[c for c in df.columns if c != group], group).hint("rebalance", group))
+    out.write.partitionBy(group).options(**WRITE_OPTIONS).csv(together)
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for value, folder in folders.items():
+        if not files.rename(path(f"{together}/{names.getPartitionPathString(group, value)}"), path(folder)):
+            raise OSError(f"could not move an export to {folder}")
+    # Only the empty folder and its success marker are left.
+    files.delete(path(together), True)
+
+
 def run_stamp(run_ts: dt.datetime) -> str:
     """``yyyyMMdd_HHmmss`` of a run time, as used in export folder names."""
     return run_ts.strftime("%Y%m%d_%H%M%S")

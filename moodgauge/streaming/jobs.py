@@ -49,13 +49,13 @@ def current_posts_stream(spark: SparkSession, posts_dir: str, table: str, checkp
     run(writer, checkpoint_dir, trigger)
 
 
-def comment_scoring_stream(spark: SparkSession, comments_dir: str, lexicon: Lexicon, scored_dir: str,
+def comment_scoring_stream(spark: SparkSession, comments_dir: str, lexicon: Lexicon | DataFrame, scored_dir: str,
                            quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> None:
     """Validate, normalize and score landing comments; valid rows to the scored table, others quarantined.
 
     Each micro-batch is checked once, cached, and written to both tables with per-batch
-    idempotent writes. Scoring is stateless, so no record is ever too late. Streams score
-    with a lexicon shipped in the plan (:meth:`Lexicon.from_table`).
+    idempotent writes. Scoring is stateless, so no record is ever too late. The lexicon can be a table
+    of any size (see ``load_scorer``).
     """
     raw = file_stream(spark, comments_dir, schemas.RAW_COMMENTS)
 
@@ -80,24 +80,29 @@ def scored_comments_table(spark: SparkSession, scored_dir: str) -> DataFrame:
     return read_batches(spark, scored_dir, schema)
 
 
-def weekly_sentiment_stream(spark: SparkSession, posts_dir: str, comments_dir: str, lexicon: Lexicon,
+def weekly_sentiment_stream(spark: SparkSession, posts_dir: str, comments_dir: str, lexicon: Lexicon | DataFrame,
                             checkpoint_dir: str, sums_dir: str, trigger: dict | None = None) -> None:
     """Keep the weekly sentiment sums current from both landing streams, late records included.
 
-    Every micro-batch writes its own additive sums per (year, ISO week). A batch that is replayed
-    after a stop replaces its sums and no others, so nothing is lost or counted twice.
+    Every micro-batch is scored and writes its own additive sums per (year, ISO week). A batch that is
+    replayed after a stop replaces its sums and no others, so nothing is lost or counted twice. The
+    lexicon can be a table of any size (see ``load_scorer``).
     """
-    posts = weekly.score_posts(post_normalize(file_stream(spark, posts_dir, schemas.RAW_POSTS)), lexicon)
+    def texts(df: DataFrame, kind: str, text: str) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), F.col(text).alias("text"), "created_utc", "score")
+
+    posts = post_normalize(file_stream(spark, posts_dir, schemas.RAW_POSTS))
     raw_comments = file_stream(spark, comments_dir, schemas.RAW_COMMENTS)
     valid = raw_comments.filter(
         ~F.coalesce(F.col("is_placeholder"), F.lit(False))
         & F.col("created_utc").isNotNull() & F.col("score").isNotNull())
-    comments = weekly.score_comments(normalize_comment_columns(valid), lexicon)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(weekly.weekly_sums(batch, WEEK), sums_dir, batch_id)
+        scored = weekly.score_text(batch, "text", lexicon).withColumns(weekly.iso_week_key())
+        write_batch_once(weekly.weekly_sums(scored, WEEK), sums_dir, batch_id)
 
-    run(weekly.tagged_text(posts, comments, weekly.iso_week_key()).writeStream.foreachBatch(write), checkpoint_dir, trigger)
+    both = texts(posts, "post", "title").unionByName(texts(normalize_comment_columns(valid), "comment", "body"))
+    run(both.writeStream.foreachBatch(write), checkpoint_dir, trigger)
 
 
 def weekly_sentiment_table(spark: SparkSession, sums_dir: str) -> DataFrame:

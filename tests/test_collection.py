@@ -53,3 +53,8 @@ def test_a_second_load_appends_only_new_files(spark):
     counts = [ingest.raw_ingest_restart(spark, D, until, "again_").collect() for until in ("20180101_000000", None, None)]
     assert counts[0][0].row_count < counts[1][0].row_count
     assert counts[1] == counts[2]
+
+
+def test_recency_bounds_reach_the_scan(spark):
+    plan = collection.recency_filter(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_utc," in plan

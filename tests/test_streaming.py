@@ -3,10 +3,11 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from moodgauge.functions.sentiment import Lexicon
+from moodgauge.functions.sentiment import Lexicon, load_scorer
 from moodgauge.operators import polls, snapshots
 from moodgauge.plans import sentiment
 from moodgauge.plans.snapshots import current_table
@@ -65,8 +66,9 @@ def test_streamed_scoring_equals_batch_scoring_and_quarantines_the_rest(spark, s
     assert spark.read.parquet(quarantine).count() == raw.count() - want.count()
 
 
-def test_streamed_weekly_sentiment_equals_batch(spark, scratch_dir):
-    lexicon = Lexicon.from_table(tables.lexicon(spark, D))
+@pytest.mark.parametrize("max_words", [20_000, 10])
+def test_streamed_weekly_sentiment_equals_batch(spark, scratch_dir, max_words):
+    lexicon = load_scorer(tables.lexicon(spark, D), max_words)
     posts_l, comments_l, ck, sums = (os.path.join(scratch_dir, x) for x in ("p", "c", "ck", "sums"))
     for p, c in zip(waves(tables.raw_posts(spark, D), F.col("collected_at")),
                     waves(tables.raw_comments(spark, D), F.col("collected_at"))):
