@@ -32,9 +32,9 @@ from moodgauge.sources.scratch import stored
 
 END = np.uint64(0x2545F4914F6CDD1D)
 FOLDS, HELD_OUT = 7, 2
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 HASHING_BYTES = 2 << 20
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 4 << 20
 # Estimates enter the learning of weights as ratios, to a quarter of a power of two.
 STEPS = 4
 CONTEXT_CLASSES = 64
@@ -45,13 +45,22 @@ def is_held_out(doc_id: int | None) -> bool:
     return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % FOLDS == HELD_OUT
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers with all their first bytes first, then all second ones: those of small numbers are 0 and compress away."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte by byte: the leading bytes are mostly 0 and compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys, as their differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpacked_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
 def to_blocks(docs: DataFrame) -> DataFrame:
@@ -84,11 +93,13 @@ class Block:
             sizes.append(np.diff(bounds) + 1)
         self.sizes = np.concatenate(sizes)
         self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.words, self.word = np.unique(np.concatenate(tokens), return_inverse=True)
+        self.words, word = np.unique(np.concatenate(tokens), return_inverse=True)
+        self.word = word.astype(np.int32)
         # A text begins after the end of another, so the end is the context of its first token.
         self.before = np.roll(self.word, 1)
         self.before[np.cumsum(self.sizes) - self.sizes] = np.searchsorted(self.words, END)
-        self.pairs, self.pair = np.unique(mix(self.words * np.uint64(3))[self.before] + self.words[self.word], return_inverse=True)
+        self.pairs, pair = np.unique(mix(self.words * np.uint64(3))[self.before] + self.words[self.word], return_inverse=True)
+        self.pair = pair.astype(np.int32)
         self.training = np.array([not is_held_out(d) for d in self.doc_ids.to_pylist()], bool)
 
 
@@ -103,9 +114,9 @@ def ask(blocks: DataFrame, ranges: int) -> DataFrame:
                 weights = block.training[block.document].astype(np.float64)
                 rows = []
                 for kind, keys, item in ((1, block.words, block.word), (2, block.pairs, block.pair)):
-                    counts = np.bincount(item, weights, len(keys)).astype(np.uint32)
+                    counts = np.bincount(item, weights, len(keys)).astype(np.int64)
                     bounds = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
-                    rows += [(kind, i, number, packed_keys(keys[a:b]), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+                    rows += [(kind, i, number, packed_keys(keys[a:b]), packed(counts[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                     ["kind", "range", "block", "keys", "counts"])
@@ -120,7 +131,7 @@ def add_up(requests: DataFrame) -> DataFrame:
     """
     def total(group: pa.Table) -> pa.Table:
         keys = [unpacked_keys(k) for k in group.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group.column("counts").to_pylist()])
+        counts = np.concatenate([unpacked(c) for c in group.column("counts").to_pylist()])
         distinct, item = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(item, counts, len(distinct)).astype(np.int64)
         answers = np.split(totals[item], np.cumsum([len(k) for k in keys])[:-1])
@@ -128,7 +139,7 @@ def add_up(requests: DataFrame) -> DataFrame:
         one = np.zeros(len(keys), np.int64)
         one[0] = words
         return pa.table({"block": group.column("block"), "kind": group.column("kind"), "range": group.column("range"),
-                         "totals": pa.array([a.tobytes() for a in answers], pa.binary()),
+                         "totals": pa.array([packed(a) for a in answers], pa.binary()),
                          "tokens": one * totals.sum(), "known": one * np.count_nonzero(totals)})
 
     return requests.groupBy("kind", "range").applyInArrow(
@@ -140,7 +151,7 @@ def answered(blocks: DataFrame, answers: DataFrame, use: Callable[[Block, np.nda
     def apply(own: pa.Table, asked: pa.Table) -> pa.Table:
         asked = asked.sort_by([("kind", "ascending"), ("range", "ascending")])
         kinds, totals = asked.column("kind").to_pylist(), asked.column("totals").to_pylist()
-        words, pairs = (np.frombuffer(b"".join(t for k, t in zip(kinds, totals) if k == kind), np.int64) for kind in (1, 2))
+        words, pairs = (np.concatenate([unpacked(t) for k, t in zip(kinds, totals) if k == kind]).view(np.int64) for kind in (1, 2))
         return use(Block(own.column("content")[0].as_buffer()), words, pairs)
 
     return (blocks.select("block", "content").groupBy("block")
