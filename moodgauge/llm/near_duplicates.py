@@ -7,9 +7,9 @@ similarity. The signature costs a number of darts that hardly depends on the tex
 
 Coordinates are joined in bands. Within a band's bucket every document is compared with one centre,
 which differs from band to band, so that a group of copies costs as many comparisons as it has
-members. Buckets that share documents form a group. Where a group still holds different classes, every
-document outside its largest class is compared with all others of the group, so no link between two
-classes is missed. That is done in blocks of bounded size, spread over tasks: a block counts the shingles
+members. Where a bucket still holds different classes, every document outside its largest class is compared
+with all others of the bucket, so no link between two classes that the bands can find is missed, and unrelated
+documents are compared only where they share a bucket. That is done in blocks of bounded size, spread over tasks: a block counts the shingles
 its documents share by multiplying matrices. Every link is confirmed by the exact similarity; classes are the
 connected components of the links.
 
@@ -138,7 +138,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     sets = stored(shingle_sets(docs.join(members.select("id").distinct(), "id", "left_semi")), "shingles")
     compared = stored(ordered_pairs(members.filter("id <> centre"), "id", "centre"), "pairs")
     links = stored(similar(plausible(compared, signatures), sets), "links")
-    missing = stored(links_between_classes(compared, connected_components(links), sets), "links")
+    missing = stored(links_between_classes(members, connected_components(links), sets), "links")
     classes = connected_components(links.union(missing))
 
     named = texts.select("copy", "id").join(classes, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
@@ -156,15 +156,15 @@ def plausible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
             .filter(agreement(F.col("sa"), F.col("sb")) >= MIN_AGREEMENT).select("a", "b"))
 
 
-def links_between_classes(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that join all classes which belong together within the groups that the pairs ``compared`` form."""
-    placed = stored(connected_components(compared).withColumnRenamed("component", "group").join(classes, "id", "left")
+def links_between_classes(members: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join all classes which belong together within a bucket (``band``) of ``members``."""
+    placed = stored(members.select("id", F.col("band").alias("group")).join(classes, "id", "left")
                     .join(sets.select("id", F.size("items").alias("size")), "id")
                     .select("id", "group", F.coalesce("component", "id").alias("class"), "size"), "groups")
     per_class = placed.groupBy("group", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     groups = per_class.groupBy("group").agg(
         F.max(F.struct("n", "size", "class")).alias("home"), F.sum("n").alias("n"), F.sum("size").alias("size"),
-        F.count("*").alias("classes")).filter("classes > 1")
+        F.count("*").alias("classes")).filter("classes > 1 and n > 2")  # two documents were compared before
 
     def chunks(n: Column, size: Column) -> Column:
         return F.greatest(F.ceil(n / CHUNK_DOCUMENTS), F.ceil(size / CHUNK_ITEMS), F.lit(1)).cast("long")
