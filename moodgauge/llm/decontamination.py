@@ -1,10 +1,10 @@
 """Benchmark items that leaked into documents, found by SimHash over windows of each item's own size.
 
 A window of a document can only reach the similarity threshold if it shares a five-word shingle with
-the item. Shared shingles therefore say where in a document an item could lie; at each such place a
+the item. Shared shingles therefore say where in a document which item could lie; at each such place a
 window as long as the item gets a 64-bit SimHash of its words. Fingerprints are cut into one more
-block than the radius has bits, so any two within the radius agree in a whole block and meet in a
-join on blocks. Pairs within the radius are confirmed by the exact similarity of their weighted
+block than the radius has bits, so a window within the radius of its item agrees with it in a whole block
+and meets it in a join on blocks. Pairs within the radius are confirmed by the exact similarity of their weighted
 shingles (weights are counts).
 
 Words are compared in lower case. Defined cases: NULL or empty texts match nothing; items of fewer
@@ -59,18 +59,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id
     item_shingles = items.select("item_id", F.size("hashes").alias("n_words"), F.posexplode(window_hashes(F.col("hashes"), SHINGLE_WORDS)).alias("item_at", "shingle"))
     shingles = docs.select("doc_id", F.posexplode(bind(hashed_words(F.col("text")), lambda h: window_hashes(h, SHINGLE_WORDS))).alias("at", "shingle"))
     places = stored(shingles.join(small_side(item_shingles, MAX_BROADCAST_ROWS), "shingle")
-                    .select("doc_id", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word")).distinct()
-                    .groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "first_word")).alias("places"))
+                    .select("doc_id", "item_id", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word")).distinct()
+                    .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "first_word")).alias("places"))
                     .withColumnRenamed("doc_id", "found_id"), "places")
 
     found = docs.join(small_side(places, MAX_BROADCAST_ROWS // 10), F.col("doc_id").eqNullSafe(F.col("found_id")))
     cut = bind(hashed_words(F.col("text")), lambda h: F.transform("places", lambda p: F.struct(
-        p["n_words"].alias("n_words"), p["first_word"].alias("first_word"), F.slice(h, p["first_word"] + 1, p["n_words"]).alias("hashes"))))
+        p["item_id"].alias("item_id"), p["n_words"].alias("n_words"), p["first_word"].alias("first_word"), F.slice(h, p["first_word"] + 1, p["n_words"]).alias("hashes"))))
     windows = (found.select("doc_id", F.explode(cut).alias("w")).select("doc_id", "w.*")
                .withColumn("fingerprint", simhash(F.col("hashes"))))
-    prints = items.select("item_id", F.size("hashes").alias("n_words"), F.col("hashes").alias("item_hashes"), simhash(F.col("hashes")).alias("item_fingerprint"))
+    prints = items.select("item_id", F.col("hashes").alias("item_hashes"), simhash(F.col("hashes")).alias("item_fingerprint"))
     close = (windows.withColumn("b", F.explode(blocks(F.col("fingerprint")))).select("*", "b.*").drop("b")
-             .join(prints.withColumn("b", F.explode(blocks(F.col("item_fingerprint")))).select("*", "b.*").drop("b"), ["n_words", "block", "value"])
+             .join(prints.withColumn("b", F.explode(blocks(F.col("item_fingerprint")))).select("*", "b.*").drop("b"), ["item_id", "block", "value"])
              .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
              .dropDuplicates(["doc_id", "item_id", "first_word", "fingerprint"]))
     a, b = weighted_shingles(F.col("hashes")), weighted_shingles(F.col("item_hashes"))

@@ -203,9 +203,9 @@ def test_members_outside_the_largest_class_are_compared_with_each_other(spark, m
     for i in range(12, 22):
         texts[i] = " ".join(words[:100] + [f"pair{i // 2}.{k}" for k in range(100)] + [f"end{i}"])
     docs = spark.createDataFrame(list(texts.items()), "id long, text string")
-    compared = spark.createDataFrame([(0, i) for i in range(1, 22)], "a long, b long")
-    classes = connected_components(compared.filter("b < 12"))
-    links = near_duplicates.links_between_classes(compared, classes, near_duplicates.shingle_sets(docs)).collect()
+    members = spark.createDataFrame([(i, 1) for i in range(22)], "id long, band long")
+    classes = connected_components(spark.createDataFrame([(0, i) for i in range(1, 12)], "a long, b long"))
+    links = near_duplicates.links_between_classes(members, classes, near_duplicates.shingle_sets(docs)).collect()
     assert {(min(r), max(r)) for r in links} == {(i, i + 1) for i in range(12, 22, 2)}
 
 
@@ -311,3 +311,31 @@ def test_unchanging_parts_inside_main_are_template(spark):
 def test_digest_of_repeats_is_of_the_bytes_left(docs, texts):
     row = remove_repeats(docs).filter("doc_id = 15").select(F.sha2("kept", 256).alias("digest")).first()
     assert row.digest == hashlib.sha256(texts[15].encode()).hexdigest()
+
+
+def test_leaks_equal_searching_every_window(spark):
+    draw = random.Random(11)
+    say = lambda n: [f"w{draw.randrange(300)}" for _ in range(n)]
+    items = {i: say(draw.randint(15, 40)) for i in range(12)}
+    common = say(6)
+    items |= {20: say(10) + common + say(9), 21: say(10) + common + say(9)}
+    texts = {}
+    for d in range(60):
+        passage = list(items[draw.choice(list(items))])
+        if d % 3:
+            for _ in range(d % 3):
+                passage[draw.randrange(len(passage))] = "other"
+        texts[d] = say(draw.randint(0, 80)) + passage + say(draw.randint(0, 80)) + common
+
+    def plain(words, item):
+        count = lambda ws: collections.Counter(zip(*(ws[i:] for i in range(5))))
+        wanted, best = count(item), 0
+        for at in range(max(len(words) - len(item), 0) + 1):
+            found = count(words[at:at + len(item)])
+            best = max(best, (found & wanted).total() / (found | wanted).total())
+        return best
+
+    expected = {(d, i) for d, words in texts.items() for i, item in items.items() if plain(words, item) >= 0.8}
+    table = lambda rows, name: spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], f"{name} long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table(texts, "doc_id"), table(items, "item_id")).collect()}
+    assert found == expected and len(found) > 20
