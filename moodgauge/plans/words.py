@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.config import new_scratch_dir
-from moodgauge.operators import labels, words
+from moodgauge.functions.sentiment import add_score
+from moodgauge.operators import labels, topics, words
+from moodgauge.operators.snapshots import latest_snapshot
 from moodgauge.plans import sentiment
 from moodgauge.plans import sql_parts as sql
 from moodgauge.sources import tables
+from moodgauge.sources.catalog import table_overwrite
+
+TOPIC_WORDS_TABLE = "topic_words"
 
 
 def weekly_trending_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -36,8 +41,18 @@ def sentiment_classifier_holdout(spark: SparkSession, data_dir: str, model_dir:
                                         model_dir or new_scratch_dir(spark, "sentiment-classifier"))
 
 
+def discussion_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The topic and the title's sentiment of every current post; writes each topic's leading words as a table."""
+    posts = add_score(latest_snapshot(tables.raw_posts(spark, data_dir), "post_id"), "title", sentiment.load_lexicon(spark, data_dir))
+    body = F.when(F.col("is_self"), F.col("selftext"))
+    texts = posts.select("post_id", F.col("polarity").cast("float").alias("sentiment"), F.concat_ws(" ", "title", body).alias("text"))
+    placed, leading = topics.assign_topics(texts, "text", k)
+    table_overwrite(leading, TOPIC_WORDS_TABLE)
+    return placed.select("post_id", "topic", "sentiment")
+
+
 # Reference SQL (DuckDB over the landed tables) stating what the jobs above return. The classifier
-# is learned and has none.
+# and the topics are learned and have none.
 def _words(text: str) -> str:
     tokens = f"""regexp_extract_all(replace(lower(coalesce({text}, '')), '’', ''''), '[\\p{{L}}'']+')"""
     return f"list_filter(list_distinct({tokens}), lambda t: regexp_matches(t, '\\p{{L}}'))"
