@@ -12,6 +12,10 @@ This is what a suffix array of the whole corpus would show, found without sortin
    refined by the bucket numbers of later offsets: 8 bytes on, then 16, 32 and so on, each step
    reusing the numbers of the one before, until they stand for 100 bytes.
 
+A gram in very many different segments, such as those at the edges of a passage that every document has
+next to other text, is never compared in one place: the earliest start of each of its windows is a minimum
+that Spark takes in parts.
+
 Equal segments of one batch are reduced to the earliest before anything is shuffled, so a passage in
 a third of all documents sends one row per batch.
 
@@ -38,6 +42,9 @@ GRAM = 32
 GRAMS = LENGTH - GRAM + 1
 BATCH_BYTES = 2 << 20
 REFINE_BYTES = 2 << 20
+# Grams of more different segments than this are compared by hashes of their windows, spread over all tasks.
+CROWD = 4096
+SALTS = 32
 FIRST_ID = -(1 << 63)
 # A segment's place in one integer that sorts by text tag, then by place: 16 bits of tag, 32 of the
 # first window's start, 7 of the number of windows.
@@ -55,14 +62,15 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 def least_gram(hashes: np.ndarray) -> np.ndarray:
     """For each window, the place of its gram with the least hash, the first of equal ones."""
-    place_bits = np.uint64(28)
+    # No text has 2^31 bytes or more.
+    place_bits = np.uint64(31)
     keys = (hashes >> place_bits << place_bits) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
     while 2 * width <= GRAMS:
         keys, width = np.minimum(keys[:-width], keys[width:]), 2 * width
     rest = GRAMS - width
     keys = np.minimum(keys[:-rest], keys[rest:]) if rest else keys
-    return (keys & np.uint64((1 << 28) - 1)).astype(np.int64)
+    return (keys & np.uint64((1 << 31) - 1)).astype(np.int64)
 
 
 def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -185,6 +193,21 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "id long, tag int, start int, end int")
 
 
+def crowded_windows(rows: DataFrame) -> DataFrame:
+    """What ``repeated_windows`` gives, for grams of any number of segments."""
+    hashes = F.transform(F.sequence(F.lit(1), F.octet_length("string") - (LENGTH - 1)),
+                         lambda i: F.xxhash64(F.substring("string", i, F.lit(LENGTH))))
+    # The place holds the text's tag and the window's start.
+    windows = stored(rows.select("gram", "id", "spot", F.posexplode(hashes).alias("at", "window")).select(
+        "gram", "window", F.struct("id", (F.shiftright("spot", COUNT) + F.col("at")).alias("place")).alias("found"),
+        F.pmod(F.xxhash64("id", "spot"), F.lit(SALTS)).alias("salt")), "windows")
+    repeated = (windows.groupBy("gram", "window").agg(F.min("found").alias("first"), F.max("found").alias("last")).filter("first <> last")
+                .select("gram", "window", "first", F.explode(F.array(*[F.lit(s).cast("long") for s in range(SALTS)])).alias("salt")))
+    start = F.col("found.place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    return windows.join(repeated, ["gram", "window", "salt"]).filter("found <> first").select(
+        "found.id", F.shiftright("found.place", TAG - COUNT).cast("int").alias("tag"), start.alias("start"), (start + LENGTH).alias("end"))
+
+
 def segment_strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(gram, id, spot, string): the bytes under each wanted segment."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -205,8 +228,21 @@ def segment_strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(lists, ["id", "tag"]).mapInArrow(cut, "gram long, id long, spot long, string binary")
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """(doc_id, text, spans, kept) per row: the removed byte spans, in order, and the bytes that are left."""
+def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """Widen a span of UTF-8 bytes so that it cuts no character in two."""
+    while start and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", cut_characters: bool = True) -> DataFrame:
+    """(doc_id, text, spans, kept) per row: the removed byte spans, in order, and the bytes that are left.
+
+    A repeat can begin or end inside a character. With ``cut_characters`` off such characters go as a
+    whole, so that what is left is valid text.
+    """
     docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(FIRST_ID)).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.withColumn("tag", F.xxhash64("text").bitwiseAND(F.lit(0xFFFF)).cast("int"))
     bucket = Window.partitionBy("gram")
@@ -215,12 +251,17 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
                 # A row that repeats another row has the same id and spot, and is no repeat of itself.
                 .withColumn("repeated", F.coalesce((F.col("last.content") == F.col("content")) & (
                     (F.col("last.id") != F.col("id")) | (F.col("last.spot") != F.col("spot"))), F.lit(False)))
-                .withColumn("varied", F.min("content").over(bucket) != F.max("content").over(bucket)))
+                .withColumn("varied", F.min("content").over(bucket) != F.max("content").over(bucket))
+                .withColumn("crowded", F.count_if((F.col("span_end") == 0) & ~F.col("repeated")).over(bucket) > CROWD))
     # Segments that occur once, most of a corpus, end here.
     found = stored(compared.filter("span_end > 0 or repeated or varied")
-                   .select("gram", "id", "spot", "span_end", (F.col("repeated") & (F.col("span_end") == 0)).alias("repeated")), "repeats")
+                   .select("gram", "id", "spot", "span_end", "crowded", (F.col("repeated") & (F.col("span_end") == 0)).alias("repeated")), "repeats")
 
-    late = repeated_windows(segment_strings(docs, found.filter("span_end = 0 and not repeated")))
+    different = found.filter("span_end = 0 and not repeated")
+    late = repeated_windows(segment_strings(docs, different.filter("not crowded")))
+    crowded = different.filter("crowded")
+    if not crowded.isEmpty():
+        late = late.union(crowded_windows(segment_strings(docs, crowded)))
     start = F.expr(f"cast(shiftright(spot, {COUNT}) & 4294967295L as int)")
     end = F.when(F.col("span_end") > 0, F.col("span_end")).otherwise(
         start + F.expr("cast(spot & 127 as int)") + F.lit(LENGTH - 1))
@@ -236,6 +277,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
                 for content, found_spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                     data, runs = content.encode(), []
                     for a, b in sorted((x["start"], x["end"]) for x in found_spans or ()):
+                        if not cut_characters:
+                            a, b = whole_characters(data, a, b)
                         if runs and a <= runs[-1][1]:
                             runs[-1][1] = max(runs[-1][1], b)
                         else:
