@@ -8,12 +8,15 @@ and meets it in a join on blocks. Pairs within the radius are confirmed by the e
 shingles (weights are counts).
 
 Words are compared in lower case. Defined cases: NULL or empty texts match nothing; items of fewer
-than five words are not searched for; rows that share an id count as one document; repeated items
+than five words have no shingle and are found where a document has exactly their words; rows that share an id count as one document; repeated items
 are reported each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +52,22 @@ def blocks(fingerprint: Column) -> Column:
                               .bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("value")) for i in range(RADIUS + 1)])
 
 
+def short_leaks(docs: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``find_leaks`` for items too short for a shingle, by number of words: exact runs of their words."""
+    for n_words in sorted(r["n"] for r in items.select(F.size("hashes").alias("n")).distinct().collect()):
+        wanted = items.filter(F.size("hashes") == n_words).select("item_id", F.xxhash64("hashes").alias("run"))
+        runs = docs.select("doc_id", F.posexplode(bind(hashed_words(F.col("text")), lambda h: window_hashes(h, n_words))).alias("at", "run"))
+        yield (runs.join(small_side(wanted, MAX_BROADCAST_ROWS), "run").groupBy("doc_id", "item_id").agg(F.min("at").alias("first_word"))
+               .select("doc_id", "item_id", "first_word", F.lit(n_words).alias("n_words"), F.lit(1.0).alias("similarity")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
                item_text: str = "text", item_id: str = "item_id") -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): each item found in each document, at its best place."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    items = stored(benchmark.select(F.col(item_id).alias("item_id"), hashed_words(F.col(item_text)).alias("hashes"))
-                   .filter(F.size("hashes") >= SHINGLE_WORDS), "items")
+    all_items = stored(benchmark.select(F.col(item_id).alias("item_id"), hashed_words(F.col(item_text)).alias("hashes"))
+                       .filter(F.size("hashes") > 0), "items")
+    items = all_items.filter(F.size("hashes") >= SHINGLE_WORDS)
 
     item_shingles = items.select("item_id", F.size("hashes").alias("n_words"), F.posexplode(window_hashes(F.col("hashes"), SHINGLE_WORDS)).alias("item_at", "shingle"))
     shingles = docs.select("doc_id", F.posexplode(bind(hashed_words(F.col("text")), lambda h: window_hashes(h, SHINGLE_WORDS))).alias("at", "shingle"))
@@ -75,7 +88,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id
              .dropDuplicates(["doc_id", "item_id", "first_word", "fingerprint"]))
     a, b = weighted_shingles(F.col("hashes")), weighted_shingles(F.col("item_hashes"))
     shared = F.size(F.array_intersect("a", "b"))
-    return (close.withColumns({"a": a, "b": b}).withColumn("similarity", shared / (F.size("a") + F.size("b") - shared))
-            .filter(F.col("similarity") >= MIN_SIMILARITY).groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.n_words", "best.similarity"))
+    leaks = (close.withColumns({"a": a, "b": b}).withColumn("similarity", shared / (F.size("a") + F.size("b") - shared))
+             .filter(F.col("similarity") >= MIN_SIMILARITY).groupBy("doc_id", "item_id")
+             .agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best"))
+             .select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.n_words", "best.similarity"))
+    return reduce(DataFrame.union, short_leaks(docs, all_items.filter(F.size("hashes") < SHINGLE_WORDS)), leaks)
