@@ -6,7 +6,7 @@ of a transaction through their concurrent-to identifiers into one nested row per
 
 Records are written by Spark's text writer, whose line separator is the two line ends that close
 a WARC record, so archives can be in any store that Spark reaches. Files hold a bounded number of
-records and are unpacked as a stream.
+records, fewer where payloads are large, and are unpacked as a stream.
 
 Defined cases: a NULL payload is empty; a NULL address is an empty one and NULL again when read;
 captures that share an id are one transaction, of which the row with the least record content
@@ -23,8 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodgauge.sources.scratch import stored
+
 MIN_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 6_000
+# (largest payload, captures per file): a file holds up to 128 MB of payloads, or a single larger one.
+FILE_SIZES = [(64 << 10, 2_000), (2 << 20, 64), (1 << 31, 1)]
 CRLF = "\r\n"
 RECORD_SCHEMA = ("record_id string, record_type string, concurrent_to string, refers_to string, "
                  "target_uri string, payload_digest string, payload binary")
@@ -52,8 +55,8 @@ def write_captures(captures: DataFrame, path: str, capture_id: str = "page_id",
     body = F.coalesce(F.col(payload), F.lit(""))
     rows = captures.select(F.col(capture_id).alias("id"), F.regexp_replace(F.col(uri), r"[\r\n]", "%0A").alias("uri"),
                            body.alias("body"), F.sha1(body).alias("digest"), F.octet_length(body).alias("bytes"))
-    repeated = (rows.filter(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
-                .agg(F.max("id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    repeated = stored(rows.filter(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
+                .agg(F.max("id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"), "payloads")
     rows = rows.join(repeated, "digest", "left").withColumn("revisit", F.coalesce(F.col("original") != F.col("id"), F.lit(False)))
 
     response_id = record_id(F.col("id"), "response")
@@ -72,8 +75,12 @@ def write_captures(captures: DataFrame, path: str, capture_id: str = "page_id",
     metadata = record({"WARC-Type": "metadata", "WARC-Record-ID": record_id(F.col("id"), "metadata"),
                        "WARC-Concurrent-To": response_id, **common, "Content-Type": "application/warc-fields"},
                       F.concat(F.lit("payload-bytes: "), F.col("bytes").cast("string"), F.lit(CRLF)))
-    (rows.select(F.explode(F.array(request, response, metadata)).alias("value")).write.mode("append")
-     .option("lineSep", CRLF + CRLF).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    above = -1
+    for most, count in FILE_SIZES:
+        sized = rows.filter((F.col("bytes") > above) & (F.col("bytes") <= most))
+        (sized.select(F.explode(F.array(request, response, metadata)).alias("value")).write.mode("append")
+         .option("lineSep", CRLF + CRLF).option("compression", "gzip").option("maxRecordsPerFile", 3 * count).text(path))
+        above = most
 
 
 def parse_archive(file: io.BufferedIOBase) -> Iterable[dict]:
