@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodgauge.llm import near_duplicates, packing, quality, sharding, token_store, warc
+from moodgauge.llm import near_duplicates, packing, quality, repeats, sharding, token_store, warc
 from moodgauge.llm.components import connected_components
 from moodgauge.llm.decontamination import find_leaks
 from moodgauge.llm.language_model import is_held_out, score_documents
@@ -215,8 +215,9 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(31)}, **{i: 100 for i in range(100, 130)}, 200: 200, 201: 200}
 
 
-def test_repeats_equal_a_scan_of_all_windows(docs, empty, texts):
-    seen, expected = set(), {}
+def without_repeated_windows(texts):
+    """(bytes left, number of bytes removed) of each text, by looking at every window in order."""
+    seen, left = set(), {}
     for doc_id, text in texts.items():
         data = text.encode()
         drop = np.zeros(len(data), bool)
@@ -224,7 +225,14 @@ def test_repeats_equal_a_scan_of_all_windows(docs, empty, texts):
             if data[i:i + 100] in seen:
                 drop[i:i + 100] = True
             seen.add(data[i:i + 100])
-        expected[doc_id] = (bytes(np.frombuffer(data, np.uint8)[~drop]), int(drop.sum()))
+        left[doc_id] = (bytes(np.frombuffer(data, np.uint8)[~drop]), int(drop.sum()))
+    return left
+
+
+@pytest.mark.parametrize("crowd", [4096, 0])
+def test_repeats_equal_a_scan_of_all_windows(docs, empty, texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    expected = without_repeated_windows(texts)
     rows = remove_repeats(docs.union(docs.filter("doc_id = 15"))).collect()
     assert len(rows) == len(texts) + 1
     for r in rows:
@@ -313,6 +321,50 @@ def test_digest_of_repeats_is_of_the_bytes_left(docs, texts):
     assert row.digest == hashlib.sha256(texts[15].encode()).hexdigest()
 
 
+def test_passage_beside_other_text_in_every_document(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    draw = random.Random(2)
+    say = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    passage = say(300)
+    texts = {i: say(150) + passage + say(150) for i in range(300)}
+    expected = without_repeated_windows(texts)
+    rows = remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (bytes(r.kept), sum(s.end - s.start for s in r.spans)) for r in rows} == expected
+    assert sum(n >= 300 for _, n in expected.values()) == 299
+
+
+def test_repeats_can_go_by_whole_characters(spark):
+    shared = "é" * 60
+    rows = [(1, "a" + shared + "b\ufffd"), (2, "日" + shared[:-1] + "è\ufffd" + "本")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()}
+    whole = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(docs, cut_characters=False).collect()}
+    assert b"\xa8" in cut[2] and "\ufffd" in whole[2] and whole[2].startswith("日") and whole[2].endswith("\ufffd本")
+
+
+def test_short_items_are_found_word_by_word(spark):
+    docs = spark.createDataFrame([(1, "so Paris France it is"), (2, "france paris"), (3, None), (4, "paris")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "paris france"), (2, "PARIS"), (3, "")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.similarity) for r in find_leaks(docs, items).collect()}
+    assert got == {(1, 1, 1, 2, 1.0), (1, 2, 1, 1, 1.0), (2, 2, 1, 1, 1.0), (4, 2, 0, 1, 1.0)}
+
+
+def test_large_captures_have_files_of_their_own(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_SIZES", [(100, 50), (1 << 20, 1)])
+    rows = [(i, "http://a.test", str(i) * (400 if i < 4 else 1)) for i in range(1, 20)]
+    warc.write_captures(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), scratch_dir + "/sized")
+    records = warc.read_records(spark, scratch_dir + "/sized")
+    files = [f for f in os.listdir(scratch_dir + "/sized") if f.endswith(".gz")]
+    got = {int(r.capture_id): bytes(r.response.payload).decode() for r in warc.assemble_captures(records).collect()}
+    assert got == {i: html for i, _, html in rows} and len(files) == 4
+
+
+def test_rows_of_one_id_are_dealt_like_others(spark):
+    rows = spark.range(4000).select(F.lit(5).cast("long").alias("doc_id"), F.col("id").alias("n")).union(spark.range(2000).selectExpr("id", "0L"))
+    placed = sharding.shard_documents(rows, 8).select("placement.shard", "placement.slot").collect()
+    assert len(set(placed)) == 6000 and {r.slot for r in placed} == set(range(750))
+
+
 def test_leaks_equal_searching_every_window(spark):
     draw = random.Random(11)
     say = lambda n: [f"w{draw.randrange(300)}" for _ in range(n)]
