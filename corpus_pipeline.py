@@ -30,6 +30,7 @@ from moodgauge.llm.packing import pack_documents
 from moodgauge.llm.quality import judge_quality
 from moodgauge.llm.queries import table, tokenizer_file
 from moodgauge.llm.repeats import remove_repeats
+from moodgauge.llm.words import SHINGLE_WORDS
 from moodgauge.sources.scratch import remove_scratch, scratch_made, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -71,9 +72,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 @stage
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    # A cut can fall inside a character; what is left of such a character goes as well.
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    cut = remove_repeats(docs).select(F.col("doc_id").alias("cut_id"), left.alias("left"))
+    cut = remove_repeats(docs, cut_characters=False).select(F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("left"))
     return (docs.select("doc_id", "lang", "source").join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")))
             .filter("left <> ''")
             .select("doc_id", F.col("left").alias("text"), "lang", "source", F.length("left").cast("long").alias("n_chars")))
@@ -81,7 +80,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 @stage
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
+    # An item of a few words says nothing about a document that has them too.
+    leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).filter(F.col("n_words") >= SHINGLE_WORDS).select(F.col("doc_id").alias("leaked")).distinct()
     return docs.select(COLUMNS).join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
 
 
