@@ -251,8 +251,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                 # A row that repeats another row has the same id and spot, and is no repeat of itself.
                 .withColumn("repeated", F.coalesce((F.col("last.content") == F.col("content")) & (
                     (F.col("last.id") != F.col("id")) | (F.col("last.spot") != F.col("spot"))), F.lit(False)))
-                .withColumn("varied", F.min("content").over(bucket) != F.max("content").over(bucket))
-                .withColumn("crowded", F.count_if((F.col("span_end") == 0) & ~F.col("repeated")).over(bucket) > CROWD))
+                .withColumns({"varied": F.min("content").over(bucket) != F.max("content").over(bucket),
+                              "crowded": F.count_if((F.col("span_end") == 0) & ~F.col("repeated")).over(bucket) > CROWD}))
     # Segments that occur once, most of a corpus, end here.
     found = stored(compared.filter("span_end > 0 or repeated or varied")
                    .select("gram", "id", "spot", "span_end", "crowded", (F.col("repeated") & (F.col("span_end") == 0)).alias("repeated")), "repeats")
