@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from moodgauge.llm.hashing import BYTE_VALUES, mix, run_hashes
 from moodgauge.llm.token_ids import slices_by_bytes, string_buffers
-from moodgauge.sources.scratch import stored
+from moodgauge.sources.scratch import small_side, stored
 
 LENGTH = 100
 GRAM = 32
@@ -44,7 +44,8 @@ BATCH_BYTES = 2 << 20
 REFINE_BYTES = 2 << 20
 # Grams of more different segments than this are compared by hashes of their windows, spread over all tasks.
 CROWD = 4096
-SALTS = 32
+# A broadcast window is a few dozen bytes.
+MAX_BROADCAST_ROWS = 500_000
 FIRST_ID = -(1 << 63)
 # A segment's place in one integer that sorts by text tag, then by place: 16 bits of tag, 32 of the
 # first window's start, 7 of the number of windows.
@@ -198,13 +199,12 @@ def crowded_windows(rows: DataFrame) -> DataFrame:
     hashes = F.transform(F.sequence(F.lit(1), F.octet_length("string") - (LENGTH - 1)),
                          lambda i: F.xxhash64(F.substring("string", i, F.lit(LENGTH))))
     # The place holds the text's tag and the window's start.
-    windows = stored(rows.select("gram", "id", "spot", F.posexplode(hashes).alias("at", "window")).select(
-        "gram", "window", F.struct("id", (F.shiftright("spot", COUNT) + F.col("at")).alias("place")).alias("found"),
-        F.pmod(F.xxhash64("id", "spot"), F.lit(SALTS)).alias("salt")), "windows")
-    repeated = (windows.groupBy("gram", "window").agg(F.min("found").alias("first"), F.max("found").alias("last")).filter("first <> last")
-                .select("gram", "window", "first", F.explode(F.array(*[F.lit(s).cast("long") for s in range(SALTS)])).alias("salt")))
+    windows = stored(rows, "crowded").select("gram", "id", "spot", F.posexplode(hashes).alias("at", "window")).select(
+        "gram", "window", F.struct("id", (F.shiftright("spot", COUNT) + F.col("at")).alias("place")).alias("found"))
+    shared = stored(windows.groupBy("gram", "window").agg(F.min("found").alias("first"), F.count("*").alias("n"))
+                    .filter("n > 1").drop("n"), "shared-windows")
     start = F.col("found.place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-    return windows.join(repeated, ["gram", "window", "salt"]).filter("found <> first").select(
+    return windows.join(small_side(shared, MAX_BROADCAST_ROWS), ["gram", "window"]).filter("found <> first").select(
         "found.id", F.shiftright("found.place", TAG - COUNT).cast("int").alias("tag"), start.alias("start"), (start + LENGTH).alias("end"))
 
 
