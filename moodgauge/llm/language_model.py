@@ -33,7 +33,8 @@ from moodgauge.sources.scratch import stored
 END = np.uint64(0x2545F4914F6CDD1D)
 FOLDS, HELD_OUT = 7, 2
 BLOCK_BYTES = 6 << 20
-HASHING_BYTES = 2 << 20
+# Hashing takes about 50 bytes of memory for each byte of text.
+HASHING_BYTES = 256 << 10
 RANGE_BYTES = 4 << 20
 # Estimates enter the learning of weights as ratios, to a quarter of a power of two.
 STEPS = 4
@@ -107,19 +108,23 @@ def ask(blocks: DataFrame, ranges: int) -> DataFrame:
     """(kind, range, block, keys, counts): each block's distinct words and pairs with its own training counts."""
     edges = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
 
+    def request(number: int, content: pa.Buffer) -> pa.RecordBatch:
+        block = Block(content)
+        weights = block.training[block.document].astype(np.float64)
+        rows = []
+        for kind, keys, item in ((1, block.words, block.word), (2, block.pairs, block.pair)):
+            counts = np.bincount(item, weights, len(keys)).astype(np.int64)
+            bounds = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
+            rows += [(kind, i, number, packed_keys(keys[a:b]), packed(counts[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+            ["kind", "range", "block", "keys", "counts"])
+
     def requests(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             for number, content in zip(batch.column("block").to_pylist(), batch.column("content")):
-                block = Block(content.as_buffer())
-                weights = block.training[block.document].astype(np.float64)
-                rows = []
-                for kind, keys, item in ((1, block.words, block.word), (2, block.pairs, block.pair)):
-                    counts = np.bincount(item, weights, len(keys)).astype(np.int64)
-                    bounds = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
-                    rows += [(kind, i, number, packed_keys(keys[a:b]), packed(counts[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                    ["kind", "range", "block", "keys", "counts"])
+                # Nothing of a block is held while the next one is read.
+                yield request(number, content.as_buffer())
 
     return blocks.mapInArrow(requests, "kind int, range int, block long, keys binary, counts binary")
 

@@ -9,13 +9,16 @@ import math
 import os
 import random
 import re
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from moodgauge.llm import language_model
 from moodgauge.llm.alignment import align_documents, overlap_links
 from moodgauge.llm.hard_negatives import mine_hard_negatives
 from moodgauge.llm.language_model import is_held_out, score_documents
@@ -129,3 +132,30 @@ def test_language_model_counts_equal_plain_ones(spark):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
             is_held_out(r.doc_id), len(words[r.doc_id]), sum(known[w] > 0 for w in words[r.doc_id]), total)
         assert r.base_score == pytest.approx(sum(math.log10((known[w] + 1) / (total + len(known) + 1)) for w in words[r.doc_id]))
+
+
+def test_language_model_holds_one_block_at_a_time(monkeypatch):
+    class Blocks:
+        """Stands for a table of blocks and applies a step to them at once."""
+
+        def __init__(self, rows):
+            self.rows = rows
+
+        def mapInArrow(self, step, schema):
+            return step(iter([self.rows]))
+
+    alive = weakref.WeakSet()
+
+    class Watched(language_model.Block):
+        def __init__(self, content):
+            assert not alive
+            alive.add(self)
+            super().__init__(content)
+
+    monkeypatch.setattr(language_model, "Block", Watched)
+    sink = pa.BufferOutputStream()
+    docs = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["a b a", "b c"]})
+    with pa.ipc.new_stream(sink, docs.schema) as writer:
+        writer.write_batch(docs)
+    blocks = pa.RecordBatch.from_pydict({"block": [0, 1, 2], "content": [sink.getvalue().to_pybytes()] * 3})
+    assert [set(r.column("block").to_pylist()) for r in language_model.ask(Blocks(blocks), 2)] == [{0}, {1}, {2}]
