@@ -103,6 +103,15 @@ def test_dashboard_fan_out_repeats_each_reading_by_its_week(spark):
     assert reports.dashboard_table(df, df, fan_out=False).count() == 4
 
 
+def test_dashboard_of_a_crowded_week_is_made_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reports, "DASHBOARD_ROWS_PER_TASK", 10_000)
+    week = [(D(2025, 1, 22), D(2025, 1, 20), float(i), 0.1, 0.5, 0.2, 0.4, 0.3) for i in range(300)]
+    df = combined_rows(spark, week).coalesce(1)
+    parts = [r["count"] for r in reports.dashboard_table(df, df).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 300 * 300
+    assert len(parts) == 10 and max(parts) <= 2 * 10_000
+
+
 def test_change_view_is_deterministic_with_ties(spark):
     wk = D(2025, 1, 22)
     z = (0.0, 0.0, 0.0, 0.0)
