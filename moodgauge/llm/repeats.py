@@ -44,7 +44,7 @@ BATCH_BYTES = 2 << 20
 REFINE_BYTES = 2 << 20
 # Grams of more different segments than this are compared by hashes of their windows, spread over all tasks.
 CROWD = 4096
-# A broadcast window is a few dozen bytes.
+# A broadcast window or segment is a few dozen bytes.
 MAX_BROADCAST_ROWS = 500_000
 FIRST_ID = -(1 << 63)
 # A segment's place in one integer that sorts by text tag, then by place: 16 bits of tag, 32 of the
@@ -208,8 +208,11 @@ def crowded_windows(rows: DataFrame) -> DataFrame:
         "found.id", F.shiftright("found.place", TAG - COUNT).cast("int").alias("tag"), start.alias("start"), (start + LENGTH).alias("end"))
 
 
-def segment_strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(gram, id, spot, string): the bytes under each wanted segment."""
+def segment_strings(docs: DataFrame, wanted: DataFrame, few: bool = False) -> DataFrame:
+    """(gram, id, spot, string): the bytes under each wanted segment.
+
+    If there are ``few``, they are broadcast, and the texts stay where they are.
+    """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch, "text", BATCH_BYTES):
@@ -225,7 +228,7 @@ def segment_strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     lists = wanted.groupBy("id", (F.col("spot").bitwiseAND(F.lit(-1 << TAG)) / (1 << TAG)).cast("int").alias("tag")).agg(
         F.collect_list(F.struct("gram", "spot")).alias("wanted"))
-    return docs.join(lists, ["id", "tag"]).mapInArrow(cut, "gram long, id long, spot long, string binary")
+    return docs.join(F.broadcast(lists) if few else lists, ["id", "tag"]).mapInArrow(cut, "gram long, id long, spot long, string binary")
 
 
 def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -260,8 +263,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     different = found.filter("span_end = 0 and not repeated")
     late = repeated_windows(segment_strings(docs, different.filter("not crowded")))
     crowded = different.filter("crowded")
-    if not crowded.isEmpty():
-        late = late.union(crowded_windows(segment_strings(docs, crowded)))
+    number = crowded.limit(MAX_BROADCAST_ROWS + 1).count()
+    if number:
+        # The other segments' texts travel once, as those of the result do; these would take them round again.
+        late = late.union(crowded_windows(segment_strings(docs, crowded, few=number <= MAX_BROADCAST_ROWS)))
     start = F.expr(f"cast(shiftright(spot, {COUNT}) & 4294967295L as int)")
     end = F.when(F.col("span_end") > 0, F.col("span_end")).otherwise(
         start + F.expr("cast(spot & 127 as int)") + F.lit(LENGTH - 1))

@@ -333,6 +333,26 @@ def test_passage_beside_other_text_in_every_document(spark, monkeypatch):
     assert sum(n >= 300 for _, n in expected.values()) == 299
 
 
+def test_few_crowded_segments_do_not_move_the_texts(spark, docs, texts, monkeypatch):
+    plans, compare = [], repeats.crowded_windows
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return compare(rows)
+
+    monkeypatch.setattr(repeats, "CROWD", 0)
+    monkeypatch.setattr(repeats, "crowded_windows", watched)
+    expected = without_repeated_windows(texts)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most in (repeats.MAX_BROADCAST_ROWS, 0):
+            monkeypatch.setattr(repeats, "MAX_BROADCAST_ROWS", most)
+            assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == {i: kept for i, (kept, _) in expected.items()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ["SortMergeJoin" in plan for plan in plans] == [False, True]
+
+
 def test_repeats_can_go_by_whole_characters(spark):
     shared = "é" * 60
     rows = [(1, "a" + shared + "b\ufffd"), (2, "日" + shared[:-1] + "è\ufffd" + "本")]
